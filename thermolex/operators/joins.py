@@ -1,0 +1,20 @@
+"""Joins against small lookups, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The lookup marked for broadcast if it has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check is cheap whatever the
+    lookup's size. A larger lookup is returned unmarked and joins by shuffle (sort-merge
+    or shuffled hash, with adaptive skew splitting) instead.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
