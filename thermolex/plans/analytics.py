@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from thermolex.functions.readings import is_header
 from thermolex.operators.rank import top_n_per_group
-from thermolex.plans.readings import current_readings
+from thermolex.plans.readings import CLASSIFIED_ROWS_SQL, current_readings
 from thermolex.sources.tables import read_city_temps
 
 CITY = ["country", "state", "city"]
@@ -212,3 +212,107 @@ def approx_distinct_cities_by_country(spark: SparkSession, data_dir: str, rsd: f
     spacing make different names), by a HyperLogLog++ sketch per country."""
     rows = read_city_temps(spark, data_dir).where(~is_header(F.col("region")))
     return rows.groupBy("country").agg(F.approx_count_distinct("city", rsd).cast("double").alias("cities"))
+
+
+# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+
+_PRESENT_SQL = f"{CLASSIFIED_ROWS_SQL},\npresent AS (SELECT * FROM latest WHERE NOT missing)"
+
+AVG_BY_COUNTRY_SQL = f"""WITH {_PRESENT_SQL}
+SELECT country, avg(temp) AS avg_temp, count(*) AS n_days FROM present GROUP BY country"""
+
+AVG_BY_REGION_YEAR_SQL = f"""WITH {_PRESENT_SQL}
+SELECT region, CAST(year(reading_date) AS INTEGER) AS year, avg(temp) AS avg_temp, count(*) AS n_days
+FROM present GROUP BY region, year(reading_date)"""
+
+AVG_BY_CITY_YEAR_SQL = f"""WITH {_PRESENT_SQL}
+SELECT country, state, city, CAST(year(reading_date) AS INTEGER) AS year, avg(temp) AS avg_temp, count(*) AS n_days
+FROM present GROUP BY country, state, city, year(reading_date)"""
+
+AVG_BY_CITY_MONTH_SQL = f"""WITH {_PRESENT_SQL}
+SELECT country, state, city, CAST(year(reading_date) AS INTEGER) AS year,
+       CAST(month(reading_date) AS INTEGER) AS month, avg(temp) AS avg_temp, count(*) AS n_days
+FROM present GROUP BY country, state, city, year(reading_date), month(reading_date)"""
+
+CITY_READING_COVERAGE_SQL = f"""WITH {CLASSIFIED_ROWS_SQL}
+SELECT country, state, city,
+       count(*) FILTER (WHERE NOT missing) AS days_valid,
+       count(*) FILTER (WHERE missing) AS days_missing,
+       min(reading_date) AS first_date, max(reading_date) AS last_date,
+       count(*) FILTER (WHERE NOT missing) / (max(reading_date) - min(reading_date) + 1) AS coverage
+FROM latest GROUP BY country, state, city"""
+
+ALL_MISSING_CITIES_SQL = f"""WITH {CLASSIFIED_ROWS_SQL}
+SELECT country, state, city, count(*) AS days FROM latest
+GROUP BY country, state, city HAVING bool_and(missing)"""
+
+REGION_COUNTRY_ROLLUP_SQL = f"""WITH {_PRESENT_SQL}
+SELECT 'country' AS level, region, country, avg(temp) AS avg_temp, count(*) AS n_days
+FROM present GROUP BY region, country
+UNION ALL
+SELECT 'region', region, NULL, avg(temp), count(*) FROM present GROUP BY region
+UNION ALL
+SELECT 'all', NULL, NULL, avg(temp), count(*) FROM present"""
+
+HOTTEST_CITIES_PER_REGION_SQL = f"""WITH {_PRESENT_SQL},
+per_city AS (
+    SELECT region, country, state, city, avg(temp) AS avg_temp FROM present
+    GROUP BY region, country, state, city HAVING count(*) >= 30
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY region ORDER BY avg_temp DESC, country, state NULLS FIRST, city) AS rank
+    FROM per_city
+)
+SELECT region, CAST(rank AS INTEGER) AS rank, country, state, city, avg_temp FROM ranked WHERE rank <= 3"""
+
+CITY_EXTREMES_SQL = f"""WITH {_PRESENT_SQL}
+SELECT country, state, city,
+       max(temp) AS max_temp, arg_min(reading_date, (-temp, reading_date)) AS max_date,
+       min(temp) AS min_temp, arg_min(reading_date, (temp, reading_date)) AS min_date
+FROM present GROUP BY country, state, city"""
+
+CITY_YEARLY_ANOMALY_SQL = f"""WITH {_PRESENT_SQL},
+yearly AS (
+    SELECT country, state, city, CAST(year(reading_date) AS INTEGER) AS year, sum(temp) AS s, count(*) AS n
+    FROM present GROUP BY country, state, city, year(reading_date)
+),
+with_city AS (
+    SELECT *, sum(s) OVER (PARTITION BY country, state, city) / sum(n) OVER (PARTITION BY country, state, city)
+        AS city_avg
+    FROM yearly
+)
+SELECT country, state, city, year, s / n AS avg_temp, city_avg, s / n - city_avg AS anomaly FROM with_city"""
+
+CITY_WARMING_TREND_SQL = f"""WITH {_PRESENT_SQL},
+yearly AS (
+    SELECT country, state, city, year(reading_date) AS year, avg(temp) AS y_avg
+    FROM present GROUP BY country, state, city, year(reading_date) HAVING count(*) >= 30
+)
+SELECT country, state, city, count(*) AS years, regr_slope(y_avg, CAST(year AS DOUBLE)) AS slope
+FROM yearly GROUP BY country, state, city HAVING count(*) >= 5"""
+
+TEMPERATURE_QUANTILES_BY_REGION_SQL = f"""WITH {_PRESENT_SQL},
+ranked AS (
+    SELECT region, temp,
+           count(*) OVER (PARTITION BY region ORDER BY temp RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+           count(*) OVER (PARTITION BY region) AS n
+    FROM present
+)
+SELECT region,
+       min(temp) FILTER (WHERE le >= 0.25 * n) AS p25,
+       min(temp) FILTER (WHERE le >= 0.5 * n) AS p50,
+       min(temp) FILTER (WHERE le >= 0.75 * n) AS p75,
+       max(n) AS n_days
+FROM ranked GROUP BY region"""
+
+READING_GAPS_BY_CITY_SQL = f"""WITH {_PRESENT_SQL},
+steps AS (
+    SELECT country, state, city, reading_date,
+           lead(reading_date) OVER (PARTITION BY country, state, city ORDER BY reading_date) - reading_date - 1 AS gap
+    FROM present
+)
+SELECT country, state, city,
+       CAST(coalesce(max(gap) FILTER (WHERE gap > 0), 0) AS INTEGER) AS longest_gap_days,
+       arg_min(reading_date + 1, (-gap, reading_date)) FILTER (WHERE gap > 0) AS gap_start
+FROM steps GROUP BY country, state, city"""

@@ -13,12 +13,12 @@ from thermolex.functions.formatting import key_label
 from thermolex.functions.readings import SENTINEL, parse_int
 from thermolex.operators.joins import checked_broadcast
 from thermolex.plans.capitals import DEFAULT_MIN_YEAR, capital_names
-from thermolex.plans.temperature import DEFAULT_COUNTRY, DEFAULT_REGION, delivered_rows
-from thermolex.plans.words import DEFAULT_TERMS, count_words, most_frequent
+from thermolex.plans.temperature import DEFAULT_COUNTRY, DEFAULT_REGION, DELIVERED_ROWS_SQL, delivered_rows
+from thermolex.plans.words import DEFAULT_TERMS, WORDS_SQL, corpus, count_words, most_frequent
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import read_counts_tsv, read_tsv, write_table, write_tsv
 from thermolex.sources.fs import is_complete
-from thermolex.sources.tables import read_capital_list, read_city_temps, read_corpus_lines
+from thermolex.sources.tables import read_capital_list, read_city_temps
 
 TEMPERATURE_REPORTS = ("region", "year", "city", "capital")
 WORD_REPORTS = ("count", "search", "top")
@@ -104,7 +104,7 @@ def word_reports_batch(
     base = out_dir or fresh_dir(spark, "word_reports")
     paths = {r: f"{base}/{r}" for r in WORD_REPORTS}
     if not is_complete(spark, paths["count"]):
-        write_tsv(count_words(read_corpus_lines(spark, data_dir)).orderBy("word"), paths["count"], mode="overwrite")
+        write_tsv(count_words(corpus(spark, data_dir)).orderBy("word"), paths["count"], mode="overwrite")
     counts = read_counts_tsv(spark, paths["count"])
     if not is_complete(spark, paths["search"]):
         hits = counts.where(F.col("word").isin(sorted(set(terms))))
@@ -116,3 +116,26 @@ def word_reports_batch(
         for r in WORD_REPORTS
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+
+WORD_REPORTS_BATCH_SQL = f"""WITH {WORDS_SQL},
+counts AS (SELECT word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word)
+SELECT 'count' AS report, word, cnt FROM counts
+UNION ALL
+SELECT 'search', word, cnt FROM counts WHERE word IN ('america', 'president', 'washington')
+UNION ALL
+SELECT 'top', word, cnt FROM (SELECT * FROM counts ORDER BY cnt DESC, word LIMIT 10)"""
+
+TEMPERATURE_REPORTS_BATCH_SQL = f"""WITH {DELIVERED_ROWS_SQL},
+kept AS (SELECT * FROM delivered WHERE t IS NOT NULL AND t <> -99),
+capitals AS (SELECT DISTINCT capital FROM capital_list WHERE capital IS NOT NULL)
+SELECT 'region' AS report, region AS name, avg(t) AS avg_temp FROM kept GROUP BY region
+UNION ALL
+SELECT 'year', CAST(y AS VARCHAR), avg(t) FROM kept WHERE region = 'Asia' AND y IS NOT NULL GROUP BY y
+UNION ALL
+SELECT 'city', city, avg(t) FROM kept WHERE country = 'Spain' GROUP BY city
+UNION ALL
+SELECT 'capital', city || ', ' || country, avg(t) FROM kept
+WHERE y >= 2000 AND city IN (SELECT capital FROM capitals) GROUP BY city, country"""

@@ -27,7 +27,7 @@ from thermolex.functions.formatting import capital_sentence, key_label, scrub_ke
 from thermolex.functions.readings import SENTINEL, is_header, parse_int
 from thermolex.operators.aggregate import Policy, mean_by
 from thermolex.operators.joins import checked_broadcast
-from thermolex.plans.temperature import delivered_rows
+from thermolex.plans.temperature import DELIVERED_ROWS_SQL, delivered_rows
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import write_table, write_tsv
 from thermolex.sources.tables import read_capital_list, read_city_temps
@@ -241,3 +241,82 @@ def capital_list_clean(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(clean, f"{base}/clean")
     write_table(dropped, f"{base}/dropped")
     return spark.read.parquet(f"{base}/clean")
+
+
+# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+
+_VALID = "t IS NOT NULL AND t <> -99"
+_LOOKUP = "lookup AS (SELECT country, capital FROM capital_list WHERE capital IS NOT NULL)"
+
+CAPITAL_AVG_EXACT_SQL = f"""WITH {DELIVERED_ROWS_SQL}, {_LOOKUP}
+SELECT country, city, avg(t) AS avg_temp FROM delivered d
+WHERE t IS NOT NULL AND EXISTS (SELECT 1 FROM lookup l WHERE l.country = d.country AND l.capital = d.city)
+GROUP BY country, city"""
+
+COUNTRY_AVG_WITH_CAPITAL_SQL = f"""WITH {DELIVERED_ROWS_SQL},
+means AS (
+    SELECT country, avg(CASE WHEN coalesce(t, 0.0) <> -99 THEN coalesce(t, 0.0) END) AS avg_temp
+    FROM delivered GROUP BY country
+),
+scrubbed AS (
+    SELECT regexp_replace(country, '[^a-zA-Z0-9,]', '', 'g') AS l_country,
+           regexp_replace(capital, '[^a-zA-Z0-9,]', '', 'g') AS capital
+    FROM capital_list WHERE capital IS NOT NULL
+)
+SELECT m.country, m.avg_temp, s.capital FROM means m JOIN scrubbed s ON m.country = s.l_country"""
+
+CAPITAL_AVG_BY_NAME_SQL = f"""WITH {DELIVERED_ROWS_SQL}, {_LOOKUP}
+SELECT city, country, avg(t) AS avg_temp FROM delivered
+WHERE {_VALID} AND city IN (SELECT capital FROM lookup)
+GROUP BY city, country"""
+
+CAPITAL_AVG_BROADCAST_SQL = CAPITAL_AVG_BY_NAME_SQL
+
+CAPITAL_REPORT_SQL = f"""WITH {DELIVERED_ROWS_SQL}, {_LOOKUP},
+means AS (
+    SELECT city, country, avg(t) AS avg_temp FROM delivered
+    WHERE {_VALID} AND y >= 2000 AND city IN (SELECT capital FROM lookup)
+    GROUP BY city, country
+)
+SELECT city, country, avg_temp,
+       city || ' is the capital of ' || country || ' and its average temperature is ' || CAST(avg_temp AS VARCHAR)
+           AS output
+FROM means"""
+
+CAPITALS_WITHOUT_READINGS_SQL = f"""WITH {DELIVERED_ROWS_SQL}, {_LOOKUP}
+SELECT DISTINCT country, capital FROM lookup l
+WHERE NOT EXISTS (
+    SELECT 1 FROM delivered d
+    WHERE d.country = l.country AND d.city = l.capital AND d.t IS NOT NULL AND d.t <> -99
+)"""
+
+COUNTRIES_WITHOUT_CAPITAL_SQL = f"""WITH {_LOOKUP}
+SELECT country, count(*) AS n_rows FROM city_temps
+WHERE region IS DISTINCT FROM 'Region' AND country NOT IN (SELECT country FROM lookup)
+GROUP BY country"""
+
+NAMESAKE_CAPITAL_CITIES_SQL = f"""WITH {_LOOKUP},
+cities AS (SELECT DISTINCT country, city FROM city_temps WHERE region IS DISTINCT FROM 'Region')
+SELECT DISTINCT c.country, c.city, l.country AS capital_of
+FROM cities c JOIN lookup l ON c.city = l.capital
+WHERE c.country <> l.country
+  AND NOT EXISTS (SELECT 1 FROM lookup o WHERE o.country = c.country AND o.capital = c.city)"""
+
+CAPITAL_VS_COUNTRY_MEAN_SQL = f"""WITH {DELIVERED_ROWS_SQL}, {_LOOKUP},
+kept AS (SELECT * FROM delivered WHERE {_VALID}),
+country_means AS (SELECT country, avg(t) AS country_avg FROM kept GROUP BY country),
+capital_means AS (
+    SELECT l.country, l.capital, avg(k.t) AS capital_avg
+    FROM (SELECT DISTINCT country, capital FROM lookup) l
+    JOIN kept k ON k.country = l.country AND k.city = l.capital
+    GROUP BY l.country, l.capital
+)
+SELECT c.country, c.capital, c.capital_avg, m.country_avg, c.capital_avg - m.country_avg AS diff
+FROM capital_means c JOIN country_means m ON c.country = m.country"""
+
+CAPITAL_LIST_CLEAN_SQL = """WITH trimmed AS (SELECT trim(country) AS country, trim(capital) AS capital FROM capital_list),
+kept AS (
+    SELECT DISTINCT country, capital FROM trimmed
+    WHERE NOT (country = 'country' AND capital = 'capital') AND capital IS NOT NULL AND capital <> ''
+)
+SELECT country, capital, count(*) OVER (PARTITION BY country) AS capitals FROM kept"""

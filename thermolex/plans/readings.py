@@ -187,3 +187,85 @@ def late_loaded_readings(spark: SparkSession, data_dir: str, days: int = 400) ->
         F.count(F.lit(1)).alias("late_rows"), F.max("delay").cast("int").alias("max_delay_days")
     )
 
+
+
+# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+
+CLASSIFIED_ROWS_SQL = r"""
+parsed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(avg_temperature, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(avg_temperature AS DOUBLE) END AS t,
+           CASE WHEN regexp_full_match(year, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(year AS INTEGER) END AS yi,
+           CASE WHEN regexp_full_match(month, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(month AS INTEGER) END AS mi,
+           CASE WHEN regexp_full_match(day, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(day AS INTEGER) END AS di
+    FROM city_temps
+),
+dated AS (
+    SELECT *,
+           CASE WHEN yi BETWEEN 1000 AND 9999 AND mi BETWEEN 1 AND 12 AND di BETWEEN 1 AND 31
+                THEN TRY_CAST(printf('%04d-%02d-%02d', yi, mi, di) AS DATE) END AS reading_date
+    FROM parsed
+),
+classified AS (
+    SELECT *,
+           CASE WHEN region IS NOT DISTINCT FROM 'Region' THEN 'header'
+                WHEN reading_date IS NULL THEN 'bad_date'
+                WHEN t IS NULL THEN 'bad_temperature' END AS reason
+    FROM dated
+),
+typed AS (
+    SELECT region, country, state, city, reading_date,
+           CASE WHEN t <> -99 THEN t END AS temp, t = -99 AS missing, file_name, line_no, loaded_at, t
+    FROM classified WHERE reason IS NULL
+),
+latest AS (
+    SELECT region, country, state, city, reading_date, temp, missing, file_name, loaded_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY country, state, city, reading_date
+            ORDER BY loaded_at DESC, file_name DESC, line_no DESC) AS rn
+        FROM typed
+    ) WHERE rn = 1
+)"""
+
+READINGS_TYPED_SQL = f"""WITH {CLASSIFIED_ROWS_SQL}
+SELECT region, country, state, city, reading_date, temp, missing, file_name, line_no, loaded_at FROM typed"""
+
+READINGS_QUARANTINE_SQL = f"""WITH {CLASSIFIED_ROWS_SQL}
+SELECT region, country, state, city, month, day, year, avg_temperature, file_name, line_no, loaded_at, reason
+FROM classified WHERE reason IS NOT NULL"""
+
+READING_REJECTS_BY_FILE_SQL = f"""WITH {CLASSIFIED_ROWS_SQL}
+SELECT file_name, loaded_at, count(*) AS rows,
+       count(*) FILTER (WHERE reason = 'header') AS header,
+       count(*) FILTER (WHERE reason = 'bad_date') AS bad_date,
+       count(*) FILTER (WHERE reason = 'bad_temperature') AS bad_temperature,
+       count(*) FILTER (WHERE reason IS NULL AND t = -99) AS sentinel
+FROM classified GROUP BY file_name, loaded_at"""
+
+READINGS_LATEST_SQL = f"""WITH {CLASSIFIED_ROWS_SQL}
+SELECT * FROM latest"""
+
+CONFLICTING_READINGS_SQL = f"""WITH {CLASSIFIED_ROWS_SQL},
+chosen AS (
+    SELECT country, state, city, reading_date, t AS latest_t FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY country, state, city, reading_date
+            ORDER BY loaded_at DESC, file_name DESC, line_no DESC) AS rn
+        FROM typed
+    ) WHERE rn = 1
+),
+grouped AS (
+    SELECT country, state, city, reading_date, count(*) AS n_rows, count(DISTINCT t) AS n_values
+    FROM typed GROUP BY country, state, city, reading_date HAVING count(DISTINCT t) >= 2
+)
+SELECT g.country, g.state, g.city, g.reading_date, g.n_rows, g.n_values, c.latest_t
+FROM grouped g JOIN chosen c
+  ON g.country = c.country AND g.state IS NOT DISTINCT FROM c.state AND g.city = c.city
+ AND g.reading_date = c.reading_date"""
+
+LATE_LOADED_READINGS_SQL = f"""WITH {CLASSIFIED_ROWS_SQL},
+delays AS (SELECT file_name, loaded_at, CAST(loaded_at AS DATE) - reading_date AS delay FROM typed)
+SELECT file_name, loaded_at, count(*) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM delays WHERE delay > 400 GROUP BY file_name, loaded_at"""

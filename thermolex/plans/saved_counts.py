@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolex.plans.words import count_words, most_frequent
+from thermolex.plans.words import corpus, count_words, most_frequent
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import read_counts_tsv, write_table
 from thermolex.sources.fs import is_complete, list_children
-from thermolex.sources.tables import read_corpus_lines, read_saved_word_counts
+from thermolex.sources.tables import read_saved_word_counts
 
 
 def usable_saved_rows(saved: DataFrame) -> DataFrame:
@@ -102,4 +102,23 @@ def word_count_incremental(spark: SparkSession, data_dir: str, state_dir: str |
     totals and records which delivered pieces were counted."""
     path = state_dir or fresh_dir(spark, "word_totals")
     initial = merge_counts(read_saved_word_counts(spark, data_dir))
-    return add_new_text(spark, path, read_corpus_lines(spark, data_dir), initial)
+    return add_new_text(spark, path, corpus(spark, data_dir), initial)
+
+
+# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+
+_USABLE_SAVED_SQL = "usable AS (SELECT DISTINCT word, cnt, run_name FROM saved_word_counts WHERE cnt IS NOT NULL)"
+
+MERGE_SAVED_WORD_COUNTS_SQL = f"""WITH {_USABLE_SAVED_SQL}
+SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt, count(DISTINCT run_name) AS runs FROM usable GROUP BY word"""
+
+TOP_WORDS_FROM_SAVED_COUNTS_SQL = f"""WITH {_USABLE_SAVED_SQL}
+SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt FROM usable GROUP BY word ORDER BY cnt DESC, word LIMIT 10"""
+
+WORD_COUNT_INCREMENTAL_SQL = f"""WITH {_USABLE_SAVED_SQL},
+old AS (SELECT word, sum(cnt) AS cnt FROM usable GROUP BY word),
+pieces AS (SELECT unnest(string_split(line, ' ')) AS piece FROM corpus_lines),
+words AS (SELECT lower(regexp_replace(piece, '[^a-zA-Z0-9]', '', 'g')) AS word FROM pieces),
+new AS (SELECT word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word)
+SELECT coalesce(old.word, new.word) AS word, CAST(coalesce(old.cnt, 0) + coalesce(new.cnt, 0) AS BIGINT) AS cnt
+FROM old FULL OUTER JOIN new ON old.word = new.word"""

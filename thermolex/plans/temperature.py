@@ -182,3 +182,60 @@ def missing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(t.isNotNull() & sentinel).alias("n_sentinel"),
         F.count_if(t.isNull()).alias("n_unparsable"),
     )
+
+
+# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+# ``delivered``: non-header rows with the parsed temperature ``t`` and integer year ``y``.
+
+DELIVERED_ROWS_SQL = r"""
+delivered AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(avg_temperature, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(avg_temperature AS DOUBLE) END AS t,
+           CASE WHEN regexp_full_match(year, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(year AS INTEGER) END AS y
+    FROM city_temps
+    WHERE region IS DISTINCT FROM 'Region'
+)"""
+
+_DROP = "t IS NOT NULL AND t <> -99"
+_ZERO_FILL_MEAN = "avg(CASE WHEN coalesce(t, 0.0) <> -99 THEN coalesce(t, 0.0) END)"
+
+AVG_BY_REGION_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT region, avg(t) AS avg_temp FROM delivered WHERE {_DROP} GROUP BY region"""
+
+AVG_BY_REGION_KEEP_SENTINEL_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT region, avg(t) AS avg_temp FROM delivered WHERE t IS NOT NULL GROUP BY region"""
+
+AVG_BY_REGION_ZERO_FILL_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT region, {_ZERO_FILL_MEAN} AS avg_temp FROM delivered GROUP BY region"""
+
+AVG_BY_YEAR_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT y AS year, avg(t) AS avg_temp FROM delivered
+WHERE region = 'Asia' AND y IS NOT NULL AND {_DROP} GROUP BY y"""
+
+AVG_BY_YEAR_KEEP_SENTINEL_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT y AS year, avg(t) AS avg_temp FROM delivered
+WHERE region = 'Asia' AND y IS NOT NULL AND t IS NOT NULL GROUP BY y ORDER BY year"""
+
+AVG_BY_YEAR_ZERO_FILL_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT y AS year, {_ZERO_FILL_MEAN} AS avg_temp FROM delivered
+WHERE region = 'Asia' AND y IS NOT NULL GROUP BY y ORDER BY year DESC"""
+
+AVG_BY_CITY_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT city, avg(t) AS avg_temp FROM delivered WHERE country = 'Spain' AND {_DROP} GROUP BY city"""
+
+AVG_BY_CITY_KEEP_SENTINEL_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT city, avg(t) AS avg_temp FROM delivered WHERE country = 'Spain' AND t IS NOT NULL GROUP BY city"""
+
+AVG_BY_CITY_ZERO_FILL_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT city, {_ZERO_FILL_MEAN} AS avg_temp FROM delivered WHERE country = 'Spain' GROUP BY city"""
+
+MISSING_POLICY_COMPARISON_SQL = f"""WITH {DELIVERED_ROWS_SQL}
+SELECT region,
+       avg(t) FILTER (WHERE {_DROP}) AS avg_drop,
+       avg(t) AS avg_keep_sentinel,
+       {_ZERO_FILL_MEAN} AS avg_zero_fill,
+       count(*) FILTER (WHERE {_DROP}) AS n_valid,
+       count(*) FILTER (WHERE t = -99) AS n_sentinel,
+       count(*) FILTER (WHERE t IS NULL) AS n_unparsable
+FROM delivered GROUP BY region"""

@@ -213,3 +213,82 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.005) -
     total = lines.agg(F.sum(per_line).alias("n")).first()["n"] or 0
     counts = count_words(lines)
     return counts.where(F.col("cnt") >= F.lit(share * total)).select("word", "cnt")
+
+
+# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+# Each statement states what the job of the same name returns, word by word, with the
+# default parameters, and is used by the tests to check the Spark jobs.
+
+WORDS_SQL = """
+pieces AS (SELECT file_name, unnest(string_split(line, ' ')) AS piece FROM corpus_lines),
+words AS (
+    SELECT file_name, piece, lower(regexp_replace(piece, '[^a-zA-Z0-9]', '', 'g')) AS word
+    FROM pieces
+)"""
+
+_WORDS_LOWER_FIRST_SQL = """
+pieces AS (SELECT file_name, unnest(string_split(line, ' ')) AS piece FROM corpus_lines),
+words AS (
+    SELECT file_name, piece, regexp_replace(lower(piece), '[^a-z0-9]', '', 'g') AS word
+    FROM pieces
+)"""
+
+_TERMS_SQL = "('america', 'president', 'washington')"
+
+WORD_COUNT_SQL = f"""WITH {WORDS_SQL}
+SELECT word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word"""
+
+WORD_SEARCH_SQL = f"""WITH {WORDS_SQL}
+SELECT word, count(*) AS cnt FROM words WHERE word IN {_TERMS_SQL} GROUP BY word"""
+
+TOP_WORDS_SQL = f"""WITH {WORDS_SQL}
+SELECT word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word
+ORDER BY cnt DESC, word LIMIT 10"""
+
+WORD_COUNT_LOWER_FIRST_SQL = f"""WITH {_WORDS_LOWER_FIRST_SQL}
+SELECT word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word"""
+
+WORD_SEARCH_LOWER_FIRST_SQL = f"""WITH {_WORDS_LOWER_FIRST_SQL}
+SELECT word, count(*) AS cnt FROM words WHERE word IN {_TERMS_SQL} GROUP BY word"""
+
+TOP_WORDS_LOWER_FIRST_SQL = f"""WITH {_WORDS_LOWER_FIRST_SQL}
+SELECT word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word
+ORDER BY cnt DESC, word LIMIT 10"""
+
+WORD_COUNT_BY_FILE_SQL = f"""WITH {WORDS_SQL}
+SELECT file_name, word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY file_name, word"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = f"""WITH {WORDS_SQL}
+SELECT word, count(DISTINCT file_name) AS files, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word"""
+
+WORD_SEARCH_BY_FILE_SQL = f"""WITH {WORDS_SQL}
+SELECT file_name, word, count(*) AS cnt FROM words WHERE word IN {_TERMS_SQL} GROUP BY file_name, word"""
+
+TOP_WORDS_PER_FILE_SQL = f"""WITH {WORDS_SQL},
+per_file AS (SELECT file_name, word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY file_name, word),
+ranked AS (
+    SELECT file_name, word, cnt,
+           row_number() OVER (PARTITION BY file_name ORDER BY cnt DESC, word) AS rank
+    FROM per_file
+)
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, cnt FROM ranked WHERE rank <= 3"""
+
+WORD_VARIANT_COUNTS_SQL = f"""WITH {WORDS_SQL}
+SELECT word, count(DISTINCT piece) AS forms, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word"""
+
+CORPUS_TOKEN_STATS_SQL = f"""WITH {WORDS_SQL},
+per_line AS (
+    SELECT len(string_split(line, ' ')) AS pieces,
+           len(list_filter(
+               list_transform(string_split(line, ' '),
+                              lambda p: lower(regexp_replace(p, '[^a-zA-Z0-9]', '', 'g'))),
+               lambda w: w <> '')) AS words
+    FROM corpus_lines
+)
+SELECT CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE words = 0) AS BIGINT) AS empty_lines,
+       CAST(coalesce(sum(pieces), 0) AS BIGINT) AS pieces,
+       CAST(coalesce(sum(words), 0) AS BIGINT) AS words,
+       CAST(coalesce(sum(pieces), 0) - coalesce(sum(words), 0) AS BIGINT) AS dropped,
+       (SELECT CAST(count(DISTINCT word) AS BIGINT) FROM words WHERE word <> '') AS distinct_words
+FROM per_line"""
