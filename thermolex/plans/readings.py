@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from thermolex.functions.readings import SENTINEL, is_header, parse_number, reading_date
 from thermolex.operators.dedup import latest_per_key
+from thermolex.operators.upsert import upsert
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import write_table
-from thermolex.sources.fs import is_complete
 from thermolex.sources.tables import CITY_TEMPS_SCHEMA, read_city_temps
 
 # Natural key of a reading: the city as written (a null state equals a null state) and the day.
@@ -114,33 +114,12 @@ def reading_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest(spark: SparkSession, table_dir: str, typed: DataFrame) -> DataFrame:
     """Upserts typed rows into the current-reading table stored at ``table_dir``.
 
-    The table is partitioned by reading year. Only the years the new rows touch are
-    read, merged with the new rows (latest per key wins) and rewritten, through
-    dynamic partition overwrite; other years are left as they are. Merging rows that
-    are already in the table changes nothing, because the winner of a key is a
-    maximum and a maximum is idempotent.
+    The table is partitioned by reading year; only the years the new rows touch are
+    rewritten (see :func:`thermolex.operators.upsert.upsert`). Merging rows that are
+    already in the table changes nothing, because the winner of a key is a maximum.
     """
-    incoming = latest_per_key(typed, NATURAL_KEY, LOAD_ORDER, ["region", "temp", "missing"]).withColumn(
-        "reading_year", F.year("reading_date")
-    )
-    merged = incoming
-    if is_complete(spark, table_dir):
-        stored = spark.read.parquet(table_dir)
-        years = incoming.select("reading_year").distinct()
-        touched = stored.join(years, "reading_year", "left_semi")
-        both = touched.select(*NATURAL_KEY, *LOAD_ORDER, "region", "temp", "missing", "reading_year").unionByName(
-            incoming.select(*NATURAL_KEY, *LOAD_ORDER, "region", "temp", "missing", "reading_year")
-        )
-        merged = latest_per_key(both, [*NATURAL_KEY, "reading_year"], LOAD_ORDER, ["region", "temp", "missing"])
-        # The merged rows are read from the table they replace: cut the lineage first.
-        merged = merged.checkpoint()
-    (
-        merged.select(*NATURAL_KEY, *LOAD_ORDER, "region", "temp", "missing", "reading_year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("reading_year")
-        .parquet(table_dir)
-    )
+    rows = typed.withColumn("reading_year", F.year("reading_date"))
+    upsert(spark, table_dir, rows, NATURAL_KEY, LOAD_ORDER, ["region", "temp", "missing"], "reading_year")
     return read_latest_table(spark, table_dir)
 
 
