@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs. All are built-in Spark expressions, so they
 run inside whole-stage code generation with no Python in the row path."""
 
+from thermolex.functions.fields import positional_fields
 from thermolex.functions.formatting import capital_sentence, decimal_text, key_label, scrub_key, strip_quotes
 from thermolex.functions.readings import (
     SENTINEL,
@@ -19,6 +20,7 @@ __all__ = [
     "key_label",
     "normalize_piece",
     "parse_int",
+    "positional_fields",
     "parse_number",
     "reading_date",
     "scrub_key",

@@ -21,6 +21,7 @@ from thermolex.operators.tokenize import line_words, normalized_line, piece_word
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import read_counts_tsv, write_tsv
 from thermolex.sources.tables import read_corpus_lines
+from thermolex.sources.text import read_text_lines
 
 # Search terms used by default: the three words the original search job looked for.
 DEFAULT_TERMS = ("america", "president", "washington")
@@ -96,6 +97,14 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | No
     return read_counts_tsv(spark, top_path)
 
 
+def word_count_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Counts every word of delivered text files (a file, folder or glob) read as lines,
+    and writes ``word<TAB>count`` lines in byte order of word to a new folder."""
+    counts = count_words(spread(read_text_lines(spark, path)))
+    write_tsv(counts.orderBy("word"), out_dir)
+    return read_counts_tsv(spark, out_dir)
+
+
 def word_count_lower_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts every word, lower-casing each piece before stripping it."""
     return count_words(corpus(spark, data_dir), lower_first=True)
