@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, *by: str, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's
     cores) when its scan yields fewer.
 
     A file stored as one unsplittable block is read by one task, and CPU-heavy work
     fused into that scan (tokenising text, parsing fields) then runs on one core.
-    A round-robin repartition fixes that at the cost of one shuffle of the input. On
-    a large input the scan already has more splits than the cluster has cores, the
+    Hash-partitioning on ``by`` (columns that vary from row to row, such as a line id)
+    spreads the rows at the cost of one shuffle of the input; a round-robin
+    repartition would first sort every row to stay deterministic on retries. On a
+    large input the scan already has more splits than the cluster has cores, the
     condition is false and nothing changes.
     """
     spark = df.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *by) if by else df.repartition(wanted)

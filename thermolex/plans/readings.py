@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from thermolex.functions.readings import SENTINEL, is_header, parse_number, reading_date
 from thermolex.operators.dedup import latest_per_key
+from thermolex.operators.partitioning import spread
 from thermolex.operators.upsert import upsert
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import write_table
@@ -71,9 +72,16 @@ def latest_readings(typed: DataFrame) -> DataFrame:
     return picked.select(*LATEST_COLUMNS)
 
 
+def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw delivered rows, spread over the cluster's cores when the scan gives
+    fewer tasks, since parsing and the latest-per-key step are the CPU-heavy part of
+    every cleaning job."""
+    return spread(read_city_temps(spark, data_dir), "file_name", "line_no")
+
+
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current readings computed from the raw table in one aggregation."""
-    return latest_readings(typed_rows(read_city_temps(spark, data_dir)))
+    return latest_readings(typed_rows(delivered(spark, data_dir)))
 
 
 # --- jobs -------------------------------------------------------------------------------
@@ -132,7 +140,7 @@ def readings_latest(spark: SparkSession, data_dir: str, table_dir: str | None =
     """Keeps one current reading per city and day, merging the delivered rows into the
     stored table as an upsert on the natural key (see :func:`merge_latest`)."""
     path = table_dir or fresh_dir(spark, "readings_latest")
-    return merge_latest(spark, path, typed_rows(read_city_temps(spark, data_dir)))
+    return merge_latest(spark, path, typed_rows(delivered(spark, data_dir)))
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +150,7 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are first reduced per (key, value), then per key; both steps aggregate
     partially in every task.
     """
-    valid = classify(read_city_temps(spark, data_dir)).where(F.col("reason").isNull())
+    valid = classify(delivered(spark, data_dir)).where(F.col("reason").isNull())
     per_value = valid.groupBy(*NATURAL_KEY, "t").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.struct(*LOAD_ORDER)).alias("last_load")
     )

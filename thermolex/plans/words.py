@@ -54,7 +54,7 @@ def most_frequent(counts: DataFrame, n: int) -> DataFrame:
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus lines, spread over the cluster's cores when the scan gives fewer
     tasks, since tokenising is the CPU-heavy step of every word job."""
-    return spread(read_corpus_lines(spark, data_dir))
+    return spread(read_corpus_lines(spark, data_dir), "line_id")
 
 
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | No
 def word_count_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Counts every word of delivered text files (a file, folder or glob) read as lines,
     and writes ``word<TAB>count`` lines in byte order of word to a new folder."""
-    counts = count_words(spread(read_text_lines(spark, path)))
+    counts = count_words(spread(read_text_lines(spark, path), "file_name", "line"))
     write_tsv(counts.orderBy("word"), out_dir)
     return read_counts_tsv(spark, out_dir)
 
