@@ -19,6 +19,7 @@ CASES = {
     "word_count_by_file": (words.word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
     "word_document_frequency": (words.word_document_frequency, words.WORD_DOCUMENT_FREQUENCY_SQL),
     "word_search_by_file": (words.word_search_by_file, words.WORD_SEARCH_BY_FILE_SQL),
+    "word_count_by_arrival_month": (words.word_count_by_arrival_month, words.WORD_COUNT_BY_ARRIVAL_MONTH_SQL),
     "top_words_per_file": (words.top_words_per_file, words.TOP_WORDS_PER_FILE_SQL),
     "word_variant_counts": (words.word_variant_counts, words.WORD_VARIANT_COUNTS_SQL),
     "corpus_token_stats": (words.corpus_token_stats, words.CORPUS_TOKEN_STATS_SQL),
@@ -61,6 +62,7 @@ CASES = {
     "avg_by_city_month": (analytics.avg_by_city_month, analytics.AVG_BY_CITY_MONTH_SQL),
     "city_reading_coverage": (analytics.city_reading_coverage, analytics.CITY_READING_COVERAGE_SQL),
     "all_missing_cities": (analytics.all_missing_cities, analytics.ALL_MISSING_CITIES_SQL),
+    "city_monthly_climatology": (analytics.city_monthly_climatology, analytics.CITY_MONTHLY_CLIMATOLOGY_SQL),
     "region_country_rollup": (analytics.region_country_rollup, analytics.REGION_COUNTRY_ROLLUP_SQL),
     "hottest_cities_per_region": (analytics.hottest_cities_per_region, analytics.HOTTEST_CITIES_PER_REGION_SQL),
     "city_extremes": (analytics.city_extremes, analytics.CITY_EXTREMES_SQL),

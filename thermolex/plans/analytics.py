@@ -57,6 +57,20 @@ def avg_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mean_and_days(rows, [*CITY, "year", "month"])
 
 
+def city_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's seasonal profile: per calendar month (1-12), the mean of all its
+    readings in that month over all years, the number of years contributing and the
+    number of days. Means weigh readings, not years."""
+    rows = present(spark, data_dir).select(
+        *CITY, "temp", F.month("reading_date").cast("int").alias("month"), F.year("reading_date").alias("year")
+    )
+    return rows.groupBy(*CITY, "month").agg(
+        F.avg("temp").alias("avg_temp"),
+        F.count_distinct("year").alias("years"),
+        F.count(F.lit(1)).alias("n_days"),
+    )
+
+
 def city_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each city reports: valid and missing days, first and last date
     of any current reading, and valid days over the days of that span."""
@@ -234,6 +248,11 @@ SELECT country, state, city, CAST(year(reading_date) AS INTEGER) AS year,
        CAST(month(reading_date) AS INTEGER) AS month, avg(temp) AS avg_temp, count(*) AS n_days
 FROM present GROUP BY country, state, city, year(reading_date), month(reading_date)"""
 
+CITY_MONTHLY_CLIMATOLOGY_SQL = f"""WITH {_PRESENT_SQL}
+SELECT country, state, city, CAST(month(reading_date) AS INTEGER) AS month, avg(temp) AS avg_temp,
+       count(DISTINCT year(reading_date)) AS years, count(*) AS n_days
+FROM present GROUP BY country, state, city, month(reading_date)"""
+
 CITY_READING_COVERAGE_SQL = f"""WITH {CLASSIFIED_ROWS_SQL}
 SELECT country, state, city,
        count(*) FILTER (WHERE NOT missing) AS days_valid,

@@ -126,6 +126,13 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(words, "file_name", "word")
 
 
+def word_count_by_arrival_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``arrival_month, word, cnt``: occurrences of each word in the text that arrived
+    in each calendar month, to follow the vocabulary over time."""
+    lines = corpus(spark, data_dir).withColumn("arrival_month", F.trunc(F.to_date("arrived_at"), "month"))
+    return count_by(line_words(lines, keep=("arrival_month",)), "arrival_month", "word")
+
+
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, files, cnt``: how many delivered files contain each word, and its total.
 
@@ -267,6 +274,15 @@ ORDER BY cnt DESC, word LIMIT 10"""
 WORD_COUNT_BY_FILE_SQL = f"""WITH {WORDS_SQL}
 SELECT file_name, word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY file_name, word"""
 
+WORD_COUNT_BY_ARRIVAL_MONTH_SQL = """WITH
+pieces AS (
+    SELECT date_trunc('month', CAST(arrived_at AS DATE)) AS arrival_month, unnest(string_split(line, ' ')) AS piece
+    FROM corpus_lines
+),
+words AS (SELECT arrival_month, lower(regexp_replace(piece, '[^a-zA-Z0-9]', '', 'g')) AS word FROM pieces)
+SELECT CAST(arrival_month AS DATE) AS arrival_month, word, count(*) AS cnt FROM words WHERE word <> ''
+GROUP BY arrival_month, word"""
+
 WORD_DOCUMENT_FREQUENCY_SQL = f"""WITH {WORDS_SQL}
 SELECT word, count(DISTINCT file_name) AS files, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word"""
 
