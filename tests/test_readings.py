@@ -99,3 +99,11 @@ def test_gaps_and_quantiles(spark):
     assert (q["p25"], q["p50"], q["p75"], q["n_days"]) == (2.0, 5.0, 10.0, 6)
     median = analytics.approx_median_by_city(spark, data).first()
     assert median["n_days"] == 6 and median["median_temp"] in (5.0, 6.0)
+
+
+def test_analyses_reuse_a_stored_current_table(spark, tmp_out):
+    data = write_tables(spark, city_temps=ROWS)
+    stored = readings.readings_latest(spark, data, table_dir=tmp_out)
+    from_table = sorted(tuple(r) for r in analytics.avg_by_country(spark, data, readings=stored).collect())
+    from_raw = sorted(tuple(r) for r in analytics.avg_by_country(spark, data).collect())
+    assert from_table == from_raw

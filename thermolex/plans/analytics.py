@@ -1,7 +1,10 @@
 """Analyses of the current readings: one valid reading per city and day, the latest
 delivery winning (:func:`thermolex.plans.readings.current_readings`).
 
-Unless said otherwise, readings marked missing are left out. A city is identified
+Unless said otherwise, readings marked missing are left out. Every job takes an
+optional ``readings`` DataFrame of current readings, such as the stored table kept by
+``readings_latest``, so that reports reuse it instead of deduplicating the raw rows
+again. A city is identified
 by country, state and city as written; a null state equals a null state.
 
 Most jobs aggregate twice: first per (city, period) with sums and counts, which is
@@ -23,45 +26,53 @@ from thermolex.sources.tables import read_city_temps
 CITY = ["country", "state", "city"]
 
 
-def present(spark: SparkSession, data_dir: str) -> DataFrame:
+def current(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
+    """The current readings: ``readings`` when given (for instance the stored table of
+    :func:`thermolex.plans.readings.readings_latest`), else computed from the raw rows."""
+    return readings if readings is not None else current_readings(spark, data_dir)
+
+
+def present(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """Current readings that are not missing."""
-    return current_readings(spark, data_dir).where(~F.col("missing"))
+    return current(spark, data_dir, readings).where(~F.col("missing"))
 
 
 def _mean_and_days(df: DataFrame, keys: list) -> DataFrame:
     return df.groupBy(*keys).agg(F.avg("temp").alias("avg_temp"), F.count(F.lit(1)).alias("n_days"))
 
 
-def avg_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_by_country(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """``country, avg_temp, n_days`` over the current, deduplicated readings."""
-    return _mean_and_days(present(spark, data_dir), ["country"])
+    return _mean_and_days(present(spark, data_dir, readings), ["country"])
 
 
-def avg_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_by_region_year(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """``region, year, avg_temp, n_days`` by calendar year of the reading."""
-    rows = present(spark, data_dir).withColumn("year", F.year("reading_date").cast("int"))
+    rows = present(spark, data_dir, readings).withColumn("year", F.year("reading_date").cast("int"))
     return _mean_and_days(rows, ["region", "year"]).select("region", "year", "avg_temp", "n_days")
 
 
-def avg_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_by_city_year(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """``country, state, city, year, avg_temp, n_days``."""
-    rows = present(spark, data_dir).withColumn("year", F.year("reading_date").cast("int"))
+    rows = present(spark, data_dir, readings).withColumn("year", F.year("reading_date").cast("int"))
     return _mean_and_days(rows, [*CITY, "year"])
 
 
-def avg_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_by_city_month(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """``country, state, city, year, month, avg_temp, n_days``."""
-    rows = present(spark, data_dir).select(
+    rows = present(spark, data_dir, readings).select(
         *CITY, "temp", F.year("reading_date").cast("int").alias("year"), F.month("reading_date").cast("int").alias("month")
     )
     return _mean_and_days(rows, [*CITY, "year", "month"])
 
 
-def city_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_monthly_climatology(
+    spark: SparkSession, data_dir: str, readings: DataFrame | None = None
+) -> DataFrame:
     """Each city's seasonal profile: per calendar month (1-12), the mean of all its
     readings in that month over all years, the number of years contributing and the
     number of days. Means weigh readings, not years."""
-    rows = present(spark, data_dir).select(
+    rows = present(spark, data_dir, readings).select(
         *CITY, "temp", F.month("reading_date").cast("int").alias("month"), F.year("reading_date").alias("year")
     )
     return rows.groupBy(*CITY, "month").agg(
@@ -71,10 +82,10 @@ def city_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def city_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_reading_coverage(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """How completely each city reports: valid and missing days, first and last date
     of any current reading, and valid days over the days of that span."""
-    rows = current_readings(spark, data_dir)
+    rows = current(spark, data_dir, readings)
     per_city = rows.groupBy(*CITY).agg(
         F.count_if(~F.col("missing")).alias("days_valid"),
         F.count_if(F.col("missing")).alias("days_missing"),
@@ -85,22 +96,22 @@ def city_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_city.withColumn("coverage", F.col("days_valid") / span)
 
 
-def all_missing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_missing_cities(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """Cities whose every current reading is the missing sentinel, with their days."""
-    per_city = current_readings(spark, data_dir).groupBy(*CITY).agg(
+    per_city = current(spark, data_dir, readings).groupBy(*CITY).agg(
         F.count(F.lit(1)).alias("days"), F.bool_and("missing").alias("all_missing")
     )
     return per_city.where(F.col("all_missing")).select(*CITY, "days")
 
 
-def region_country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_country_rollup(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """Mean temperature per region and country, per region, and overall.
 
     Sums and counts are taken per (region, country) first; the rollup then runs over
     those few rows, so the grouping-set expansion never touches raw readings. Means
     are of readings, not of means.
     """
-    base = present(spark, data_dir).groupBy("region", "country").agg(
+    base = present(spark, data_dir, readings).groupBy("region", "country").agg(
         F.sum("temp").alias("s"), F.count(F.lit(1)).alias("n")
     )
     rolled = base.rollup("region", "country").agg(
@@ -111,10 +122,12 @@ def region_country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.select(level.alias("level"), "region", "country", "avg_temp", "n_days")
 
 
-def hottest_cities_per_region(spark: SparkSession, data_dir: str, n: int = 3, min_days: int = 30) -> DataFrame:
+def hottest_cities_per_region(
+    spark: SparkSession, data_dir: str, n: int = 3, min_days: int = 30, readings: DataFrame | None = None
+) -> DataFrame:
     """The ``n`` warmest cities of each region among those with at least ``min_days``
     readings; ties by country, state (nulls first) and city."""
-    per_city = _mean_and_days(present(spark, data_dir), ["region", *CITY]).where(F.col("n_days") >= min_days)
+    per_city = _mean_and_days(present(spark, data_dir, readings), ["region", *CITY]).where(F.col("n_days") >= min_days)
     ranked = top_n_per_group(
         per_city, ["region"], n,
         F.col("avg_temp").desc(), F.col("country").asc(), F.col("state").asc_nulls_first(), F.col("city").asc(),
@@ -122,14 +135,14 @@ def hottest_cities_per_region(spark: SparkSession, data_dir: str, n: int = 3, mi
     return ranked.select("region", F.col("rank").cast("int"), *CITY, "avg_temp")
 
 
-def city_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_extremes(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """Hottest and coldest day of each city, each with the earliest date it occurred.
 
     One aggregation: the maximum of (temp, -day number) picks the hottest value and,
     among equals, the earliest day; the minimum of (temp, day number) does the same
     for the coldest.
     """
-    rows = present(spark, data_dir).withColumn("day_no", F.unix_date("reading_date"))
+    rows = present(spark, data_dir, readings).withColumn("day_no", F.unix_date("reading_date"))
     per_city = rows.groupBy(*CITY).agg(
         F.max(F.struct(F.col("temp"), (-F.col("day_no")).alias("neg_day"))).alias("hi"),
         F.min(F.struct(F.col("temp"), F.col("day_no"))).alias("lo"),
@@ -141,13 +154,13 @@ def city_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def city_yearly_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_yearly_anomaly(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """Each city-year's mean minus the city's mean over all its readings.
 
     Yearly sums and counts come first; the city totals are a window over those
     yearly rows (at most one per year), so the city mean weighs readings, not years.
     """
-    rows = present(spark, data_dir).withColumn("year", F.year("reading_date").cast("int"))
+    rows = present(spark, data_dir, readings).withColumn("year", F.year("reading_date").cast("int"))
     yearly = rows.groupBy(*CITY, "year").agg(F.sum("temp").alias("s"), F.count(F.lit(1)).alias("n"))
     city = Window.partitionBy(*CITY)
     with_city = yearly.withColumn("city_avg", F.sum("s").over(city) / F.sum("n").over(city))
@@ -155,11 +168,13 @@ def city_yearly_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_city.select(*CITY, "year", avg.alias("avg_temp"), "city_avg", (avg - F.col("city_avg")).alias("anomaly"))
 
 
-def city_warming_trend(spark: SparkSession, data_dir: str, min_days: int = 30, min_years: int = 5) -> DataFrame:
+def city_warming_trend(
+    spark: SparkSession, data_dir: str, min_days: int = 30, min_years: int = 5, readings: DataFrame | None = None
+) -> DataFrame:
     """Least-squares slope (degrees per year) of each city's yearly means against the
     year, over years with at least ``min_days`` readings, for cities with at least
     ``min_years`` such years. Each year weighs the same."""
-    rows = present(spark, data_dir).withColumn("year", F.year("reading_date").cast("int"))
+    rows = present(spark, data_dir, readings).withColumn("year", F.year("reading_date").cast("int"))
     yearly = rows.groupBy(*CITY, "year").agg(F.avg("temp").alias("y_avg"), F.count(F.lit(1)).alias("n"))
     qualifying = yearly.where(F.col("n") >= min_days)
     per_city = qualifying.groupBy(*CITY).agg(
@@ -168,7 +183,9 @@ def city_warming_trend(spark: SparkSession, data_dir: str, min_days: int = 30, m
     return per_city.where(F.col("years") >= min_years)
 
 
-def temperature_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_quantiles_by_region(
+    spark: SparkSession, data_dir: str, readings: DataFrame | None = None
+) -> DataFrame:
     """Exact lower quartile, median and upper quartile of each region's readings.
 
     The p-quantile is the smallest temperature v with at least p*n readings <= v.
@@ -176,7 +193,7 @@ def temperature_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataF
     temperatures is bounded by the instrument's resolution, not by the data, so the
     running count per region is a window over a small, fixed number of rows.
     """
-    per_value = present(spark, data_dir).groupBy("region", "temp").agg(F.count(F.lit(1)).alias("k"))
+    per_value = present(spark, data_dir, readings).groupBy("region", "temp").agg(F.count(F.lit(1)).alias("k"))
     ordered = Window.partitionBy("region").orderBy("temp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("region")
     cum = per_value.withColumn("cum", F.sum("k").over(ordered)).withColumn("n", F.sum("k").over(whole))
@@ -190,14 +207,14 @@ def temperature_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def reading_gaps_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_gaps_by_city(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """Longest run of days without a usable reading between each city's first and last
     reading, with its first day (the earliest among equal runs).
 
     A window over one city's reading days (one row per day at most) pairs each day
     with the next; the widest step is the longest gap.
     """
-    days = present(spark, data_dir).select(*CITY, "reading_date")
+    days = present(spark, data_dir, readings).select(*CITY, "reading_date")
     by_day = Window.partitionBy(*CITY).orderBy("reading_date")
     steps = days.withColumn("next_date", F.lead("reading_date").over(by_day))
     gap = F.datediff("next_date", "reading_date") - 1
@@ -212,11 +229,13 @@ def reading_gaps_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_median_by_city(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_median_by_city(
+    spark: SparkSession, data_dir: str, accuracy: int = 10000, readings: DataFrame | None = None
+) -> DataFrame:
     """Approximate median per city (rank error at most n/``accuracy``) with the exact
     number of readings. The quantile sketch is mergeable, so it aggregates partially
     in every task like a sum."""
-    return present(spark, data_dir).groupBy(*CITY).agg(
+    return present(spark, data_dir, readings).groupBy(*CITY).agg(
         F.count(F.lit(1)).alias("n_days"), F.percentile_approx("temp", 0.5, accuracy).alias("median_temp")
     )
 
