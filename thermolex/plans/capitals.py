@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolex.functions.formatting import capital_sentence, key_label, scrub_key
@@ -192,20 +192,21 @@ def namesake_capital_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def capital_vs_country_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup capital's mean next to its whole country's mean (drop policy).
 
-    Both means come from one aggregation per (country, city) holding sums and
-    counts; the country totals are rolled up from those rows, so the readings are
-    scanned and shuffled once.
+    One scan and one aggregation per (country, city) holding sums and counts; the
+    country totals are a window over those per-city rows (a country's cities, not its
+    readings), and the lookup pairs then pick the capitals through a checked
+    broadcast join.
     """
     readings = delivered_rows(read_city_temps(spark, data_dir)).where(valid_t())
     per_city = readings.groupBy("country", "city").agg(F.sum("t").alias("s"), F.count("t").alias("n"))
-    per_country = per_city.groupBy("country").agg((F.sum("s") / F.sum("n")).alias("country_avg"))
-    pairs = lookup_rows(read_capital_list(spark, data_dir)).select("country", F.col("capital")).distinct()
-    capitals = per_city.join(
-        checked_broadcast(pairs.withColumnRenamed("capital", "city")), ["country", "city"], "inner"
-    ).select("country", F.col("city").alias("capital"), (F.col("s") / F.col("n")).alias("capital_avg"))
-    joined = capitals.join(per_country, "country", "inner")
-    return joined.select(
-        "country", "capital", "capital_avg", "country_avg", (F.col("capital_avg") - F.col("country_avg")).alias("diff")
+    country = Window.partitionBy("country")
+    with_country = per_city.withColumn("country_avg", F.sum("s").over(country) / F.sum("n").over(country))
+    pairs = lookup_rows(read_capital_list(spark, data_dir)).select("country", F.col("capital").alias("city")).distinct()
+    capitals = with_country.join(checked_broadcast(pairs), ["country", "city"], "inner")
+    capital_avg = F.col("s") / F.col("n")
+    return capitals.select(
+        "country", F.col("city").alias("capital"), capital_avg.alias("capital_avg"), "country_avg",
+        (capital_avg - F.col("country_avg")).alias("diff"),
     )
 
 
