@@ -1,6 +1,6 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the same
-tables, at the sf0.01 scale and on the copy with odd rows (nulls, repeated rows and
-repeated keys)."""
+"""Every job with an SQL statement of its result returns exactly the rows DuckDB
+computes from the same tables, at the sf0.01 scale and on the copy with odd rows
+(nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
@@ -85,7 +85,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_sql_statement(spark, scale, name):
     data_dir, con = scale
     job, sql = CASES[name]
     df = job(spark, data_dir)

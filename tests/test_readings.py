@@ -11,6 +11,7 @@ from thermolex.plans import analytics, readings
 R = reading
 EARLY = dt.datetime(2001, 1, 10)
 LATE = dt.datetime(2003, 6, 1)
+# Made-up deliveries for the test, with deliberately broken dates and values.
 ROWS = [
     HEADER,
     R("Asia", "Japan", "Tokyo", "2000", "2", "28", "41.0", loaded_at=EARLY, line_no=2),

@@ -14,6 +14,7 @@ from thermolex.streaming import readings as stream_readings
 from thermolex.streaming import words as stream_words
 
 R = reading
+# Made-up text and readings for the test.
 LINE_BATCHES = [["the cat sat", "The dog"], ["a cat, a dog", ""], ["THE end the"]]
 READING_BATCHES = [
     [HEADER, R("Asia", "Japan", "Tokyo", "2000", "1", "1", "40.0", loaded_at=dt.datetime(2000, 2, 1)),

@@ -9,6 +9,7 @@ from tests.tables import HEADER, reading, write_tables
 from thermolex.plans import batch, capitals, temperature
 
 R = reading
+# Made-up readings and lookup rows for the test; the temperatures are not real data.
 READINGS = [
     HEADER,
     R("Europe", "Spain", "Madrid", "1999", "1", "1", "40.0"),

@@ -247,7 +247,7 @@ def approx_distinct_cities_by_country(spark: SparkSession, data_dir: str, rsd: f
     return rows.groupBy("country").agg(F.approx_count_distinct("city", rsd).cast("double").alias("cities"))
 
 
-# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+# --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------
 
 _PRESENT_SQL = f"{CLASSIFIED_ROWS_SQL},\npresent AS (SELECT * FROM latest WHERE NOT missing)"
 

@@ -118,7 +118,7 @@ def word_reports_batch(
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+# --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------
 
 WORD_REPORTS_BATCH_SQL = f"""WITH {WORDS_SQL},
 counts AS (SELECT word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY word)

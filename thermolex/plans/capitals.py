@@ -244,7 +244,7 @@ def capital_list_clean(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{base}/clean")
 
 
-# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+# --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------
 
 _VALID = "t IS NOT NULL AND t <> -99"
 _LOOKUP = "lookup AS (SELECT country, capital FROM capital_list WHERE capital IS NOT NULL)"

@@ -176,7 +176,7 @@ def late_loaded_readings(spark: SparkSession, data_dir: str, days: int = 400) ->
 
 
 
-# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+# --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------
 
 CLASSIFIED_ROWS_SQL = r"""
 parsed AS (

@@ -105,7 +105,7 @@ def word_count_incremental(spark: SparkSession, data_dir: str, state_dir: str |
     return add_new_text(spark, path, corpus(spark, data_dir), initial)
 
 
-# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+# --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------
 
 _USABLE_SAVED_SQL = "usable AS (SELECT DISTINCT word, cnt, run_name FROM saved_word_counts WHERE cnt IS NOT NULL)"
 

@@ -5,8 +5,8 @@ included, and differ in how missing readings are treated (see
 :class:`thermolex.operators.aggregate.Policy`): the ``-99`` sentinel and unparsable
 text can be dropped, averaged in, or counted as zero.
 
-Parameters default to the values of the original jobs (region ``Asia``, country
-``Spain``); pass others to report on other keys.
+Parameters default to region ``Asia`` and country ``Spain``; pass others to report on
+other keys.
 """
 
 from __future__ import annotations
@@ -184,7 +184,7 @@ def missing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
+# --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------
 # ``delivered``: non-header rows with the parsed temperature ``t`` and integer year ``y``.
 
 DELIVERED_ROWS_SQL = r"""

@@ -23,7 +23,7 @@ from thermolex.sources.delimited import read_counts_tsv, write_tsv
 from thermolex.sources.tables import read_corpus_lines
 from thermolex.sources.text import read_text_lines
 
-# Search terms used by default: the three words the original search job looked for.
+# Search terms used by default.
 DEFAULT_TERMS = ("america", "president", "washington")
 
 
@@ -231,8 +231,8 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.005) -
     return counts.where(F.col("cnt") >= F.lit(share * total)).select("word", "cnt")
 
 
-# --- Reference SQL (DuckDB, over the raw tables as views) ----------------------------------
-# Each statement states what the job of the same name returns, word by word, with the
+# --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------
+# Each statement states what the job of the same name returns, row by row, with the
 # default parameters, and is used by the tests to check the Spark jobs.
 
 WORDS_SQL = """
