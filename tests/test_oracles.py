@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_views, rows_of_duck, rows_of_spark
-from thermolex.plans import analytics, batch, capitals, readings, saved_counts, temperature, words
+from thermolex.plans import analytics, batch, capitals, readings, saved_counts, steps, temperature, words
 
 CASES = {
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
@@ -71,6 +71,39 @@ CASES = {
     "temperature_quantiles_by_region": (
         analytics.temperature_quantiles_by_region, analytics.TEMPERATURE_QUANTILES_BY_REGION_SQL),
     "reading_gaps_by_city": (analytics.reading_gaps_by_city, analytics.READING_GAPS_BY_CITY_SQL),
+    "scan_text": (steps.scan_text, steps.SCAN_TEXT_SQL),
+    "scan_readings": (steps.scan_readings, steps.SCAN_READINGS_SQL),
+    "scan_capitals": (steps.scan_capitals, steps.SCAN_CAPITALS_SQL),
+    "write_tsv": (steps.write_tsv_round_trip, steps.WRITE_TSV_ROUND_TRIP_SQL),
+    "scan_counts": (steps.scan_counts, steps.SCAN_COUNTS_SQL),
+    "project_fields": (steps.project_fields, steps.PROJECT_FIELDS_SQL),
+    "drop_header": (steps.drop_header, steps.DROP_HEADER_SQL),
+    "filter_equals": (steps.filter_equals, steps.FILTER_EQUALS_SQL),
+    "drop_sentinel": (steps.drop_sentinel, steps.DROP_SENTINEL_SQL),
+    "drop_empty_words": (steps.drop_empty_words, steps.DROP_EMPTY_WORDS_SQL),
+    "filter_terms": (steps.filter_terms, steps.FILTER_TERMS_SQL),
+    "drop_unparsable": (steps.drop_unparsable, steps.DROP_UNPARSABLE_SQL),
+    "semi_join_composite": (steps.semi_join_composite, steps.SEMI_JOIN_COMPOSITE_SQL),
+    "join_after_aggregate": (capitals.country_avg_with_capital, capitals.COUNTRY_AVG_WITH_CAPITAL_SQL),
+    "inner_join_city": (steps.inner_join_city, steps.INNER_JOIN_CITY_SQL),
+    "broadcast_semi_join": (steps.broadcast_semi_join, steps.BROADCAST_SEMI_JOIN_SQL),
+    "count_by_key": (steps.count_by_key, words.WORD_COUNT_SQL),
+    "mean_by_key": (temperature.avg_by_region, temperature.AVG_BY_REGION_SQL),
+    "conditional_mean": (steps.conditional_mean, steps.CONDITIONAL_MEAN_SQL),
+    "mean_by_keys": (steps.mean_by_keys, steps.MEAN_BY_KEYS_SQL),
+    "having_valid_readings": (steps.having_valid_readings, steps.HAVING_VALID_READINGS_SQL),
+    "top_k": (steps.top_k, words.TOP_WORDS_SQL),
+    "sort_key_desc": (steps.sort_key_desc, steps.SORT_KEY_DESC_SQL),
+    "sort_key_asc": (steps.sort_key_asc, words.WORD_COUNT_SQL),
+    "preview": (steps.preview, steps.PREVIEW_SQL),
+    "tokenize": (steps.tokenize, steps.TOKENIZE_SQL),
+    "normalize_word": (steps.normalize_word, steps.NORMALIZE_WORD_SQL),
+    "strip_quotes": (steps.strip_quotes_lookup, steps.STRIP_QUOTES_LOOKUP_SQL),
+    "scrub_key": (steps.scrub_key_lookup, steps.SCRUB_KEY_LOOKUP_SQL),
+    "parse_number": (steps.parse_number_values, steps.PARSE_NUMBER_VALUES_SQL),
+    "format_key_value": (steps.format_key_value, steps.FORMAT_KEY_VALUE_SQL),
+    "filter_min_year": (steps.filter_min_year, steps.FILTER_MIN_YEAR_SQL),
+    "format_sentence": (steps.format_sentence, steps.FORMAT_SENTENCE_SQL),
 }
 
 
