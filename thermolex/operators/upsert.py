@@ -40,7 +40,12 @@ def upsert(
         merged = latest_per_key(stored.unionByName(incoming.select(*columns)), [*keys, *part], order, values)
         # The merged rows are read from the table they replace: cut the lineage first.
         merged = merged.checkpoint()
-    writer = merged.select(*columns).write.mode("overwrite")
+    out = merged.select(*columns)
+    if partition_col:
+        # Gather each partition's rows into a few well-sized tasks (splitting a skewed
+        # one), so every task does not write a small file into every partition.
+        out = out.hint("rebalance", partition_col)
+    writer = out.write.mode("overwrite")
     if partition_col:
         writer = writer.partitionBy(partition_col)
         # The first write creates the table (and its completion marker); later ones
