@@ -175,3 +175,13 @@ def test_temperature_reports_batch(spark, tmp_out):
     assert rows[("city", "Madrid")] == 45.0
     assert rows[("capital", "Madrid, Spain")] == 50.0
     assert len([k for k in rows if k[0] == "capital"]) == 5
+    import os
+    import shutil
+
+    stamp = os.path.getmtime(os.path.join(tmp_out, "report=region"))
+    # Losing one report's folder makes a rerun rebuild that report alone.
+    shutil.rmtree(os.path.join(tmp_out, "report=city"))
+    again = {(r["report"], r["name"]): r["avg_temp"] for r in batch.temperature_reports_batch(
+        spark, data, region="Asia", country="Spain", min_year=2000, out_dir=tmp_out).collect()}
+    assert again == rows
+    assert os.path.getmtime(os.path.join(tmp_out, "report=region")) == stamp

@@ -16,8 +16,8 @@ from thermolex.plans.capitals import DEFAULT_MIN_YEAR, capital_names
 from thermolex.plans.temperature import DEFAULT_COUNTRY, DEFAULT_REGION, DELIVERED_ROWS_SQL, delivered_rows
 from thermolex.plans.words import DEFAULT_TERMS, WORDS_SQL, corpus, count_words, most_frequent
 from thermolex.session import fresh_dir
-from thermolex.sources.delimited import read_counts_tsv, read_tsv, write_table, write_tsv
-from thermolex.sources.fs import is_complete
+from thermolex.sources.delimited import read_counts_tsv, read_tsv, write_tsv
+from thermolex.sources.fs import is_complete, list_children
 from thermolex.sources.tables import read_capital_list, read_city_temps
 
 TEMPERATURE_REPORTS = ("region", "year", "city", "capital")
@@ -51,7 +51,7 @@ def temperature_report_rows(
             tag(F.lit("capital").alias("report"), key_label(F.col("city"), F.col("country")).alias("name")),
         ),
     )
-    tagged = rows.select(F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("tag"), "t")
+    tagged = rows.select(F.explode(tags).alias("tag"), "t").where(F.col("tag").isNotNull())
     return tagged.groupBy(F.col("tag.report").alias("report"), F.col("tag.name").alias("name")).agg(
         F.avg("t").alias("avg_temp")
     )
@@ -65,25 +65,27 @@ def temperature_reports_batch(
     min_year: int = DEFAULT_MIN_YEAR,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """The region, year, city and capital reports, each written to ``<out>/<report>``.
+    """The region, year, city and capital reports, each in its own folder
+    ``<out>/report=<name>``, written by one job from one scan and one aggregation.
 
-    Reports whose folder is already complete are kept as they are; if any is
-    missing, the single aggregation runs once (pinned by a checkpoint) and only the
-    unfinished reports are written. Returns the union of the four written reports.
+    The write commits all its folders together. A rerun after a stop finds the
+    folders of a finished run and leaves them as they are; reports whose folder is
+    missing are computed and written again (dynamic partition overwrite touches only
+    those). Returns the union of the four reports.
     """
     base = out_dir or fresh_dir(spark, "temperature_reports")
-    pending = [r for r in TEMPERATURE_REPORTS if not is_complete(spark, f"{base}/{r}")]
+    finished = is_complete(spark, base)
+    present = {name.split("=", 1)[1] for name in list_children(spark, base) if name.startswith("report=")}
+    pending = [r for r in TEMPERATURE_REPORTS if not (finished and r in present)]
     if pending:
         rows = temperature_report_rows(
             read_city_temps(spark, data_dir), read_capital_list(spark, data_dir), region, country, min_year
-        ).checkpoint()
-        for report in pending:
-            write_table(rows.where(F.col("report") == report), f"{base}/{report}", mode="overwrite")
-    parts = [spark.read.parquet(f"{base}/{r}").select("report", "name", "avg_temp") for r in TEMPERATURE_REPORTS]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        ).where(F.col("report").isin(pending))
+        writer = rows.write.mode("overwrite").partitionBy("report")
+        if finished:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(base)
+    return spark.read.parquet(base).select("report", "name", "avg_temp")
 
 
 def word_reports_batch(

@@ -17,7 +17,7 @@ from thermolex.functions.words import split_pieces
 from thermolex.operators.aggregate import count_by
 from thermolex.operators.partitioning import spread
 from thermolex.operators.rank import top_n, top_n_per_group
-from thermolex.operators.tokenize import line_words, normalized_line, piece_words
+from thermolex.operators.tokenize import line_words, piece_words, words_per_line
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import read_counts_tsv, write_tsv
 from thermolex.sources.tables import read_corpus_lines
@@ -181,7 +181,7 @@ def corpus_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = corpus(spark, data_dir)
     per_line = lines.select(
         F.size(split_pieces(F.col("line"))).alias("pieces"),
-        F.size(F.filter(split_pieces(normalized_line(F.col("line"))), lambda w: w != "")).alias("words"),
+        words_per_line(F.col("line")).alias("words"),
     )
     totals = per_line.agg(
         F.count(F.lit(1)).alias("lines"),
@@ -225,8 +225,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.005) -
     """
     lines = corpus(spark, data_dir)
     # The total needs no shuffle: it sums each line's word count in place.
-    per_line = F.size(F.filter(split_pieces(normalized_line(F.col("line"))), lambda w: w != ""))
-    total = lines.agg(F.sum(per_line).alias("n")).first()["n"] or 0
+    total = lines.agg(F.sum(words_per_line(F.col("line"))).alias("n")).first()["n"] or 0
     counts = count_words(lines)
     return counts.where(F.col("cnt") >= F.lit(share * total)).select("word", "cnt")
 
