@@ -219,14 +219,13 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """Heavy hitters: every word whose count is at least ``share`` of all words.
 
-    Counts come from the partially aggregated word count, so the reported counts are
-    exact (well inside any error bound) and the threshold is applied after one small
-    aggregate gives the total number of words.
+    The corpus is tokenised and counted once (partial aggregation in every task); the
+    counts, one row per distinct word and far smaller than the corpus, are pinned with
+    a checkpoint so that the total and the threshold filter both read them instead of
+    tokenising again. The reported counts are exact, well inside any error bound.
     """
-    lines = corpus(spark, data_dir)
-    # The total needs no shuffle: it sums each line's word count in place.
-    total = lines.agg(F.sum(words_per_line(F.col("line"))).alias("n")).first()["n"] or 0
-    counts = count_words(lines)
+    counts = count_words(corpus(spark, data_dir)).checkpoint()
+    total = counts.agg(F.sum("cnt").alias("n")).first()["n"] or 0
     return counts.where(F.col("cnt") >= F.lit(share * total)).select("word", "cnt")
 
 
