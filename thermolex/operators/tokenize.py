@@ -25,12 +25,12 @@ def normalized_line(line: Column, lower_first: bool = False) -> Column:
     return F.lower(F.regexp_replace(line, NOT_WORD_OR_SPACE, ""))
 
 
-def words_per_line(line: Column, lower_first: bool = False) -> Column:
-    """The number of words of a line, computed in place (no explode, no lambda): the
+def word_array(line: Column, lower_first: bool = False) -> Column:
+    """The words of a line as an array (empty for a line without words): the
     normalised line keeps only word characters and spaces, so its words are the runs
     between spaces."""
     norm = F.trim(normalized_line(line, lower_first))
-    return F.when(norm == "", F.lit(0)).otherwise(F.size(F.split(norm, " +")))
+    return F.when(norm == "", F.array().cast("array<string>")).otherwise(F.split(norm, " +"))
 
 
 def line_words(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = (), lower_first: bool = False) -> DataFrame:

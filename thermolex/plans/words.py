@@ -17,7 +17,7 @@ from thermolex.functions.words import split_pieces
 from thermolex.operators.aggregate import count_by
 from thermolex.operators.partitioning import spread
 from thermolex.operators.rank import top_n, top_n_per_group
-from thermolex.operators.tokenize import line_words, piece_words, words_per_line
+from thermolex.operators.tokenize import line_words, piece_words, word_array
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import read_counts_tsv, write_tsv
 from thermolex.sources.tables import read_corpus_lines
@@ -175,36 +175,39 @@ def word_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: lines, empty_lines, pieces, words, dropped, distinct_words.
 
-    Line-level counts come from array sizes without exploding; the distinct count
-    uses the word counts' shuffle (partial, then final aggregation).
+    One pass over the corpus: every line's own figures (pieces, words) travel with
+    its first word (or with a null word for a line without words) through the single
+    word-count shuffle, where they are summed per word with a partial step in every
+    task; the final fold adds them up and counts the distinct words.
     """
-    lines = corpus(spark, data_dir)
-    per_line = lines.select(
-        F.size(split_pieces(F.col("line"))).alias("pieces"),
-        words_per_line(F.col("line")).alias("words"),
+    per_line = corpus(spark, data_dir).select(
+        F.size(split_pieces(F.col("line"))).alias("pieces"), word_array(F.col("line")).alias("words")
     )
-    totals = per_line.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("words") == 0).alias("empty_lines"),
-        F.sum("pieces").cast("bigint").alias("pieces"),
-        F.sum("words").cast("bigint").alias("words"),
+    exploded = per_line.select(
+        "pieces", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("pos", "word")
     )
-    distinct = count_words(lines).agg(F.count(F.lit(1)).alias("distinct_words"))
-    # Two one-row aggregates stacked and folded into one row, without a join.
-    stacked = totals.withColumn("distinct_words", F.lit(None).cast("bigint")).unionByName(
-        distinct.select(
-            *[F.lit(None).cast("bigint").alias(c) for c in ("lines", "empty_lines", "pieces", "words")],
-            "distinct_words",
-        )
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_word = exploded.groupBy("word").agg(
+        F.count_if(first).alias("lines"),
+        F.count_if(first & (F.col("n_words") == 0)).alias("empty_lines"),
+        F.sum(F.when(first, F.col("pieces"))).alias("pieces"),
+        F.sum(F.when(first, F.col("n_words"))).alias("words"),
     )
-    row = stacked.agg(*[F.max(c).alias(c) for c in ("lines", "empty_lines", "pieces", "words", "distinct_words")])
-    return row.select(
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce("empty_lines", F.lit(0)).cast("bigint").alias("empty_lines"),
-        F.coalesce("pieces", F.lit(0)).cast("bigint").alias("pieces"),
-        F.coalesce("words", F.lit(0)).cast("bigint").alias("words"),
-        (F.coalesce("pieces", F.lit(0)) - F.coalesce("words", F.lit(0))).cast("bigint").alias("dropped"),
-        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
+    totals = per_word.agg(
+        F.sum("lines").alias("lines"),
+        F.sum("empty_lines").alias("empty_lines"),
+        F.sum("pieces").alias("pieces"),
+        F.sum("words").alias("words"),
+        F.count("word").alias("distinct_words"),
+    )
+    zero = F.lit(0)
+    return totals.select(
+        F.coalesce("lines", zero).cast("bigint").alias("lines"),
+        F.coalesce("empty_lines", zero).cast("bigint").alias("empty_lines"),
+        F.coalesce("pieces", zero).cast("bigint").alias("pieces"),
+        F.coalesce("words", zero).cast("bigint").alias("words"),
+        (F.coalesce("pieces", zero) - F.coalesce("words", zero)).cast("bigint").alias("dropped"),
+        F.coalesce("distinct_words", zero).cast("bigint").alias("distinct_words"),
     )
 
 
