@@ -47,7 +47,7 @@ def top_words_from_saved_counts(spark: SparkSession, data_dir: str, n: int = 10)
 def top_words_from_saved_files(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     """The same ranking over saved ``word<TAB>count`` files read with their two-column
     schema; each file (part) counts as one run."""
-    rows = read_counts_tsv(spark, path).withColumn("run_name", F.input_file_name())
+    rows = read_counts_tsv(spark, path).withColumn("run_name", F.col("_metadata.file_path"))
     return most_frequent(merge_counts(rows).select("word", "cnt"), n)
 
 

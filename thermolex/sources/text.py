@@ -13,4 +13,4 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     terminator and splits large files across tasks, so a single huge file does not
     end up in one task.
     """
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
