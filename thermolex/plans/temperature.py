@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from thermolex.functions.readings import SENTINEL, is_header, parse_int, parse_number
 from thermolex.operators.aggregate import Policy, mean_by
 from thermolex.session import fresh_dir
-from thermolex.sources.delimited import read_tsv, write_tsv
+from thermolex.sources.delimited import read_readings_csv, read_tsv, write_tsv
 from thermolex.sources.tables import read_city_temps
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,12 @@ def avg_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_means(read_city_temps(spark, data_dir), Policy.DROP)
 
 
+def avg_by_region_from_csv(spark: SparkSession, path: str, policy: Policy = Policy.DROP) -> DataFrame:
+    """Mean per region straight from delivered readings CSV files (a file, folder or
+    glob), read by position with every field as text."""
+    return region_means(read_readings_csv(spark, path), policy)
+
+
 def avg_by_region_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean per region, unparsable readings counted as zero and sentinels skipped."""
     return region_means(read_city_temps(spark, data_dir), Policy.ZERO_FILL)

@@ -50,7 +50,14 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     Header lines are kept as rows (their first field is ``Region``) because files are
     concatenated and headers occur anywhere; cleaning removes them.
     """
-    return spark.read.schema(READINGS_CSV_SCHEMA).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+    return (
+        spark.read.schema(READINGS_CSV_SCHEMA)
+        .option("header", "false")
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def read_capitals_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
