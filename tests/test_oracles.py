@@ -42,6 +42,7 @@ CASES = {
     "capital_avg_exact": (capitals.capital_avg_exact, capitals.CAPITAL_AVG_EXACT_SQL),
     "country_avg_with_capital": (capitals.country_avg_with_capital, capitals.COUNTRY_AVG_WITH_CAPITAL_SQL),
     "capital_avg_by_name": (capitals.capital_avg_by_name, capitals.CAPITAL_AVG_BY_NAME_SQL),
+    "capital_yearly_means": (capitals.capital_yearly_means, capitals.CAPITAL_YEARLY_MEANS_SQL),
     "capital_avg_broadcast": (capitals.capital_avg_broadcast, capitals.CAPITAL_AVG_BROADCAST_SQL),
     "capital_report": (capitals.capital_report, capitals.CAPITAL_REPORT_SQL),
     "capitals_without_readings": (capitals.capitals_without_readings, capitals.CAPITALS_WITHOUT_READINGS_SQL),

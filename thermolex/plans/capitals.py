@@ -76,6 +76,20 @@ def capital_avg_exact(spark: SparkSession, data_dir: str, out_dir: str | None =
     return means
 
 
+def capital_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean of each country's own capital (country and city matched together,
+    drop policy): ``country, capital, year, avg_temp, n_rows``. Rows whose year is not a
+    whole number are left out."""
+    readings = delivered_rows(read_city_temps(spark, data_dir)).where(valid_t())
+    pairs = lookup_rows(read_capital_list(spark, data_dir)).select("country", F.col("capital").alias("city")).distinct()
+    matched = readings.join(checked_broadcast(pairs), ["country", "city"], "left_semi")
+    yearly = matched.withColumn("year_int", parse_int(F.col("year"))).where(F.col("year_int").isNotNull())
+    means = yearly.groupBy("country", "city", "year_int").agg(
+        F.avg("t").alias("avg_temp"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return means.select("country", F.col("city").alias("capital"), F.col("year_int").alias("year"), "avg_temp", "n_rows")
+
+
 def country_avg_with_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each whole country (zero-fill policy), labelled with its capital.
 
@@ -266,6 +280,12 @@ scrubbed AS (
 )
 SELECT m.country, m.avg_temp, s.capital FROM means m JOIN scrubbed s ON m.country = s.l_country"""
 
+CAPITAL_YEARLY_MEANS_SQL = f"""WITH {DELIVERED_ROWS_SQL}, {_LOOKUP}
+SELECT country, city AS capital, y AS year, avg(t) AS avg_temp, count(*) AS n_rows FROM delivered d
+WHERE {_VALID} AND y IS NOT NULL
+  AND EXISTS (SELECT 1 FROM lookup l WHERE l.country = d.country AND l.capital = d.city)
+GROUP BY country, city, y"""
+
 CAPITAL_AVG_BY_NAME_SQL = f"""WITH {DELIVERED_ROWS_SQL}, {_LOOKUP}
 SELECT city, country, avg(t) AS avg_temp FROM delivered
 WHERE {_VALID} AND city IN (SELECT capital FROM lookup)
