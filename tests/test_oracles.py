@@ -57,6 +57,7 @@ CASES = {
     "readings_latest": (readings.readings_latest, readings.READINGS_LATEST_SQL),
     "conflicting_readings": (readings.conflicting_readings, readings.CONFLICTING_READINGS_SQL),
     "late_loaded_readings": (readings.late_loaded_readings, readings.LATE_LOADED_READINGS_SQL),
+    "city_day_corrections": (readings.city_day_corrections, readings.CITY_DAY_CORRECTIONS_SQL),
     "avg_by_country": (analytics.avg_by_country, analytics.AVG_BY_COUNTRY_SQL),
     "avg_by_region_year": (analytics.avg_by_region_year, analytics.AVG_BY_REGION_YEAR_SQL),
     "avg_by_city_year": (analytics.avg_by_city_year, analytics.AVG_BY_CITY_YEAR_SQL),

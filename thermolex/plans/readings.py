@@ -14,7 +14,7 @@ replace what came before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolex.functions.readings import SENTINEL, is_header, parse_number, reading_date
@@ -164,6 +164,31 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_day_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, the city-days it delivered again with a different temperature than the
+    delivery before it (``-99`` counts as a value): ``file_name, loaded_at,
+    corrected_days, mean_abs_change, max_abs_change`` (changes between numbers only).
+
+    Copies collapse first (one row per key, load and value, reduced in every task);
+    the window that orders a key's deliveries then holds one row per load that sent
+    the key, a number bounded by the deliveries, not by the data's size.
+    """
+    valid = classify(delivered(spark, data_dir)).where(F.col("reason").isNull())
+    deliveries = valid.groupBy(*NATURAL_KEY, "loaded_at", "file_name").agg(
+        F.max(F.struct("line_no", "t")).alias("_last")
+    ).select(*NATURAL_KEY, "loaded_at", "file_name", F.col("_last.t").alias("t"))
+    order = Window.partitionBy(*NATURAL_KEY).orderBy("loaded_at", "file_name")
+    steps = deliveries.withColumn("prev_t", F.lag("t").over(order)).where(
+        F.col("prev_t").isNotNull() & (F.col("t") != F.col("prev_t"))
+    )
+    change = F.when((F.col("t") != F.lit(SENTINEL)) & (F.col("prev_t") != F.lit(SENTINEL)), F.abs(F.col("t") - F.col("prev_t")))
+    return steps.groupBy("file_name", "loaded_at").agg(
+        F.count(F.lit(1)).alias("corrected_days"),
+        F.avg(change).alias("mean_abs_change"),
+        F.max(change).alias("max_abs_change"),
+    )
+
+
 def late_loaded_readings(spark: SparkSession, data_dir: str, days: int = 400) -> DataFrame:
     """Per load, the valid rows loaded more than ``days`` days after their reading
     date, and the worst delay."""
@@ -252,6 +277,24 @@ FROM grouped g JOIN chosen c
   ON g.country = c.country AND g.state IS NOT DISTINCT FROM c.state AND g.city = c.city
  AND g.reading_date = c.reading_date"""
 
+CITY_DAY_CORRECTIONS_SQL = f"""WITH {CLASSIFIED_ROWS_SQL},
+deliveries AS (
+    SELECT country, state, city, reading_date, loaded_at, file_name, arg_max(t, line_no) AS t
+    FROM typed GROUP BY country, state, city, reading_date, loaded_at, file_name
+),
+steps AS (
+    SELECT *, lag(t) OVER (PARTITION BY country, state, city, reading_date ORDER BY loaded_at, file_name) AS prev_t
+    FROM deliveries
+),
+changed AS (
+    SELECT file_name, loaded_at,
+           CASE WHEN t <> -99 AND prev_t <> -99 THEN abs(t - prev_t) END AS change
+    FROM steps WHERE prev_t IS NOT NULL AND t <> prev_t
+)
+SELECT file_name, loaded_at, count(*) AS corrected_days, avg(change) AS mean_abs_change,
+       max(change) AS max_abs_change
+FROM changed GROUP BY file_name, loaded_at"""
+
 LATE_LOADED_READINGS_SQL = f"""WITH {CLASSIFIED_ROWS_SQL},
 delays AS (SELECT file_name, loaded_at, CAST(loaded_at AS DATE) - reading_date AS delay FROM typed)
 SELECT file_name, loaded_at, count(*) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days
