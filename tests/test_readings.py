@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tests.tables import HEADER, reading, write_tables
 from thermolex.plans import analytics, readings
 
@@ -52,17 +54,20 @@ def test_latest_delivery_wins_and_upsert_is_idempotent(spark, tmp_out):
     assert len([r for r in first if r[3] == "Athri"]) == 2
 
 
-def test_upsert_of_a_later_load_replaces_only_its_keys(spark, tmp_out):
+@pytest.mark.parametrize("unit", ["year", "month"])
+def test_upsert_of_a_later_load_replaces_only_its_keys(spark, tmp_out, unit):
     data = write_tables(spark, city_temps=ROWS)
-    readings.readings_latest(spark, data, table_dir=tmp_out)
+    readings.readings_latest(spark, data, table_dir=tmp_out, partition_unit=unit)
     fix = [R("Asia", "Japan", "Osaka", "2000", "3", "2", "38.0", file_name="incoming/c.csv", loaded_at=LATE)]
     update = write_tables(spark, city_temps=fix)
-    merged = {(r["city"], r["reading_date"]): r["temp"] for r in readings.readings_latest(spark, update, table_dir=tmp_out).collect()}
+    merged = {(r["city"], r["reading_date"]): r["temp"] for r in readings.readings_latest(
+        spark, update, table_dir=tmp_out, partition_unit=unit).collect()}
     assert merged[("Osaka", dt.date(2000, 3, 2))] == 38.0
     assert merged[("Tokyo", dt.date(2000, 2, 28))] == 43.0
     stale = [R("Asia", "Japan", "Osaka", "2000", "3", "2", "30.0", file_name="incoming/a.csv", loaded_at=EARLY)]
     older = write_tables(spark, city_temps=stale)
-    merged = {(r["city"], r["reading_date"]): r["temp"] for r in readings.readings_latest(spark, older, table_dir=tmp_out).collect()}
+    merged = {(r["city"], r["reading_date"]): r["temp"] for r in readings.readings_latest(
+        spark, older, table_dir=tmp_out, partition_unit=unit).collect()}
     assert merged[("Osaka", dt.date(2000, 3, 2))] == 38.0
 
 

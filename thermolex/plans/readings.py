@@ -119,15 +119,23 @@ def reading_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_latest(spark: SparkSession, table_dir: str, typed: DataFrame) -> DataFrame:
+# How finely the current-reading table is partitioned by reading date.
+PARTITION_UNITS = {"year": "year", "month": "month"}
+
+
+def merge_latest(spark: SparkSession, table_dir: str, typed: DataFrame, partition_unit: str = "year") -> DataFrame:
     """Upserts typed rows into the current-reading table stored at ``table_dir``.
 
-    The table is partitioned by reading year; only the years the new rows touch are
-    rewritten (see :func:`thermolex.operators.upsert.upsert`). Merging rows that are
-    already in the table changes nothing, because the winner of a key is a maximum.
+    The table is partitioned by the first day of the reading's year (or month, with
+    ``partition_unit="month"``); only the partitions the new rows touch are rewritten
+    (see :func:`thermolex.operators.upsert.upsert`). Monthly partitions make a load of
+    recent readings with a few late ones rewrite a few months instead of whole years,
+    at the price of twelve times as many folders; choose them for large tables. The
+    unit must stay the same for the life of a table. Merging rows that are already in
+    the table changes nothing, because the winner of a key is a maximum.
     """
-    rows = typed.withColumn("reading_year", F.year("reading_date"))
-    upsert(spark, table_dir, rows, NATURAL_KEY, LOAD_ORDER, ["region", "temp", "missing"], "reading_year")
+    rows = typed.withColumn("reading_period", F.trunc("reading_date", PARTITION_UNITS[partition_unit]))
+    upsert(spark, table_dir, rows, NATURAL_KEY, LOAD_ORDER, ["region", "temp", "missing"], "reading_period")
     return read_latest_table(spark, table_dir)
 
 
@@ -136,11 +144,13 @@ def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*LATEST_COLUMNS)
 
 
-def readings_latest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def readings_latest(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, partition_unit: str = "year"
+) -> DataFrame:
     """Keeps one current reading per city and day, merging the delivered rows into the
     stored table as an upsert on the natural key (see :func:`merge_latest`)."""
     path = table_dir or fresh_dir(spark, "readings_latest")
-    return merge_latest(spark, path, typed_rows(delivered(spark, data_dir)))
+    return merge_latest(spark, path, typed_rows(delivered(spark, data_dir)), partition_unit)
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
