@@ -133,7 +133,8 @@ def avg_by_year_keep_sentinel(
         obs, F.count_if(_t().isNull()).alias("unparsable_rows")
     )
     means = mean_by(rows, ["year_int"], _t(), Policy.KEEP_SENTINEL).select(F.col("year_int").alias("year"), "avg_temp")
-    return _write_with_diagnostics(spark, means, obs, path, "year int, avg_temp double", [F.col("year")])
+    written = _write_with_diagnostics(spark, means, obs, path, "year int, avg_temp double", [F.col("year")])
+    return written.orderBy("year")
 
 
 # --- per city within one country -------------------------------------------------------
