@@ -56,7 +56,9 @@ def policy_mean(t: Column, policy: Policy) -> Column:
     return F.avg(t)
 
 
-def mean_by(df: DataFrame, keys: list[str], t: Column, policy: Policy = Policy.DROP, name: str = "avg_temp") -> DataFrame:
+def mean_by(
+    df: DataFrame, keys: list[str], t: Column, policy: Policy = Policy.DROP, name: str = "avg_temp"
+) -> DataFrame:
     """Mean of ``t`` per key under a missing-value policy."""
     condition = policy_filter(t, policy)
     rows = df if condition is None else df.where(condition)

@@ -33,7 +33,9 @@ def word_array(line: Column, lower_first: bool = False) -> Column:
     return F.when(norm == "", F.array().cast("array<string>")).otherwise(F.split(norm, " +"))
 
 
-def line_words(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = (), lower_first: bool = False) -> DataFrame:
+def line_words(
+    lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = (), lower_first: bool = False
+) -> DataFrame:
     """One row per word of each line: the ``keep`` columns and ``word``.
 
     Runs entirely in generated code (a regular expression, a split and an explode);
@@ -45,7 +47,9 @@ def line_words(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] =
     return exploded.where(F.col("word") != "")
 
 
-def piece_words(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = (), lower_first: bool = False) -> DataFrame:
+def piece_words(
+    lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = (), lower_first: bool = False
+) -> DataFrame:
     """One row per piece of each line: the ``keep`` columns, the written ``piece`` and
     the ``word`` it gives (possibly empty). Used where the written form matters."""
     exploded = lines.select(*keep, F.explode(split_pieces(F.col(text_col))).alias("piece"))

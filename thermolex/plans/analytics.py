@@ -61,7 +61,10 @@ def avg_by_city_year(spark: SparkSession, data_dir: str, readings: DataFrame | N
 def avg_by_city_month(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """``country, state, city, year, month, avg_temp, n_days``."""
     rows = present(spark, data_dir, readings).select(
-        *CITY, "temp", F.year("reading_date").cast("int").alias("year"), F.month("reading_date").cast("int").alias("month")
+        *CITY,
+        "temp",
+        F.year("reading_date").cast("int").alias("year"),
+        F.month("reading_date").cast("int").alias("month"),
     )
     return _mean_and_days(rows, [*CITY, "year", "month"])
 
@@ -165,7 +168,8 @@ def city_yearly_anomaly(spark: SparkSession, data_dir: str, readings: DataFrame
     city = Window.partitionBy(*CITY)
     with_city = yearly.withColumn("city_avg", F.sum("s").over(city) / F.sum("n").over(city))
     avg = F.col("s") / F.col("n")
-    return with_city.select(*CITY, "year", avg.alias("avg_temp"), "city_avg", (avg - F.col("city_avg")).alias("anomaly"))
+    anomaly = (avg - F.col("city_avg")).alias("anomaly")
+    return with_city.select(*CITY, "year", avg.alias("avg_temp"), "city_avg", anomaly)
 
 
 def city_warming_trend(

@@ -68,7 +68,8 @@ def capital_avg_exact(spark: SparkSession, data_dir: str, out_dir: str | None =
         (readings["country"] == F.col("c_country")) & (readings["city"] == F.col("c_city")),
         "left_semi",
     )
-    means = mean_by(matched, ["country", "city"], F.col("t"), Policy.KEEP_SENTINEL).select("country", "city", "avg_temp")
+    means = mean_by(matched, ["country", "city"], F.col("t"), Policy.KEEP_SENTINEL)
+    means = means.select("country", "city", "avg_temp")
     # The result is one row per capital: pin it once so the file and the returned rows agree.
     means = means.checkpoint()
     path = out_dir or fresh_dir(spark, "capital_avg_exact")
@@ -87,7 +88,9 @@ def capital_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     means = yearly.groupBy("country", "city", "year_int").agg(
         F.avg("t").alias("avg_temp"), F.count(F.lit(1)).alias("n_rows")
     )
-    return means.select("country", F.col("city").alias("capital"), F.col("year_int").alias("year"), "avg_temp", "n_rows")
+    return means.select(
+        "country", F.col("city").alias("capital"), F.col("year_int").alias("year"), "avg_temp", "n_rows"
+    )
 
 
 def country_avg_with_capital(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +338,8 @@ capital_means AS (
 SELECT c.country, c.capital, c.capital_avg, m.country_avg, c.capital_avg - m.country_avg AS diff
 FROM capital_means c JOIN country_means m ON c.country = m.country"""
 
-CAPITAL_LIST_CLEAN_SQL = """WITH trimmed AS (SELECT trim(country) AS country, trim(capital) AS capital FROM capital_list),
+CAPITAL_LIST_CLEAN_SQL = """WITH
+trimmed AS (SELECT trim(country) AS country, trim(capital) AS capital FROM capital_list),
 kept AS (
     SELECT DISTINCT country, capital FROM trimmed
     WHERE NOT (country = 'country' AND capital = 'capital') AND capital IS NOT NULL AND capital <> ''

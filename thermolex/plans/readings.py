@@ -191,7 +191,8 @@ def city_day_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = deliveries.withColumn("prev_t", F.lag("t").over(order)).where(
         F.col("prev_t").isNotNull() & (F.col("t") != F.col("prev_t"))
     )
-    change = F.when((F.col("t") != F.lit(SENTINEL)) & (F.col("prev_t") != F.lit(SENTINEL)), F.abs(F.col("t") - F.col("prev_t")))
+    both_numbers = (F.col("t") != F.lit(SENTINEL)) & (F.col("prev_t") != F.lit(SENTINEL))
+    change = F.when(both_numbers, F.abs(F.col("t") - F.col("prev_t")))
     return steps.groupBy("file_name", "loaded_at").agg(
         F.count(F.lit(1)).alias("corrected_days"),
         F.avg(change).alias("mean_abs_change"),

@@ -232,7 +232,9 @@ def normalize_word(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_quotes_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup with every double quote deleted from both fields."""
     lookup = read_capital_list(spark, data_dir)
-    return lookup.select(strip_quotes(F.col("country")).alias("country"), strip_quotes(F.col("capital")).alias("capital"))
+    return lookup.select(
+        strip_quotes(F.col("country")).alias("country"), strip_quotes(F.col("capital")).alias("capital")
+    )
 
 
 def scrub_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +256,9 @@ def format_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     city``) and ``value`` (the mean)."""
     rows = semi_join_composite(spark, data_dir).where(F.col("t").isNotNull())
     means = rows.groupBy("country", "city").agg(F.avg("t").alias("avg_temp"))
-    return means.select(key_label(F.col("country"), F.col("city")).alias("label"), decimal_text(F.col("avg_temp")).alias("value"))
+    return means.select(
+        key_label(F.col("country"), F.col("city")).alias("label"), decimal_text(F.col("avg_temp")).alias("value")
+    )
 
 
 def filter_min_year(spark: SparkSession, data_dir: str, min_year: int = 2000) -> DataFrame:
@@ -268,7 +272,8 @@ def format_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
     means = mean_by_keys(spark, data_dir).join(
         checked_broadcast(capital_names(read_capital_list(spark, data_dir))), "city", "left_semi"
     )
-    return means.select("city", "country", capital_sentence(F.col("city"), F.col("country"), F.col("avg_temp")).alias("output"))
+    sentence = capital_sentence(F.col("city"), F.col("country"), F.col("avg_temp"))
+    return means.select("city", "country", sentence.alias("output"))
 
 
 # --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------

@@ -35,7 +35,9 @@ def count_words(lines: DataFrame, text_col: str = "line", lower_first: bool = Fa
     return count_by(line_words(lines, text_col, lower_first=lower_first), "word")
 
 
-def search_terms(lines: DataFrame, terms: Sequence[str], text_col: str = "line", lower_first: bool = False) -> DataFrame:
+def search_terms(
+    lines: DataFrame, terms: Sequence[str], text_col: str = "line", lower_first: bool = False
+) -> DataFrame:
     """``word, cnt`` for the terms that occur; the filter runs before the shuffle, so
     only matching words are exchanged."""
     wanted = sorted(set(terms))
