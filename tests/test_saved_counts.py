@@ -42,3 +42,15 @@ def test_incremental_totals_count_each_piece_once(spark, tmp_out):
     more = write_tables(spark, saved_word_counts=SAVED, corpus_lines=first_piece + [(9, *second_piece[0][1:])])
     after = {r["word"]: r["cnt"] for r in saved_counts.word_count_incremental(spark, more, state_dir=tmp_out).collect()}
     assert after == {"the": 9, "of": 2, "zz": 3, "cat": 2, "dog": 1}
+
+
+def test_incremental_run_after_a_crash_ignores_the_unfinished_version(spark, tmp_out):
+    first_piece = corpus_rows(["the cat"], file_name="f1", arrived_at=dt.datetime(2022, 1, 1))
+    data = write_tables(spark, saved_word_counts=SAVED, corpus_lines=first_piece)
+    saved_counts.word_count_incremental(spark, data, state_dir=tmp_out)
+    # A run that stopped while writing leaves a version without completion markers.
+    spark.createDataFrame([("cat", 1000)], "word string, cnt bigint").write.parquet(f"{tmp_out}/v2/totals/part")
+    second_piece = corpus_rows(["cat dog"], file_name="f1", arrived_at=dt.datetime(2022, 5, 1))
+    more = write_tables(spark, saved_word_counts=SAVED, corpus_lines=first_piece + [(9, *second_piece[0][1:])])
+    after = {r["word"]: r["cnt"] for r in saved_counts.word_count_incremental(spark, more, state_dir=tmp_out).collect()}
+    assert after == {"the": 9, "of": 2, "zz": 3, "cat": 2, "dog": 1}
