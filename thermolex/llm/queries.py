@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolex.llm import bpe, chat, packing, urls
+from thermolex.llm import bpe, chat, packing, quality, toxicity, urls
 
 
 def tokenizer_file(name: str) -> str:
@@ -68,3 +68,32 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, whose labels no model may see."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Model:
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document for toxicity."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    scored = toxicity.score(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures every document and says whether it reads like prose."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return quality.assess(docs, quality.language_references(docs))
