@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolex.llm import bpe, chat, packing, quality, toxicity, urls
+from thermolex.llm import bpe, chat, neighbours, packing, quality, repeats, toxicity, urls
+from thermolex.session import fresh_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -97,3 +98,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures every document and says whether it reads like prose."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return quality.assess(docs, quality.language_references(docs))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removes from every document what an earlier one already says in 50 bytes or more."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cut = repeats.remove_repeats(docs, fresh_dir(spark, "repeats"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
