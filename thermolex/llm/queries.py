@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolex.llm import bpe, chat, neighbours, packing, quality, repeats, toxicity, urls
+from thermolex.llm import bpe, chat, jaccard, lines, neighbours, packing, quality, repeats, toxicity, urls
 from thermolex.session import fresh_dir
 
 
@@ -111,3 +111,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removes from every document the lines that an earlier one holds, or nearly so."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return lines.remove_lines(docs, fresh_dir(spark, "lines")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return jaccard.near_duplicates(docs, fresh_dir(spark, "shingles"))

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from thermolex.llm.batches import text_slices
 
@@ -188,7 +189,8 @@ def _earlier(texts: DataFrame, rows_of: Callable, buckets: int) -> DataFrame:
 
 def _with_marks(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
     listed = marks.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "size")).alias("marks"))
-    return docs.join(listed, "doc_id", how).select("doc_id", "text", "marks")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.join(listed, "doc_id", how).select("doc_id", "text", "marks", *others)
 
 
 def _marked(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -230,12 +232,13 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     return found.where("not open").unionByName(single).select("doc_id", "begin", "size")
 
 
-def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
+def remove_repeats(docs: DataFrame, folder: str, carry: bool = False) -> DataFrame:
     """Every document without the bytes that lie in a repeated window: ``doc_id, n_bytes,
     n_removed, n_spans`` (maximal removed runs) and ``kept``, the remaining bytes, which
     may begin or end inside a character.
 
-    ``docs`` has unique ``doc_id`` (long) and ``text``; other columns are not read.
+    ``docs`` has unique ``doc_id`` (long) and ``text``. Other columns are not read, unless
+    ``carry`` asks for the whole input row in the column ``row``.
     Repeats are judged on the input texts. A null text is empty. Rows that repeat exactly
     are treated alike, and a document never repeats itself.
     """
@@ -254,10 +257,14 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
                 out.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             arrays = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), *arrays], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
-    marks = repeated_windows(texts.where("doc_id is not null and text is not null"), folder)
-    return _with_marks(texts, marks, "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+            yield pa.RecordBatch.from_arrays([rows.column(0), *arrays, *rows.columns[3:]], schema.names)
+
+    others = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")] if carry else []
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others)
+    marks = repeated_windows(texts.select("doc_id", "text").where("doc_id is not null and text is not null"), folder)
+    schema = StructType([StructField("doc_id", LongType())])
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, LongType())
+    schema = schema.add("kept", BinaryType())
+    schema = schema.add(texts.schema["row"]) if carry else schema
+    return _with_marks(texts, marks, "left").mapInArrow(cut, schema)

@@ -198,6 +198,19 @@ def _calibrate(model: Model, sample: DataFrame) -> Model:
     return model
 
 
+def harmless(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is under ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for rows, texts in text_slices(batches):
+            scores = (model.probability(sum(x[2] for x in model.passages(t))) for t in texts)
+            yield rows.filter(pa.array([s < limit for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     """Every document's ``score`` (probability of a toxic label), ``evidence`` (summed
     significance of its toxic passages) and ``passages`` (first word, word after the
