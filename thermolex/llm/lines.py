@@ -1,11 +1,11 @@
 """Removing lines that an earlier document already holds, word for word or nearly.
 
 Lines are compared without case, digits' values and spacing. A SimHash of its words turns
-each line into 64 bits of which few differ between similar lines. Lines within
-``MAX_BITS`` bits of each other agree on at least two of four blocks of 16 bits, so a
-join on pairs of blocks finds them all; an edit distance over words confirms. Of each
-connected group of lines one occurrence stays, the first. All of it runs in Spark's own
-expressions.
+each line into 60 bits of which few differ between similar lines. Lines within
+``MAX_BITS`` bits of each other agree on at least two of four blocks of 15 bits, so they
+meet in a bucket of lines that share two blocks; an edit distance over words confirms. Of
+each connected group of lines one occurrence stays, the first. All of it runs in Spark's
+own expressions.
 """
 
 from __future__ import annotations
@@ -21,8 +21,14 @@ MAX_BITS = 2
 SIMILARITY = 0.8
 # Shorter lines, such as headings and dates, recur by nature and always stay.
 MIN_WORDS = 5
-# Bits are counted three to a number, in fields that hold two million words.
-FIELD = 21
+# Four bits are counted in one number, in fields of 15 bits.
+BLOCK = 15
+ONES = sum(1 << BLOCK * i for i in range(4))
+SPREAD = sum(1 << (BLOCK - 1) * i for i in range(4))
+LONGEST = (1 << (BLOCK - 1)) - 1
+# Lines of a bucket, next in order of length, that each line is compared with.
+NEIGHBOURS = 3
+
 
 
 def normalised(line: Column) -> Column:
@@ -31,41 +37,33 @@ def normalised(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0), and ``words`` of every line that is compared."""
+    """``doc_id, line_no`` (from 0), and the ``words`` of every line."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.select("doc_id", "line_no", F.split(normalised(F.col("line")), " ").alias("words"))
-    return words.where(F.size("words") >= MIN_WORDS)
+    return lines.select("doc_id", "line_no", F.split(normalised(F.col("line")), " ").alias("words"))
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Each line's ``key`` (hash of its words), ``bits`` (SimHash) and ``code``, in which
-    one character stands for each word."""
+    """For every line that is compared: ``key`` (hash of its words), ``bits`` (SimHash) and
+    ``code``, in which one character stands for each word. Lines of over ``LONGEST`` words
+    have no SimHash and only match their exact copies."""
     code = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.hash(w), F.lit(255)) + 1)), "")
-    words = text_lines(docs).select("doc_id", "line_no", F.xxhash64("words").alias("key"), code.alias("code"), F.explode("words").alias("w"))
+    # Per line first: what stands beside explode() is evaluated for every word.
+    lines = text_lines(docs).select("doc_id", "line_no", F.xxhash64("words").alias("key"), code.alias("code"), "words")
+    words = lines.select("doc_id", "line_no", "key", "code", F.explode("words").alias("w"))
     hashed = words.select("doc_id", "line_no", "key", "code", F.xxhash64("w").alias("h"))
-    bit = lambda b: F.shiftright("h", b).bitwiseAND(F.lit(1))
-    fields = []
-    for first in range(0, 64, 3):
-        packed = bit(first)
-        for place in (1, 2):
-            if first + place < 64:
-                packed = packed + F.shiftleft(bit(first + place), place * FIELD)
-        fields.append(F.sum(packed).alias(f"f{first}"))
-    counted = hashed.groupBy("doc_id", "line_no", "key", "code").agg(F.count(F.lit(1)).alias("n"), *fields)
-
-    def majority(b: int) -> Column:
-        count = F.shiftright(f"f{b - b % 3}", b % 3 * FIELD).bitwiseAND(F.lit((1 << FIELD) - 1))
-        return F.when(2 * count > F.col("n"), F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0))
-
-    quarters = []
-    for begin in range(0, 64, 16):
-        part = majority(begin)
-        for b in range(begin + 1, begin + 16):
-            part = part.bitwiseOR(majority(b))
-        quarters.append(part.alias(f"q{begin}"))
-    parts = counted.select("doc_id", "line_no", "key", "code", *quarters)
-    bits = F.col("q0").bitwiseOR(F.col("q16")).bitwiseOR(F.col("q32")).bitwiseOR(F.col("q48"))
-    return parts.select("doc_id", "line_no", "key", "code", bits.alias("bits"))
+    # Multiplying copies four bits so that each comes to lie at the foot of its own field.
+    spread = lambda i: (F.shiftright("h", 4 * i).bitwiseAND(F.lit(15)) * F.lit(SPREAD)).bitwiseAND(F.lit(ONES))
+    counts = [F.try_sum(spread(i)).alias(f"f{i}") for i in range(BLOCK)]
+    counted = hashed.groupBy("doc_id", "line_no", "key", "code").agg(F.count(F.lit(1)).alias("n"), *counts)
+    counted = counted.where(F.col("n") >= MIN_WORDS)
+    # This sum reaches a field's top bit where more than half of the words have the bit.
+    lift = (F.lit(LONGEST) - F.shiftright("n", 1)) * F.lit(ONES)
+    bits = F.lit(0).cast("long")
+    for i in range(BLOCK):
+        top = F.shiftright(F.col(f"f{i}") + lift, BLOCK - 1).bitwiseAND(F.lit(ONES))
+        bits = bits.bitwiseOR(F.shiftleft(top, i))
+    bits = F.when(F.col("n") <= LONGEST, bits).otherwise(F.shiftrightunsigned("key", 4))
+    return counted.select("doc_id", "line_no", "key", "code", bits.alias("bits"))
 
 
 def similar(a: str, b: str) -> Column:
@@ -76,38 +74,28 @@ def similar(a: str, b: str) -> Column:
 
 
 def line_links(lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between different lines (``key, bits, code``, one row per key) that
-    join the same groups as all similar pairs would.
+    """Links ``a, b`` between similar lines (``key, bits, code``, one row per key).
 
-    Lines that share two blocks form a bucket. All are compared with the bucket's first
-    line; only those unlike it are compared with every other one, so a bucket of many
-    variants of one line costs one comparison each.
+    Lines that share two blocks form a bucket. In order of length, each is compared with
+    the ``NEIGHBOURS`` before it: small buckets are compared throughout, and a bucket of
+    many variants of one line hangs together without comparing each with each.
     """
-    blocks = [F.shiftrightunsigned("bits", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
+    blocks = [F.shiftright("bits", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1)) for i in range(4)]
     bands = [
-        F.shiftleft(blocks[i], 16).bitwiseOR(blocks[j]).bitwiseOR(F.lit(n << 32))
+        F.shiftleft(blocks[i], BLOCK).bitwiseOR(blocks[j]).bitwiseOR(F.lit(n << 2 * BLOCK))
         for n, (i, j) in enumerate(combinations(range(4), 2))
     ]
-    banded = lines.select("key", "bits", F.explode(F.array(*bands)).alias("band"))
-    first = F.min(F.struct("key", "bits")).over(Window.partitionBy("band"))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("first.bits"))) <= MAX_BITS
-    buckets = banded.withColumn("first", first).where(F.col("key") != F.col("first.key"))
-    buckets = buckets.select(F.col("first.key").alias("a"), F.col("key").alias("b"), "band", near.alias("near")).checkpoint()
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        left = lines.select(F.col("key").alias("a"), F.col("code").alias("code_a"))
-        right = lines.select(F.col("key").alias("b"), F.col("code").alias("code_b"))
-        return pairs.join(left, "a").join(right, "b").withColumn("alike", similar("code_a", "code_b")).select("a", "b", "alike")
-
-    tried = confirmed(buckets.where("near").select("a", "b").distinct()).checkpoint()
-    linked = tried.where("alike").select("a", "b")
-    unlike = buckets.join(linked, ["a", "b"], "left_anti").select("band", F.col("b").alias("x"))
-    others = buckets.select("band", F.col("b").alias("y"))
-    rest = unlike.join(others, "band").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    bits = lines.select("key", "bits")
-    rest = rest.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
-    rest = rest.where(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS)
-    return linked.unionByName(confirmed(rest.select("a", "b")).where("alike").select("a", "b"))
+    banded = lines.select("key", "bits", F.length("code").alias("size"), F.explode(F.array(*bands)).alias("band"))
+    order = Window.partitionBy("band").orderBy("size", "key")
+    earlier = F.array(*[F.lag(F.struct("key", "bits", "size"), n).over(order) for n in range(1, NEIGHBOURS + 1)])
+    ordered = banded.select("key", "bits", "size", earlier.alias("earlier"))
+    pairs = ordered.select("key", "bits", "size", F.explode("earlier").alias("other"))
+    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits"))) <= MAX_BITS
+    pairs = pairs.where(near & (F.col("other.size") >= SIMILARITY * F.col("size")))
+    pairs = pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
+    left = lines.select(F.col("key").alias("a"), F.col("code").alias("code_a"))
+    right = lines.select(F.col("key").alias("b"), F.col("code").alias("code_b"))
+    return pairs.join(left, "a").join(right, "b").where(similar("code_a", "code_b")).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
