@@ -1,6 +1,6 @@
 """Removing lines that an earlier document already holds, word for word or nearly.
 
-Lines are compared without case, digits' values and spacing. A SimHash of its words turns
+Lines are compared without case and spacing. A SimHash of its words turns
 each line into 60 bits of which few differ between similar lines. Lines within
 ``MAX_BITS`` bits of each other agree on at least two of four blocks of 15 bits, so they
 meet in a bucket of lines that share two blocks; an edit distance over words confirms. Of
@@ -31,30 +31,23 @@ NEIGHBOURS = 3
 
 
 
-def normalised(line: Column) -> Column:
-    """Lower-case words separated by single spaces, every digit read as 0."""
-    return F.trim(F.regexp_replace(F.translate(F.lower(line), "123456789\t\r", "000000000  "), " +", " "))
-
-
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0), and the ``words`` of every line."""
+    """``doc_id, line_no`` (from 0), ``key`` and ``words`` (lower-case) of every line."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", F.split(normalised(F.col("line")), " ").alias("words"))
+    words = lines.select("doc_id", "line_no", F.split(F.trim(F.lower("line")), "[ \t\r]+").alias("words"))
+    return words.select("doc_id", "line_no", F.xxhash64("words").alias("key"), "words")
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """For every line that is compared: ``key`` (hash of its words), ``bits`` (SimHash) and
-    ``code``, in which one character stands for each word. Lines of over ``LONGEST`` words
-    have no SimHash and only match their exact copies."""
-    code = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.hash(w), F.lit(255)) + 1)), "")
-    # Per line first: what stands beside explode() is evaluated for every word.
-    lines = text_lines(docs).select("doc_id", "line_no", F.xxhash64("words").alias("key"), code.alias("code"), "words")
-    words = lines.select("doc_id", "line_no", "key", "code", F.explode("words").alias("w"))
-    hashed = words.select("doc_id", "line_no", "key", "code", F.xxhash64("w").alias("h"))
+    """``doc_id, line_no, key`` (hash of the words), ``n`` (their number) and ``bits``
+    (SimHash) of every line that is compared. Lines of over ``LONGEST`` words have no
+    SimHash and only match their exact copies."""
+    words = text_lines(docs).select("doc_id", "line_no", "key", F.explode("words").alias("w"))
+    hashed = words.select("doc_id", "line_no", "key", F.xxhash64("w").alias("h"))
     # Multiplying copies four bits so that each comes to lie at the foot of its own field.
     spread = lambda i: (F.shiftright("h", 4 * i).bitwiseAND(F.lit(15)) * F.lit(SPREAD)).bitwiseAND(F.lit(ONES))
     counts = [F.try_sum(spread(i)).alias(f"f{i}") for i in range(BLOCK)]
-    counted = hashed.groupBy("doc_id", "line_no", "key", "code").agg(F.count(F.lit(1)).alias("n"), *counts)
+    counted = hashed.groupBy("doc_id", "line_no", "key").agg(F.count(F.lit(1)).alias("n"), *counts)
     counted = counted.where(F.col("n") >= MIN_WORDS)
     # This sum reaches a field's top bit where more than half of the words have the bit.
     lift = (F.lit(LONGEST) - F.shiftright("n", 1)) * F.lit(ONES)
@@ -63,7 +56,7 @@ def sketches(docs: DataFrame) -> DataFrame:
         top = F.shiftright(F.col(f"f{i}") + lift, BLOCK - 1).bitwiseAND(F.lit(ONES))
         bits = bits.bitwiseOR(F.shiftleft(top, i))
     bits = F.when(F.col("n") <= LONGEST, bits).otherwise(F.shiftrightunsigned("key", 4))
-    return counted.select("doc_id", "line_no", "key", "code", bits.alias("bits"))
+    return counted.select("doc_id", "line_no", "key", "n", bits.alias("bits"))
 
 
 def similar(a: str, b: str) -> Column:
@@ -73,8 +66,8 @@ def similar(a: str, b: str) -> Column:
     return close_length & (F.levenshtein(a, b) <= (1 - SIMILARITY) * longer)
 
 
-def line_links(lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between similar lines (``key, bits, code``, one row per key).
+def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a, b`` between similar lines (``key, n, bits``, one row per key) of ``docs``.
 
     Lines that share two blocks form a bucket. In order of length, each is compared with
     the ``NEIGHBOURS`` before it: small buckets are compared throughout, and a bucket of
@@ -85,16 +78,20 @@ def line_links(lines: DataFrame) -> DataFrame:
         F.shiftleft(blocks[i], BLOCK).bitwiseOR(blocks[j]).bitwiseOR(F.lit(n << 2 * BLOCK))
         for n, (i, j) in enumerate(combinations(range(4), 2))
     ]
-    banded = lines.select("key", "bits", F.length("code").alias("size"), F.explode(F.array(*bands)).alias("band"))
-    order = Window.partitionBy("band").orderBy("size", "key")
-    earlier = F.array(*[F.lag(F.struct("key", "bits", "size"), n).over(order) for n in range(1, NEIGHBOURS + 1)])
-    ordered = banded.select("key", "bits", "size", earlier.alias("earlier"))
-    pairs = ordered.select("key", "bits", "size", F.explode("earlier").alias("other"))
+    banded = lines.select("key", "bits", "n", F.explode(F.array(*bands)).alias("band"))
+    order = Window.partitionBy("band").orderBy("n", "key")
+    earlier = F.array(*[F.lag(F.struct("key", "bits", "n"), i).over(order) for i in range(1, NEIGHBOURS + 1)])
+    ordered = banded.select("key", "bits", "n", earlier.alias("earlier"))
+    pairs = ordered.select("key", "bits", "n", F.explode("earlier").alias("other"))
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits"))) <= MAX_BITS
-    pairs = pairs.where(near & (F.col("other.size") >= SIMILARITY * F.col("size")))
-    pairs = pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
-    left = lines.select(F.col("key").alias("a"), F.col("code").alias("code_a"))
-    right = lines.select(F.col("key").alias("b"), F.col("code").alias("code_b"))
+    pairs = pairs.where(near & (F.col("other.n") >= SIMILARITY * F.col("n")))
+    pairs = pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct().checkpoint()
+
+    # One character per word is enough to count changed words.
+    code = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.hash(w), F.lit(255)) + 1)), "")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    codes = text_lines(docs).select("key", code.alias("code")).join(wanted, "key", "left_semi").dropDuplicates(["key"]).checkpoint()
+    left, right = codes.toDF("a", "code_a"), codes.toDF("b", "code_b")
     return pairs.join(left, "a").join(right, "b").where(similar("code_a", "code_b")).select("a", "b")
 
 
@@ -104,9 +101,10 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     sketches(docs).write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
     keys = rows.groupBy("key").agg(
-        F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n"), F.min("bits").alias("bits"), F.min("code").alias("code")
+        F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n"), F.min("n").alias("words"), F.min("bits").alias("bits")
     )
-    groups = connected(line_links(keys)).withColumnRenamed("id", "key")
+    lines = keys.select("key", F.col("words").alias("n"), "bits")
+    groups = connected(line_links(lines, docs)).withColumnRenamed("id", "key")
     repeated = keys.join(groups, "key", "left").where("n > 1 or group is not null")
     repeated = repeated.select("key", "doc", F.coalesce("group", "key").alias("group"))
     owners = repeated.groupBy("group").agg(F.min("doc").alias("owner"))
