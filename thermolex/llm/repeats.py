@@ -9,7 +9,8 @@ the same place. Windows with one anchor form a run.
 1. Runs are sorted by anchor and name (a hash of the run's text). Next to an equal name
    from an earlier document, all windows of a run are repeated.
 2. Where only the anchor is shared, the run is repeated in part at most: the step recurs on
-   its single windows, each named by its own hash.
+   its single windows, each named by its own hash. The runs travel as text and are taken
+   apart where they meet; only those with a very common anchor are taken apart before.
 
 Each task first settles what it can among its own documents and sends on one row per name,
 so a passage found in a third of all documents does not pile up anywhere.
@@ -21,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -32,12 +34,15 @@ GRAM = 16
 # Bytes hashed at a time, and rows that a task gathers before it sends them on.
 BLOCK = 1 << 20
 ROWS_PER_FLUSH = 1_500_000
-# Different runs with one anchor that a flush sends on; the others recur right away.
+# An anchor with more different runs than this is common: its runs meet window by window.
 RUNS_PER_ANCHOR = 64
+# Bits kept of anchors and of run names, which only count together; windows keep all.
+ANCHOR_BITS, NAME_BITS = 40, 48
 
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15
-MARKS = "doc_id long, begin long, size long, open boolean"
+SETTLED, OPEN, COMMON = 0, 1, 2
+MARKS = "doc_id long, begin long, size long, state long, anchor long"
 
 
 def _powers(base: int) -> np.ndarray:
@@ -126,110 +131,208 @@ def _expand(rows: list[bytes], width: int) -> list[np.ndarray]:
     return list(np.ascontiguousarray(np.concatenate(parts, axis=1)).view("<u8")[:, :, 0])
 
 
-def _earlier(texts: DataFrame, rows_of: Callable, buckets: int) -> DataFrame:
-    """Settles rows of (anchor, name, document, first window, windows) that ``rows_of``
-    yields for slices of ``texts``. Returns marks: windows repeated from an earlier
-    document (``open`` false), and runs to look at window by window (``open`` true)."""
+def _flushes(rows_of: Callable, send: Callable, size_of: Callable, limit: int) -> Callable:
+    """A function over Arrow batches that gathers rows up to ``limit`` and sends them on."""
 
-    def send(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for row in rows_of(batches):
+            rows.append(row)
+            held += size_of(row)
+            if held >= limit:
+                yield send(rows)
+                rows, held = [], 0
+        if held:
+            yield send(rows)
+
+    return run
+
+
+def _deal(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with the numbers of its rows."""
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(edges)).tolist():
+        yield b, order[edges[b] : edges[b + 1]]
+
+
+def _marks(*columns: np.ndarray) -> pa.Table:
+    names = ["doc_id", "begin", "size", "state", "anchor"]
+    return pa.table([pa.array(c.astype(np.int64)) for c in columns], names)
+
+
+def _settle_runs(texts: DataFrame, buckets: int) -> DataFrame:
+    """Step 1: marks for runs that are repeated as a whole, or may be in part."""
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for rows, slice_texts in text_slices(batches):
+            ids = rows.column(0).to_numpy()
+            for data, text_of, place in _blocks([t.encode() for t in slice_texts]):
+                anchor, name, begin, size = runs(data, text_of)
+                short = anchor & U((1 << ANCHOR_BITS) - 1), name & U((1 << NAME_BITS) - 1)
+                yield *short, ids[text_of[begin]], place[begin], size
+
+    def send(rows: list[tuple]) -> pa.RecordBatch:
         anchor, name, doc, begin, size = (np.concatenate(c) for c in zip(*rows))
         order = np.lexsort((doc, name, anchor))
         anchor, name, doc, begin, size = (c[order] for c in (anchor, name, doc, begin, size))
         new_name = _changes(anchor, name)
         done = doc > _first(new_name, doc)
         rank = np.cumsum(new_name)
-        wide = ~done & (rank - _first(_changes(anchor), rank) >= RUNS_PER_ANCHOR)
-        bucket = (anchor % U(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        numbers, kept, settled = [], [], []
-        for b in range(buckets):
-            own = order[edges[b] : edges[b + 1]]
-            if len(own):
-                sent, local = own[~(done | wide)[own]], own[(done | wide)[own]]
-                numbers.append(b)
-                kept.append(_squeeze([c[sent] for c in (anchor, name, doc, begin, size)]))
-                settled.append(_squeeze([doc[local], begin[local], size[local], wide[local]]))
-        arrays = [pa.array(numbers, pa.int64()), pa.array(kept, pa.binary()), pa.array(settled, pa.binary())]
-        yield pa.RecordBatch.from_arrays(arrays, ["bucket", "kept", "settled"])
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for row in rows_of(batches):
-            rows.append(row)
-            held += len(row[0])
-            if held >= ROWS_PER_FLUSH:
-                yield from send(rows)
-                rows, held = [], 0
-        if held:
-            yield from send(rows)
+        common = ~done & (rank - _first(_changes(anchor), rank) >= RUNS_PER_ANCHOR)
+        state = np.where(common, COMMON, SETTLED)
+        local = done | common
+        out: list[list] = [[], [], []]
+        for b, own in _deal((anchor % U(buckets)).astype(np.int64), buckets):
+            on, here = own[~local[own]], own[local[own]]
+            sent = _squeeze([c[on] for c in (anchor, name, doc, begin, size)])
+            for column, value in zip(out, (b, sent, _squeeze([c[here] for c in (doc, begin, size, state)]))):
+                column.append(value)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, (pa.int64(), pa.binary(), pa.binary()))], ["bucket", "sent", "local"])
 
     def settle(table: pa.Table) -> pa.Table:
-        anchor, name, doc, begin, size = _expand(table["kept"].to_pylist(), 5)
+        anchor, name, doc, begin, size = _expand(table["sent"].to_pylist(), 5)
         doc = doc.view(np.int64)
         order = np.lexsort((doc, name, anchor))
         anchor, name, doc, begin, size = (c[order] for c in (anchor, name, doc, begin, size))
-        done = doc > _first(_changes(anchor, name), doc)
-        by_anchor = _changes(anchor)
-        starts = np.flatnonzero(by_anchor)
-        group = np.cumsum(by_anchor) - 1
-        shared = np.zeros(len(doc), bool)
+        new_name, new_anchor = _changes(anchor, name), _changes(anchor)
+        state = np.full(len(doc), -1)
         if len(doc):
-            several = np.minimum.reduceat(name, starts) < np.maximum.reduceat(name, starts)
-            docs = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
-            shared = ~done & (several & docs)[group]
-        marked = done | shared
-        local = _expand(table["settled"].to_pylist(), 4)
-        columns = [np.concatenate(c).astype(np.int64) for c in zip((doc[marked], begin[marked], size[marked], shared[marked]), local)]
-        return pa.table([*map(pa.array, columns[:3]), pa.array(columns[3].astype(bool))], ["doc_id", "begin", "size", "open"])
+            starts, group = np.flatnonzero(new_anchor), np.cumsum(new_anchor) - 1
+            names = np.add.reduceat(new_name.astype(np.int64), starts)
+            shared = (names > 1) & (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))
+            state = np.where(shared, np.where(names >= RUNS_PER_ANCHOR, COMMON, OPEN), -1)[group]
+            state[doc > _first(new_name, doc)] = SETTLED
+        marked = state >= 0
+        found = (doc[marked], begin[marked], size[marked], state[marked], np.where(state == OPEN, anchor, U(0))[marked])
+        local = _expand(table["local"].to_pylist(), 4)
+        return _marks(*(np.concatenate(c) for c in zip(found, (*local, np.zeros(len(local[0]), U)))))
+
+    spread = _flushes(sampled, send, lambda row: len(row[0]), ROWS_PER_FLUSH)
+    return texts.mapInArrow(spread, "bucket long, sent binary, local binary").groupBy("bucket").applyInArrow(settle, MARKS)
+
+
+def _settle_windows(marked: DataFrame, buckets: int) -> DataFrame:
+    """Step 2: marks for the repeated windows of runs that are not settled."""
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row, (doc_id, packed) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
+                data = _unpack(packed)
+                begin, size, state, anchor = _marked(batch.column(2), row)
+                known = state == OPEN
+                spans = zip(begin[known].tolist(), size[known].tolist())
+                texts = [data[b : b + n + LENGTH - 1] for b, n in spans]
+                runs_sent = (anchor[known].view(U), np.full(known.sum(), doc_id), begin[known], size[known])
+                begin, size = begin[~known], size[~known]
+                wanted = np.unique(np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum()))
+                names, view = [np.zeros(0, U)], np.frombuffer(data, np.uint8)
+                for at in range(0, len(data) if len(wanted) else 0, BLOCK):
+                    own = wanted[(wanted >= at) & (wanted < at + BLOCK)] - at
+                    names.append(Hashes(view[at : at + BLOCK + LENGTH - 1]).of(own, own + LENGTH))
+                yield runs_sent, texts, (np.concatenate(names), np.full(len(wanted), doc_id), wanted)
+
+    def send(rows: list[tuple]) -> pa.RecordBatch:
+        anchor, doc, begin, size = (np.concatenate(c) for c in zip(*(r[0] for r in rows)))
+        texts = [t for r in rows for t in r[1]]
+        name, window_doc, window = (np.concatenate(c) for c in zip(*(r[2] for r in rows)))
+        order = np.lexsort((window_doc, name))
+        name, window_doc, window = name[order], window_doc[order], window[order]
+        done = window_doc > _first(_changes(name), window_doc)
+        by_run = dict(_deal((anchor % U(buckets)).astype(np.int64), buckets))
+        by_window = dict(_deal((name % U(buckets)).astype(np.int64), buckets))
+        none, out = np.zeros(0, np.int64), [[], [], [], [], []]
+        for b in sorted({*by_run, *by_window}):
+            run, own = by_run.get(b, none), by_window.get(b, none)
+            on, here = own[~done[own]], own[done[own]]
+            values = (
+                b,
+                _squeeze([c[run] for c in (doc, begin, size)]),
+                b"".join([texts[i] for i in run]),
+                _squeeze([c[on] for c in (name, window_doc, window)]),
+                _squeeze([c[here] for c in (window_doc, window)]),
+            )
+            for column, value in zip(out, values):
+                column.append(value)
+        arrays = [pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(out)]
+        return pa.RecordBatch.from_arrays(arrays, ["bucket", "runs", "texts", "windows", "local"])
 
-    sent = texts.mapInArrow(spread, "bucket long, kept binary, settled binary")
-    return sent.groupBy("bucket").applyInArrow(settle, MARKS)
+    def settle(table: pa.Table) -> pa.Table:
+        name, doc, window = ([c] for c in _expand(table["windows"].to_pylist(), 3))
+        for packed, text in zip(table["runs"], table["texts"]):
+            docs, begins, sizes = (c.view(np.int64) for c in _expand([packed.as_py()], 3))
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            ends = np.cumsum(sizes + LENGTH - 1)
+            at = 0
+            while at < len(docs):  # as many runs as fit in a block
+                start = ends[at] - sizes[at] - LENGTH + 1
+                to = max(at + 1, int(np.searchsorted(ends, start + BLOCK, side="right")))
+                size, first = sizes[at:to], ends[at:to] - sizes[at:to] - LENGTH + 1 - start
+                inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                place = np.repeat(first, size) + inside
+                name.append(Hashes(data[start : ends[to - 1]]).of(place, place + LENGTH))
+                doc.append(np.repeat(docs[at:to], size).view(U))
+                window.append((np.repeat(begins[at:to], size) + inside).view(U))
+                at = to
+        name, doc, window = np.concatenate(name), np.concatenate(doc).view(np.int64), np.concatenate(window)
+        order = np.lexsort((doc, name))
+        name, doc, window = name[order], doc[order], window[order]
+        done = doc > _first(_changes(name), doc)
+        local = _expand(table["local"].to_pylist(), 2)
+        doc, window = np.concatenate((doc[done], local[0].view(np.int64))), np.concatenate((window[done], local[1])).view(np.int64)
+        order = np.lexsort((window, doc))
+        doc, window = doc[order], window[order]
+        # Windows that follow each other make one mark.
+        first = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (window[1:] != window[:-1] + 1)))[: len(doc)])
+        size = np.diff(np.append(first, len(doc)))
+        nothing = np.zeros(len(first))
+        return _marks(doc[first], window[first], size, nothing, nothing)
+
+    spread = _flushes(opened, send, lambda row: len(row[0][0]) + len(row[2][0]) // 4 + 1, ROWS_PER_FLUSH // 4)
+    schema = "bucket long, runs binary, texts binary, windows binary, local binary"
+    return marked.mapInArrow(spread, schema).groupBy("bucket").applyInArrow(settle, MARKS)
+
+
+def _packed(texts: DataFrame) -> DataFrame:
+    """``texts`` with compressed ``text``, as they have to move to meet their marks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3)
+        for rows, slice_texts in text_slices(batches):
+            packed = pa.array([press.compress(t.encode()) for t in slice_texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column(0), packed, *rows.columns[2:]], rows.schema.names)
+
+    kinds = StructType([StructField(f.name, BinaryType() if f.name == "text" else f.dataType) for f in texts.schema])
+    return texts.mapInArrow(run, kinds)
+
+
+def _unpack(packed: pa.Scalar) -> bytes:
+    return zstandard.decompress(packed.as_py())
 
 
 def _with_marks(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    listed = marks.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "size")).alias("marks"))
+    listed = marks.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "size", "state", "anchor")).alias("marks"))
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    return docs.join(listed, "doc_id", how).select("doc_id", "text", "marks", *others)
+    return _packed(docs).join(listed, "doc_id", how).select("doc_id", "text", "marks", *others)
 
 
-def _marked(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
+def _marked(column: pa.Array, row: int) -> list[np.ndarray]:
     value = column[row]
-    if not value.is_valid:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return value.values.field("begin").to_numpy(), value.values.field("size").to_numpy()
+    names = ("begin", "size", "state", "anchor")
+    return [value.values.field(n).to_numpy() if value.is_valid else np.zeros(0, np.int64) for n in names]
 
 
 def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
-    """Marks (``doc_id, begin, size``): every window of ``LENGTH`` bytes, from the first
+    """Marks (``doc_id, begin, size`` and settled state): every window of ``LENGTH`` bytes, from the first
     one's place on, whose bytes also start in a document with a smaller id. ``folder`` is
     a new folder on shared storage for what the first step finds."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows, texts in text_slices(batches):
-            ids = rows.column(0).to_numpy()
-            for data, text_of, place in _blocks([t.encode() for t in texts]):
-                anchor, name, begin, size = runs(data, text_of)
-                yield anchor, name, ids[text_of[begin]], place[begin], size
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows, texts in text_slices(batches):
-            for row, text in enumerate(texts):
-                doc_id, data = rows.column(0)[row].as_py(), np.frombuffer(text.encode(), np.uint8)
-                begin, size = _marked(rows.column(2), row)
-                wanted = np.unique(np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum()))
-                for at in range(0, len(data), BLOCK):
-                    own = wanted[(wanted >= at) & (wanted < at + BLOCK)] - at
-                    if len(own):
-                        name = Hashes(data[at : at + BLOCK + LENGTH - 1]).of(own, own + LENGTH)
-                        yield name, name, np.full(len(own), doc_id), own + at, np.ones(len(own), np.int64)
-
-    _earlier(docs.select("doc_id", "text"), sampled, buckets).write.parquet(folder)
+    _settle_runs(docs.select("doc_id", "text"), buckets).write.parquet(folder)
     found = spark.read.schema(MARKS).parquet(folder)
-    single = _earlier(_with_marks(docs, found.where("open"), "inner"), windows, buckets)
-    return found.where("not open").unionByName(single).select("doc_id", "begin", "size")
+    single = _settle_windows(_with_marks(docs, found.where(F.col("state") != SETTLED), "inner"), buckets)
+    return found.where(F.col("state") == SETTLED).unionByName(single)
 
 
 def remove_repeats(docs: DataFrame, folder: str, carry: bool = False) -> DataFrame:
@@ -244,11 +347,11 @@ def remove_repeats(docs: DataFrame, folder: str, carry: bool = False) -> DataFra
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows in batches:
             out = []
-            for row, text in enumerate(texts):
-                data = np.frombuffer(text.encode(), np.uint8)
-                begin, size = _marked(rows.column(2), row)
+            for row, packed in enumerate(rows.column(1)):
+                data = np.frombuffer(_unpack(packed), np.uint8)
+                begin, size, _, _ = _marked(rows.column(2), row)
                 edges = np.zeros(len(data) + 1, np.int64)
                 np.add.at(edges, begin, 1)
                 np.add.at(edges, begin + size + LENGTH - 1, -1)
