@@ -97,40 +97,44 @@ def paths(docs: DataFrame) -> DataFrame:
 
 
 def forest(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Likely links that connect all likely similar sets of a bucket. The first set takes
-    in all that are clearly similar to it; each one left is compared with every set and
-    linked to all that may be similar."""
+    """The links of a bucket's maximum spanning forest by sketch similarity, down to what
+    may still be similar. Whatever similar pairs connect, these links connect: a link is
+    only left out where a chain of more similar pairs joins the same two sets."""
     order = np.argsort(ids)
     ids, sketches = ids[order], sketches[order]
-    left = np.arange(len(ids))
-    while len(left) > 1:
-        pivot = left[0]
-        alike = (sketches == sketches[pivot]).mean(axis=1)
-        alike[pivot] = 0
-        for other in np.flatnonzero(alike >= SIMILARITY - MARGIN):
-            yield int(ids[min(pivot, other)]), int(ids[max(pivot, other)])
-        left = left[1:]
-        left = left[alike[left] < SIMILARITY + MARGIN]
+    best, partner = np.zeros(len(ids)), np.zeros(len(ids), int)
+    left = np.ones(len(ids), bool)
+    new = 0
+    for _ in range(len(ids) - 1):
+        left[new] = False
+        alike = (sketches == sketches[new]).mean(axis=1)
+        closer = alike > best
+        best[closer], partner[closer] = alike[closer], new
+        new = int(np.where(left, best, -1.0).argmax())
+        if best[new] >= SIMILARITY - MARGIN:
+            a, b = int(ids[partner[new]]), int(ids[new])
+            yield min(a, b), max(a, b)
 
 
 def candidates(sets: DataFrame) -> DataFrame:
     """Likely links ``a, b`` between sets (``id, path, sketch``)."""
     step = lambda run, n: F.col("path")[run * STEPS + n]
     runs = F.array(*[F.struct(F.lit(r).alias("run"), *[step(r, n).alias(f"s{n}") for n in range(STEPS)]) for r in range(RUNS)])
-    rows = sets.select("id", "sketch", F.explode(runs).alias("at")).select("id", "sketch", "at.*")
-    rows = rows.withColumn("bucket", F.xxhash64("run", "s0")).withColumn("parts", F.lit(1))
+    rows = sets.select("id", F.explode(runs).alias("at")).select("id", "at.*").withColumn("bucket", F.xxhash64("run", "s0"))
     for n in range(1, STEPS + 1):
-        sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > (SMALL_BUCKET if n < STEPS else SLICE))
-        rows = rows.join(sizes, "bucket", "left")
+        # Sets that are alone need no comparison; large buckets take another step.
+        sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        rows = rows.join(sizes, "bucket")
         if n < STEPS:
-            deeper = F.when(F.col("size").isNotNull(), F.xxhash64("bucket", f"s{n}")).otherwise(F.col("bucket"))
+            deeper = F.when(F.col("size") > SMALL_BUCKET, F.xxhash64("bucket", f"s{n}")).otherwise(F.col("bucket"))
             rows = rows.withColumn("bucket", deeper).drop("size")
     # A bucket that no step splits holds many variants of one text: it is dealt out, twice
     # in different ways, so that the parts stay connected.
-    parts = F.coalesce(F.ceil(F.col("size") / SLICE), F.lit(1))
+    parts = F.ceil(F.col("size") / SLICE)
     deals = F.when(parts > 1, F.array(F.pmod(F.xxhash64("id"), parts), parts + F.pmod(F.xxhash64("run", "id"), parts)))
-    rows = rows.select(F.explode(F.coalesce(deals, F.array(F.lit(0).cast("long")))).alias("part"), "bucket", "id", "sketch")
-    rows = rows.select(F.xxhash64("bucket", "part").alias("bucket"), "id", "sketch")
+    rows = rows.select(F.explode(F.coalesce(deals, F.array(F.lit(0).cast("long")))).alias("part"), "bucket", "id")
+    rows = rows.select(F.xxhash64("bucket", "part").alias("bucket"), "id").join(sets.select("id", "sketch"), "id")
+    rows = rows.select("bucket", "id", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -162,19 +166,19 @@ def candidates(sets: DataFrame) -> DataFrame:
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+    """The pairs whose whole shingle sets, of 32-bit hashes, are similar enough."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for rows, texts in text_slices(batches):
-            tokens = [shingles(t, codes).tobytes() for t in texts]
+            tokens = [np.unique(shingles(t, codes) >> U(32)).astype(np.uint32).tobytes() for t in texts]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(tokens, pa.binary())], ["id", "tokens"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(left.as_buffer(), U), np.frombuffer(right.as_buffer(), U)
+                x, y = (np.frombuffer(side.as_buffer(), np.uint32) for side in (left, right))
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(common >= SIMILARITY * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -201,7 +205,7 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     found = spark.read.parquet(folder)
     sets = found.groupBy("copy_of").agg(
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("path").alias("path"), F.min("sketch").alias("sketch")
-    )
+    ).checkpoint()
     links = confirmed(texts, candidates(sets).checkpoint()).checkpoint()
     groups = connected(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
