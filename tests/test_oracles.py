@@ -51,6 +51,9 @@ CASES = {
     "capital_vs_country_mean": (capitals.capital_vs_country_mean, capitals.CAPITAL_VS_COUNTRY_MEAN_SQL),
     "capital_list_clean": (capitals.capital_list_clean, capitals.CAPITAL_LIST_CLEAN_SQL),
     "temperature_reports_batch": (batch.temperature_reports_batch, batch.TEMPERATURE_REPORTS_BATCH_SQL),
+    "word_pair_count": (words.word_pair_count, words.WORD_PAIR_COUNT_SQL),
+    "word_index": (words.word_index, words.WORD_INDEX_SQL),
+    "load_freshness_by_region": (readings.load_freshness_by_region, readings.LOAD_FRESHNESS_BY_REGION_SQL),
     "readings_typed": (readings.readings_typed, readings.READINGS_TYPED_SQL),
     "readings_quarantine": (readings.readings_quarantine, readings.READINGS_QUARANTINE_SQL),
     "reading_rejects_by_file": (readings.reading_rejects_by_file, readings.READING_REJECTS_BY_FILE_SQL),
@@ -128,3 +131,12 @@ def test_matches_sql_statement(spark, scale, name):
     expected = rows_of_duck(con, sql, columns)
     actual = rows_of_spark(df, columns)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("policy", ["", "_keep_sentinel", "_zero_fill"])
+def test_city_means_of_the_largest_country_keep_every_spelling(spark, sf001, policy):
+    df = getattr(temperature, f"avg_by_city{policy}")(spark, sf001, country="Ostreva")
+    sql = getattr(temperature, f"AVG_BY_CITY{policy.upper()}_SQL").replace("'Spain'", "'Ostreva'")
+    rows = rows_of_spark(df, df.columns)
+    assert len({r[df.columns.index("city")] for r in rows}) == len(rows) > 0
+    assert_same_rows(rows, rows_of_duck(duck_views(sf001), sql, df.columns))

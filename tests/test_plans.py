@@ -74,14 +74,12 @@ def test_results_do_not_depend_on_the_partition_count(spark, sf001):
     assert counts.agg(F.sum("cnt")).first()[0] == words.corpus_token_stats(spark, sf001).first()["words"]
 
 
-def test_broadcast_falls_back_to_a_shuffle_join_beyond_the_row_limit(spark):
-    from thermolex.operators.joins import checked_broadcast
+def test_small_lookups_are_broadcast_by_their_size_alone(spark, sf001):
+    from thermolex.plans.capitals import capital_avg_broadcast
 
+    assert "BroadcastHashJoin" in plan(capital_avg_broadcast(spark, sf001))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = spark.range(100).withColumnRenamed("id", "k")
-        small = spark.range(3).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in plan(big.join(checked_broadcast(small, max_rows=10), "k", "left_semi"))
-        assert "BroadcastHashJoin" not in plan(big.join(checked_broadcast(big, max_rows=10), "k", "left_semi"))
+        assert "BroadcastHashJoin" not in plan(capital_avg_broadcast(spark, sf001))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

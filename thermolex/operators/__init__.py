@@ -2,13 +2,11 @@
 
 from thermolex.operators.aggregate import Policy, count_by, mean_by, policy_mean
 from thermolex.operators.dedup import latest_per_key
-from thermolex.operators.joins import checked_broadcast
 from thermolex.operators.rank import top_n, top_n_per_group
 from thermolex.operators.tokenize import line_words, piece_words
 
 __all__ = [
     "Policy",
-    "checked_broadcast",
     "count_by",
     "latest_per_key",
     "line_words",

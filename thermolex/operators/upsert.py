@@ -4,9 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thermolex.operators.dedup import latest_per_key
-from thermolex.sources.fs import is_complete
+from thermolex.sources.fs import is_complete, list_children, path_exists, touch
+
+APPLIED = "_APPLIED"
+
+
+def _write(rows: DataFrame, path: str, partition_col: str | None, replace_touched: bool = False) -> None:
+    if partition_col:
+        # Gather each partition's rows into a few well-sized tasks (splitting a skewed
+        # one), so every task does not write a small file into every partition.
+        rows = rows.hint("rebalance", partition_col)
+    writer = rows.write.mode("overwrite")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+        if replace_touched:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def _apply(spark: SparkSession, merge: str, table_dir: str, schema: StructType, partition_col: str | None) -> None:
+    """Puts the rows of a finished merge in place of the partitions they replace."""
+    _write(spark.read.schema(schema).parquet(merge), table_dir, partition_col, replace_touched=True)
+    touch(spark, f"{merge}/{APPLIED}")
 
 
 def upsert(
@@ -22,34 +44,34 @@ def upsert(
     greatest ``order`` tuple wins, whether it was stored or new.
 
     With a ``partition_col``, only the partitions the updates touch are read, merged
-    and rewritten (dynamic partition overwrite); the rest of the table is not
-    touched, so the cost follows the update, not the table. Without one the whole
-    table is rewritten, which suits small tables. The merge is idempotent: applying
-    the same updates twice leaves the table as after the first time, so a batch that
-    is replayed after a failure does no harm.
+    and rewritten; the rest of the table is not touched, so the cost follows the update,
+    not the table. Without one the whole table is rewritten, which suits small tables.
+
+    Merged rows are first written to a folder of their own beside the table
+    (``<table>_merges/<number>``) and then put in place. If that is interrupted, the next
+    upsert puts them in place first, so no stored row is lost. Applying the same updates
+    twice leaves the table as after the first time.
     """
     part = [partition_col] if partition_col else []
     columns = [*keys, *order, *values, *part]
-    incoming = latest_per_key(updates.select(*columns), [*keys, *part], order, values)
-    merged = incoming
-    exists = is_complete(spark, table_dir)
-    if exists:
-        stored = spark.read.parquet(table_dir).select(*columns)
-        if partition_col:
-            stored = stored.join(incoming.select(partition_col).distinct(), partition_col, "left_semi")
-        merged = latest_per_key(stored.unionByName(incoming.select(*columns)), [*keys, *part], order, values)
-        # The merged rows are read from the table they replace: cut the lineage first.
-        merged = merged.checkpoint()
-    out = merged.select(*columns)
-    if partition_col:
-        # Gather each partition's rows into a few well-sized tasks (splitting a skewed
-        # one), so every task does not write a small file into every partition.
-        out = out.hint("rebalance", partition_col)
-    writer = out.write.mode("overwrite")
+    incoming = latest_per_key(updates.select(*columns), [*keys, *part], order, values).select(*columns)
+    schema = incoming.schema
+    merges = f"{table_dir.rstrip('/')}_merges"
+    earlier = list_children(spark, merges)
+    if earlier:
+        last = f"{merges}/{earlier[-1]}"
+        if is_complete(spark, last) and not path_exists(spark, f"{last}/{APPLIED}"):
+            _apply(spark, last, table_dir, schema, partition_col)
+    if not is_complete(spark, table_dir):
+        _write(incoming, table_dir, partition_col)
+        return
+    incoming = incoming.checkpoint()
+    stored = spark.read.schema(schema).parquet(table_dir).select(*columns)
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-        # The first write creates the table (and its completion marker); later ones
-        # replace only the partitions present in the merged rows.
-        if exists:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_dir)
+        # A few values of a calendar: as literals they keep other folders from being read.
+        touched = [row[0] for row in incoming.select(partition_col).distinct().collect()]
+        stored = stored.where(F.col(partition_col).isin(touched))
+    merged = latest_per_key(stored.unionByName(incoming), [*keys, *part], order, values).select(*columns)
+    merge = f"{merges}/{len(earlier):08d}"
+    _write(merged, merge, partition_col)
+    _apply(spark, merge, table_dir, schema, partition_col)

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from thermolex.functions.formatting import key_label
 from thermolex.functions.readings import SENTINEL, parse_int
-from thermolex.operators.joins import checked_broadcast
 from thermolex.plans.capitals import DEFAULT_MIN_YEAR, capital_names
 from thermolex.plans.temperature import DEFAULT_COUNTRY, DEFAULT_REGION, DELIVERED_ROWS_SQL, delivered_rows
 from thermolex.plans.words import DEFAULT_TERMS, WORDS_SQL, corpus, count_words, most_frequent
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import read_counts_tsv, read_tsv, write_tsv
-from thermolex.sources.fs import is_complete, list_children
+from thermolex.sources.fs import is_complete, list_children, touch
 from thermolex.sources.tables import read_capital_list, read_city_temps
 
 TEMPERATURE_REPORTS = ("region", "year", "city", "capital")
@@ -36,7 +35,7 @@ def temperature_report_rows(
     reading is shuffled to meet the lookup.
     """
     rows = delivered_rows(city_temps).where(F.col("t").isNotNull() & (F.col("t") != F.lit(SENTINEL)))
-    flags = checked_broadcast(capital_names(capital_list).withColumn("is_capital", F.lit(True)))
+    flags = capital_names(capital_list).withColumn("is_capital", F.lit(True))
     rows = rows.join(flags, "city", "left").withColumn("year_int", parse_int(F.col("year")))
     tag = F.struct
     tags = F.array(
@@ -74,9 +73,10 @@ def temperature_reports_batch(
     those). Returns the union of the four reports.
     """
     base = out_dir or fresh_dir(spark, "temperature_reports")
-    finished = is_complete(spark, base)
-    present = {name.split("=", 1)[1] for name in list_children(spark, base) if name.startswith("report=")}
-    pending = [r for r in TEMPERATURE_REPORTS if not (finished and r in present)]
+    # An empty report has no folder of its own, so each finished report leaves a mark.
+    done = f"{base}/_finished"
+    finished = set(list_children(spark, done))
+    pending = [r for r in TEMPERATURE_REPORTS if r not in finished]
     if pending:
         rows = temperature_report_rows(
             read_city_temps(spark, data_dir), read_capital_list(spark, data_dir), region, country, min_year
@@ -85,7 +85,9 @@ def temperature_reports_batch(
         if finished:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(base)
-    return spark.read.parquet(base).select("report", "name", "avg_temp")
+        for report in pending:
+            touch(spark, f"{done}/{report}")
+    return spark.read.schema("name string, avg_temp double, report string").parquet(base).select("report", "name", "avg_temp")
 
 
 def word_reports_batch(

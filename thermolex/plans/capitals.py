@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolex.functions.formatting import capital_sentence, key_label, scrub_key
-from thermolex.functions.readings import SENTINEL, is_header, parse_int
+from thermolex.functions.readings import SENTINEL, is_header, parse_int, parse_number
 from thermolex.operators.aggregate import Policy, mean_by
-from thermolex.operators.joins import checked_broadcast
 from thermolex.plans.temperature import DELIVERED_ROWS_SQL, delivered_rows
 from thermolex.session import fresh_dir
-from thermolex.sources.delimited import write_table, write_tsv
+from thermolex.sources.delimited import READINGS_CSV_SCHEMA, read_capitals_csv, write_table, write_tsv
 from thermolex.sources.tables import read_capital_list, read_city_temps
 
 log = logging.getLogger(__name__)
@@ -64,7 +63,7 @@ def capital_avg_exact(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.col("country").alias("c_country"), F.col("capital").alias("c_city")
     ).distinct()
     matched = readings.join(
-        checked_broadcast(pairs),
+        pairs,
         (readings["country"] == F.col("c_country")) & (readings["city"] == F.col("c_city")),
         "left_semi",
     )
@@ -83,7 +82,7 @@ def capital_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     whole number are left out."""
     readings = delivered_rows(read_city_temps(spark, data_dir)).where(valid_t())
     pairs = lookup_rows(read_capital_list(spark, data_dir)).select("country", F.col("capital").alias("city")).distinct()
-    matched = readings.join(checked_broadcast(pairs), ["country", "city"], "left_semi")
+    matched = readings.join(pairs, ["country", "city"], "left_semi")
     yearly = matched.withColumn("year_int", parse_int(F.col("year"))).where(F.col("year_int").isNotNull())
     means = yearly.groupBy("country", "city", "year_int").agg(
         F.avg("t").alias("avg_temp"), F.count(F.lit(1)).alias("n_rows")
@@ -105,7 +104,7 @@ def country_avg_with_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = lookup_rows(read_capital_list(spark, data_dir)).select(
         scrub_key(F.col("country")).alias("l_country"), scrub_key(F.col("capital")).alias("capital")
     )
-    joined = means.join(checked_broadcast(lookup), means["country"] == F.col("l_country"), "inner")
+    joined = means.join(lookup, means["country"] == F.col("l_country"), "inner")
     return joined.select("country", "avg_temp", "capital")
 
 
@@ -127,7 +126,7 @@ def capital_avg_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     readings before the aggregate)."""
     readings = delivered_rows(read_city_temps(spark, data_dir)).where(valid_t())
     names = capital_names(read_capital_list(spark, data_dir))
-    kept = readings.join(checked_broadcast(names), "city", "left_semi")
+    kept = readings.join(names, "city", "left_semi")
     return mean_by(kept, ["city", "country"], F.col("t"), Policy.DROP).select("city", "country", "avg_temp")
 
 
@@ -135,7 +134,7 @@ def capital_report_rows(readings: DataFrame, capital_list: DataFrame, min_year:
     """``city, country, avg_temp``: capital-named cities from ``min_year`` on."""
     rows = delivered_rows(readings).where(valid_t())
     rows = rows.where(parse_int(F.col("year")) >= F.lit(min_year))
-    kept = rows.join(checked_broadcast(capital_names(capital_list)), "city", "left_semi")
+    kept = rows.join(capital_names(capital_list), "city", "left_semi")
     return mean_by(kept, ["city", "country"], F.col("t"), Policy.DROP).select("city", "country", "avg_temp")
 
 
@@ -159,7 +158,7 @@ def capitals_without_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     probe = pairs.select(F.col("country").alias("p_country"), F.col("capital").alias("p_capital"))
     reported = (
         readings.join(
-            checked_broadcast(probe),
+            probe,
             (readings["country"] == F.col("p_country")) & (readings["city"] == F.col("p_capital")),
             "inner",
         )
@@ -180,7 +179,7 @@ def countries_without_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_city_temps(spark, data_dir).where(~is_header(F.col("region")))
     per_country = readings.groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
     named = lookup_rows(read_capital_list(spark, data_dir)).select("country").distinct()
-    return per_country.join(checked_broadcast(named), "country", "left_anti").select("country", "n_rows")
+    return per_country.join(named, "country", "left_anti").select("country", "n_rows")
 
 
 def namesake_capital_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +190,7 @@ def namesake_capital_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = (
         read_city_temps(spark, data_dir)
         .where(~is_header(F.col("region")))
-        .join(checked_broadcast(lookup.select(F.col("capital").alias("city")).distinct()), "city", "left_semi")
+        .join(lookup.select(F.col("capital").alias("city")).distinct(), "city", "left_semi")
         .select("country", "city")
         .distinct()
     )
@@ -219,7 +218,7 @@ def capital_vs_country_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     country = Window.partitionBy("country")
     with_country = per_city.withColumn("country_avg", F.sum("s").over(country) / F.sum("n").over(country))
     pairs = lookup_rows(read_capital_list(spark, data_dir)).select("country", F.col("capital").alias("city")).distinct()
-    capitals = with_country.join(checked_broadcast(pairs), ["country", "city"], "inner")
+    capitals = with_country.join(pairs, ["country", "city"], "inner")
     capital_avg = F.col("s") / F.col("n")
     return capitals.select(
         "country", F.col("city").alias("capital"), capital_avg.alias("capital_avg"), "country_avg",
@@ -227,6 +226,24 @@ def capital_vs_country_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def capital_means_from_files(spark: SparkSession, readings_path: str, lookup_path: str) -> DataFrame:
+    """Mean temperature of each listed capital from delivered text files: a quoted CSV
+    lookup, and comma-separated readings whose fields are taken by position. ``skipped``
+    counts the capital's rows without a number; capitals without readings have a row."""
+    lookup = read_capitals_csv(spark, lookup_path)
+    header = (F.col("country") == "country") & (F.col("capital") == "capital")
+    capitals = lookup.where(~F.coalesce(header, F.lit(False)) & F.col("country").isNotNull() & (F.col("capital") != ""))
+    fields = F.from_csv("value", F.lit(READINGS_CSV_SCHEMA), {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    rows = spark.read.text(readings_path).select(fields.alias("f")).select("f.*").where("region is distinct from 'Region'")
+    means = rows.groupBy("country", F.col("city").alias("capital")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(parse_number(F.col("avg_temperature")).isNull()).alias("skipped"),
+        F.avg(parse_number(F.col("avg_temperature"))).alias("avg_temp"),
+    )
+    joined = capitals.select("country", "capital").distinct().join(means, ["country", "capital"], "left")
+    return joined.fillna(0, ["readings", "skipped"])
+
+
 def capital_list_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validates the lookup: trims both fields, drops the header line and rows without
     a capital, keeps one row per (country, capital), and counts each country's
@@ -236,24 +253,17 @@ def capital_list_clean(spark: SparkSession, data_dir: str, out_dir: str | None =
     (``header``, ``no_capital`` or ``repeat``), as a side table.
     """
     base = out_dir or fresh_dir(spark, "capital_list_clean")
-    raw = read_capital_list(spark, data_dir).select(
-        F.trim(F.col("country")).alias("country"), F.trim(F.col("capital")).alias("capital")
-    )
+    bare = lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    raw = read_capital_list(spark, data_dir).withColumns({"_country": bare("country"), "_capital": bare("capital")})
+    copy = F.row_number().over(Window.partitionBy("_country", "_capital").orderBy("country", "capital"))
     reason = (
-        F.when((F.col("country") == "country") & (F.col("capital") == "capital"), F.lit("header"))
-        .when(F.col("capital").isNull() | (F.col("capital") == ""), F.lit("no_capital"))
-    )
-    tagged = raw.withColumn("reason", reason)
-    kept = tagged.where(F.col("reason").isNull()).groupBy("country", "capital").agg(F.count(F.lit(1)).alias("copies"))
-    repeats = kept.where(F.col("copies") > 1).select(
-        "country", "capital", F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("rows")
-    )
-    dropped = (
-        tagged.where(F.col("reason").isNotNull())
-        .groupBy("country", "capital", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .unionByName(repeats)
+        F.when((F.col("_country") == "country") & (F.col("_capital") == "capital"), F.lit("header"))
+        .when(F.col("_capital").isNull() | (F.col("_capital") == ""), F.lit("no_capital"))
+        .when(F.col("copy") > 1, F.lit("repeat"))
     )
+    tagged = raw.withColumn("copy", copy).withColumn("reason", reason)
+    kept = tagged.where("reason is null").select(F.col("_country").alias("country"), F.col("_capital").alias("capital"))
+    dropped = tagged.where("reason is not null").select("country", "capital", "reason")
     per_country = kept.groupBy("country").agg(F.count(F.lit(1)).alias("capitals"))
     clean = kept.join(per_country, "country", "inner").select("country", "capital", "capitals")
     write_table(clean, f"{base}/clean")
@@ -345,3 +355,15 @@ kept AS (
     WHERE NOT (country = 'country' AND capital = 'capital') AND capital IS NOT NULL AND capital <> ''
 )
 SELECT country, capital, count(*) OVER (PARTITION BY country) AS capitals FROM kept"""
+
+CAPITAL_MEANS_FROM_FILES_SQL = f"""WITH {DELIVERED_ROWS_SQL},
+means AS (
+    SELECT country, city, count(*) AS readings, count(*) FILTER (WHERE t IS NULL) AS skipped, avg(t) AS avg_temp
+    FROM delivered GROUP BY ALL
+),
+listed AS (
+    SELECT DISTINCT country, capital FROM capital_list
+    WHERE capital <> '' AND NOT (country = 'country' AND capital = 'capital')
+)
+SELECT l.country, l.capital, coalesce(readings, 0) AS readings, coalesce(skipped, 0) AS skipped, avg_temp
+FROM listed l LEFT JOIN means m ON l.country = m.country AND l.capital = m.city"""

@@ -33,6 +33,10 @@ TYPED_COLUMNS = [
     "region", "country", "state", "city", "reading_date", "temp", "missing", "file_name", "line_no", "loaded_at",
 ]
 LATEST_COLUMNS = ["region", "country", "state", "city", "reading_date", "temp", "missing", "file_name", "loaded_at"]
+LATEST_SCHEMA = (
+    "region string, country string, state string, city string, reading_date date, temp double, missing boolean, "
+    "file_name string, loaded_at timestamp_ntz"
+)
 RAW_COLUMNS = [name.split()[0] for name in CITY_TEMPS_SCHEMA.split(", ")]
 
 
@@ -141,7 +145,7 @@ def merge_latest(spark: SparkSession, table_dir: str, typed: DataFrame, partitio
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored current-reading table in its published columns."""
-    return spark.read.parquet(table_dir).select(*LATEST_COLUMNS)
+    return spark.read.schema(LATEST_SCHEMA).parquet(table_dir).select(*LATEST_COLUMNS)
 
 
 def readings_latest(
@@ -153,6 +157,19 @@ def readings_latest(
     return merge_latest(spark, path, typed_rows(delivered(spark, data_dir)), partition_unit)
 
 
+def load_freshness_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median delay in days between reading date and load, per region and month of
+    loading, over all valid rows. Equal delays are counted first, so the exact median
+    works on a few rows per group."""
+    rows = typed_rows(read_city_temps(spark, data_dir))
+    delay = F.datediff(F.to_date("loaded_at"), "reading_date")
+    month = F.to_date(F.trunc(F.to_date("loaded_at"), "month"))
+    counts = rows.groupBy("region", month.alias("load_month"), delay.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("region", "load_month").agg(
+        F.sum("n").alias("readings"), F.expr("percentile(delay, 0.5, n)").alias("median_delay_days")
+    )
+
+
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-days delivered with at least two distinct temperatures (``-99`` counts as a
     value): ``n_rows``, ``n_values`` and the current value ``latest_t``.
@@ -310,3 +327,8 @@ LATE_LOADED_READINGS_SQL = f"""WITH {CLASSIFIED_ROWS_SQL},
 delays AS (SELECT file_name, loaded_at, CAST(loaded_at AS DATE) - reading_date AS delay FROM typed)
 SELECT file_name, loaded_at, count(*) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days
 FROM delays WHERE delay > 400 GROUP BY file_name, loaded_at"""
+
+LOAD_FRESHNESS_BY_REGION_SQL = f"""WITH typed AS ({READINGS_TYPED_SQL})
+SELECT region, CAST(date_trunc('month', loaded_at) AS DATE) AS load_month, count(*) AS readings,
+       median(date_diff('day', reading_date, CAST(loaded_at AS DATE))) AS median_delay_days
+FROM typed GROUP BY ALL"""

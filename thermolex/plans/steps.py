@@ -17,7 +17,6 @@ from thermolex.functions.formatting import capital_sentence, decimal_text, key_l
 from thermolex.functions.readings import SENTINEL, is_header, parse_int, parse_number
 from thermolex.functions.words import normalize_piece, split_pieces
 from thermolex.operators.aggregate import Policy, count_by, mean_by
-from thermolex.operators.joins import checked_broadcast
 from thermolex.plans.capitals import capital_names, lookup_rows
 from thermolex.plans.temperature import DEFAULT_REGION, DELIVERED_ROWS_SQL, delivered_rows, observed_metrics
 from thermolex.plans.words import DEFAULT_TERMS, WORDS_SQL, corpus, count_words, most_frequent
@@ -137,7 +136,7 @@ def semi_join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
     readings = _parsed(spark, data_dir)
     return readings.join(
-        checked_broadcast(pairs),
+        pairs,
         (readings["country"] == F.col("c_country")) & (readings["city"] == F.col("c_city")),
         "left_semi",
     )
@@ -149,13 +148,13 @@ def inner_join_city(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = lookup_rows(read_capital_list(spark, data_dir)).select(
         F.col("country").alias("capital_of"), F.col("capital").alias("city")
     )
-    return _parsed(spark, data_dir).join(checked_broadcast(lookup), "city", "inner")
+    return _parsed(spark, data_dir).join(lookup, "city", "inner")
 
 
 def broadcast_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose city is in the broadcast set of capital names."""
     names = capital_names(read_capital_list(spark, data_dir))
-    return _parsed(spark, data_dir).join(checked_broadcast(names), "city", "left_semi")
+    return _parsed(spark, data_dir).join(names, "city", "left_semi")
 
 
 # --- aggregations --------------------------------------------------------------------------
@@ -270,7 +269,7 @@ def filter_min_year(spark: SparkSession, data_dir: str, min_year: int = 2000) ->
 def format_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sentence per capital-named city with its mean: ``city, country, output``."""
     means = mean_by_keys(spark, data_dir).join(
-        checked_broadcast(capital_names(read_capital_list(spark, data_dir))), "city", "left_semi"
+        capital_names(read_capital_list(spark, data_dir)), "city", "left_semi"
     )
     sentence = capital_sentence(F.col("city"), F.col("country"), F.col("avg_temp"))
     return means.select("city", "country", sentence.alias("output"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolex.functions.words import split_pieces
@@ -213,6 +213,41 @@ def corpus_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word follows each other word within a line. Pieces that hold no
+    word do not separate neighbours."""
+    words = corpus(spark, data_dir).select(word_array(F.col("line")).alias("words"))
+    pairs = F.arrays_zip(
+        F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0))).alias("first"),
+        F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))).alias("second"),
+    )
+    return count_by(words.select(F.inline(pairs).alias("first", "second")), "first", "second")
+
+
+def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+    """A full-text index: for every word and line, where in the line the word stands.
+
+    The index is stored by a hash of the word (``bucket``) and sorted by word within each
+    file, so looking up one word reads one folder and skips most of it."""
+    path = out_dir or fresh_dir(spark, "word_index")
+    lines = corpus(spark, data_dir).select("line_id", "file_name", "line_no", word_array(F.col("line")).alias("words"))
+    places = lines.select("line_id", "file_name", "line_no", F.posexplode("words").alias("place", "word"))
+    index = places.groupBy("word", "line_id", "file_name", "line_no").agg(
+        F.sort_array(F.collect_list(F.col("place") + 1)).alias("positions")
+    )
+    bucketed = index.withColumn("bucket", word_bucket(F.col("word"), buckets)).hint("rebalance", "bucket")
+    bucketed.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(path)
+    return spark.read.schema(INDEX_SCHEMA).parquet(path).select("word", "line_id", "file_name", "line_no", "positions")
+
+
+def word_bucket(word: Column, buckets: int = 64) -> Column:
+    """The index folder that holds a word."""
+    return F.pmod(F.hash(word), F.lit(buckets))
+
+
+INDEX_SCHEMA = "word string, line_id bigint, file_name string, line_no bigint, positions array<int>, bucket int"
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++, relative standard deviation
     ``rsd``). Each task builds a fixed-size sketch that merges in any order, so the
@@ -222,7 +257,8 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Heavy hitters: every word whose count is at least ``share`` of all words.
+    """Heavy hitters: every word whose count is at least ``share`` of all words, and
+    maybe some down to nine tenths of that, so that rounding never hides one.
 
     The corpus is tokenised and counted once (partial aggregation in every task); the
     counts, one row per distinct word and far smaller than the corpus, are pinned with
@@ -231,7 +267,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.005) -
     """
     counts = count_words(corpus(spark, data_dir)).checkpoint()
     total = counts.agg(F.sum("cnt").alias("n")).first()["n"] or 0
-    return counts.where(F.col("cnt") >= F.lit(share * total)).select("word", "cnt")
+    return counts.where(F.col("cnt") >= F.lit(0.9 * share * total)).select("word", "cnt")
 
 
 # --- Result statements in SQL (DuckDB, over the raw tables as views) ------------------------
@@ -320,3 +356,20 @@ SELECT CAST(count(*) AS BIGINT) AS lines,
        CAST(coalesce(sum(pieces), 0) - coalesce(sum(words), 0) AS BIGINT) AS dropped,
        (SELECT CAST(count(DISTINCT word) AS BIGINT) FROM words WHERE word <> '') AS distinct_words
 FROM per_line"""
+
+_LINE_WORDS_SQL = """
+line_words AS (
+    SELECT line_id, file_name, line_no,
+           list_filter(list_transform(string_split(line, ' '),
+                                      lambda x: lower(regexp_replace(x, '[^a-zA-Z0-9]', '', 'g'))), lambda x: x <> '') AS words
+    FROM corpus_lines
+),
+places AS (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM line_words)"""
+
+WORD_PAIR_COUNT_SQL = f"""WITH {_LINE_WORDS_SQL}
+SELECT words[place] AS first, words[place + 1] AS second, count(*) AS cnt
+FROM places WHERE place < len(words) GROUP BY ALL"""
+
+WORD_INDEX_SQL = f"""WITH {_LINE_WORDS_SQL}
+SELECT words[place] AS word, line_id, file_name, line_no, list(CAST(place AS INTEGER) ORDER BY place) AS positions
+FROM places GROUP BY ALL"""

@@ -30,6 +30,8 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("quote", "\u0000")
         .option("escapeQuotes", "false")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -62,7 +64,7 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_capitals_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Reads the quoted capitals lookup; commas inside quotes stay in the field."""
-    return spark.read.schema(CAPITALS_CSV_SCHEMA).option("header", str(header).lower()).option("quote", '"').csv(path)
+    return spark.read.schema(CAPITALS_CSV_SCHEMA).option("header", str(header).lower()).option("quote", '"').option("escape", '"').csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:

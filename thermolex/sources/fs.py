@@ -23,6 +23,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Creates an empty marker file."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty if it does not exist."""
     fs, hpath = _fs_and_path(spark, path)

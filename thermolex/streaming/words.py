@@ -12,20 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermolex.operators.aggregate import count_by
-from thermolex.operators.dedup import latest_per_key
 from thermolex.operators.rank import top_n
 from thermolex.operators.tokenize import line_words
-from thermolex.sources.fs import is_complete
+from thermolex.sources.fs import is_complete, list_children
 from thermolex.sources.tables import CORPUS_LINES_SCHEMA
 from thermolex.streaming.sources import landing_stream, start
 
+TOP_SCHEMA = "word string, cnt bigint"
+
+
 def running_counts(lines: DataFrame) -> DataFrame:
     """Running ``word, cnt`` over a stream of lines (a stateful aggregation)."""
     return count_by(line_words(lines), "word")
 
 
-def _with_batch(updates: DataFrame, batch_id: int) -> DataFrame:
-    return updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def _newest_top(spark: SparkSession, top_dir: str, before: int | None = None) -> str | None:
+    """Folder of the last finished batch (before a given one), or None."""
+    ids = [int(name.split("=")[1]) for name in list_children(spark, top_dir) if name.startswith("batch_id=")]
+    for batch_id in sorted(ids, reverse=True):
+        folder = f"{top_dir}/batch_id={batch_id}"
+        if (before is None or batch_id < before) and is_complete(spark, folder):
+            return folder
+    return None
 
 
 def start_word_count_stream(
@@ -33,7 +41,7 @@ def start_word_count_stream(
     source: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keeps the table of word counts at ``table_dir`` current as text files land in
@@ -77,7 +85,7 @@ def start_top_words_stream(
     top_dir: str,
     checkpoint_dir: str,
     n: int = 10,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keeps the ``n`` most frequent words at ``top_dir`` current as text files land.
@@ -85,18 +93,19 @@ def start_top_words_stream(
     Counts only grow, so a word outside the current top that did not change in a
     batch cannot enter it: the new top is the top of (old top + changed words). Each
     batch therefore reads ``n`` stored rows and its own updates, never the whole
-    vocabulary. Replaying a batch gives the same top.
+    vocabulary. Every batch's top has a folder of its own, and the newest finished one
+    counts, so a batch that is stopped while writing and replayed loses nothing.
     """
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        changed = _with_batch(updates, batch_id).select("word", "cnt", "batch_id")
-        candidates = changed
-        if is_complete(spark, top_dir):
-            candidates = spark.read.parquet(top_dir).select("word", "cnt", "batch_id").unionByName(changed)
-        # A word seen both in the old top and in this batch keeps its newest total.
-        newest = latest_per_key(candidates, ["word"], ["batch_id"], ["cnt"])
-        best = top_n(newest, n, F.col("cnt").desc(), F.col("word").asc()).checkpoint()
-        best.coalesce(1).write.mode("overwrite").parquet(top_dir)
+        candidates = updates.select("word", "cnt")
+        before = _newest_top(spark, top_dir, batch_id)
+        if before:
+            candidates = spark.read.schema(TOP_SCHEMA).parquet(before).unionByName(candidates)
+        # Totals only grow: the largest one of a word is its newest.
+        totals = candidates.groupBy("word").agg(F.max("cnt").alias("cnt"))
+        best = top_n(totals, n, F.col("cnt").desc(), F.col("word").asc())
+        best.coalesce(1).write.mode("overwrite").parquet(f"{top_dir}/batch_id={batch_id}")
 
     lines = landing_stream(spark, source, CORPUS_LINES_SCHEMA, files_per_trigger)
     writer = (
@@ -110,4 +119,6 @@ def start_top_words_stream(
 
 def read_top_words(spark: SparkSession, top_dir: str) -> DataFrame:
     """The stored top words: ``word, cnt``, largest first."""
-    return spark.read.parquet(top_dir).select("word", "cnt").orderBy(F.col("cnt").desc(), F.col("word").asc())
+    newest = _newest_top(spark, top_dir)
+    rows = spark.read.schema(TOP_SCHEMA).parquet(newest) if newest else spark.createDataFrame([], TOP_SCHEMA)
+    return rows.orderBy(F.col("cnt").desc(), F.col("word").asc())
