@@ -23,7 +23,9 @@ from thermolex.llm.batches import text_slices
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+# The words that characterise a language: its most frequent ones, above a least share.
 COMMON_WORDS = 60
+COMMON_SHARE = 1e-4
 CLASSES = 7
 
 
@@ -97,12 +99,14 @@ def language_references(docs: DataFrame) -> References:
 
     source = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     counts = source.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = counts.checkpoint()
     is_class = F.col("word").contains(" ")
-    kind = Window.partitionBy("lang", is_class)
-    ranked = counts.withColumn("rank", F.row_number().over(kind.orderBy(F.desc("n"), "word")))
-    ranked = ranked.where((F.col("rank") <= COMMON_WORDS) | is_class)
     totals = counts.where(~is_class).groupBy("lang").agg(F.sum("n").alias("total"))
-    table = ranked.join(totals, "lang").toPandas()
+    # At most one over the share of words of a language can be this common: few to rank.
+    common = counts.join(totals, "lang").where(is_class | (F.col("n") >= COMMON_SHARE * F.col("total")))
+    kind = Window.partitionBy("lang", is_class)
+    ranked = common.withColumn("rank", F.row_number().over(kind.orderBy(F.desc("n"), "word")))
+    table = ranked.where((F.col("rank") <= COMMON_WORDS) | is_class).toPandas()
     classes, words, shares = [], [], []
     for _, own in table.groupby("lang"):
         marked = own["word"].str.contains(" ")
