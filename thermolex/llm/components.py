@@ -10,21 +10,19 @@ def connected(links: DataFrame) -> DataFrame:
     """``id, group`` for every id in ``links`` (columns ``a`` and ``b``, long); ``group``
     is the least id of the connected group.
 
-    Each round merges every node into the neighbour that comes first in an order that
-    changes from round to round, which shortens chains as well as stars by a constant
+    Each round merges every node into the neighbour that comes first in an order drawn
+    anew in each round, which shortens chains as well as stars by a constant
     share; links between merged nodes vanish. Nodes never gather in one place: a round
     groups and joins by node, and checkpoints what the next one reads.
     """
     links = links.where("a != b").select("a", "b").distinct().checkpoint()
     steps: list[DataFrame] = []
     while not links.isEmpty():
-        # Rotating an id's bits gives another order; rotating back gives the id.
-        turn = 7 * len(steps) % 63 + 1
-        order = lambda c: F.shiftleft(c, 64 - turn).bitwiseOR(F.shiftrightunsigned(c, turn))
-        back = F.shiftleft("first", turn).bitwiseOR(F.shiftrightunsigned("first", 64 - turn))
+        order = lambda c: F.xxhash64(F.lit(len(steps)), c)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min(order(F.col("b"))).alias("first"))
-        step = least.select("a", F.least("first", order(F.col("a"))).alias("first")).select("a", back.alias("root")).checkpoint()
+        least = both.groupBy("a").agg(F.min(order("b")).alias("first"), F.min_by("b", order("b")).alias("other"))
+        step = least.select("a", F.when(order("a") <= F.col("first"), F.col("a")).otherwise(F.col("other")).alias("root"))
+        step = step.checkpoint()
         steps.append(step)
         left = links.join(step.withColumnRenamed("root", "x"), "a")
         right = step.select(F.col("a").alias("b"), F.col("root").alias("y"))

@@ -113,10 +113,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     column = sampled["v"].combine_chunks()
     lengths = np.array([len(v) for v in column], int)
     size = int(np.bincount(lengths).argmax()) if len(lengths) else 0
-    sample = _usable(column, size)[1].astype(float)
-    empty = "query_id long, rank int, vec_id long, score double"
+    sample = _usable(column, size)[1].astype(float) if size else np.zeros((0, 1))
     if not len(sample):
-        return vectors.sparkSession.createDataFrame([], empty)
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     shared = vectors.sparkSession.sparkContext.broadcast(fit_curves(sample))
     slices = max(1, -(-source.count() // (ROWS_PER_SLICE * max(1, len(shared.value.borders[0])))))
 

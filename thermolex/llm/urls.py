@@ -57,14 +57,13 @@ def fitting_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 def grams(text: Column, mark: str) -> Column:
     """Character n-grams of a text between end marks, tagged with where they come from."""
     text = F.concat(F.lit("^"), text, F.lit("$"))
-    sizes = [
-        F.transform(
-            F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(F.array().cast("array<int>")),
-            lambda i, n=n: F.concat(F.lit(f"{mark}{n}:"), F.substring(text, i, F.lit(n))),
-        )
-        for n in GRAMS
-    ]
-    return F.concat(*sizes)
+
+    def of_size(n: int) -> Column:
+        starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1))
+        gram = lambda i: F.concat(F.lit(f"{mark}{n}:"), F.substring(text, i, F.lit(n)))
+        return F.coalesce(F.transform(starts, gram), F.array().cast("array<string>"))
+
+    return F.concat(*map(of_size, GRAMS))
 
 
 def with_features(urls: DataFrame) -> DataFrame:
