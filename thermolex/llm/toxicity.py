@@ -30,6 +30,8 @@ TRAINING_ROWS = 50_000
 SLOTS = 1 << 21
 BEGINNINGS = (4, 6, 8)
 PRIOR_DOCUMENTS = 2.0
+# Words seen in fewer documents, none of them toxic, count as unseen.
+LEAST_CLEAN = 3
 # Taken from every token's score, so that harmless text scores below zero.
 DRIFT = 1.0
 CACHE_ENTRIES = 400_000
@@ -156,7 +158,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     sample = _sampled(docs, labels)
     table = sample.where("not calibrates").mapInArrow(count, "slot long, clean long, toxic long").groupBy("slot")
-    table = table.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    table = table.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    table = table.where((F.col("toxic") > 0) | (F.col("clean") >= LEAST_CLEAN)).toPandas()
     counts = np.zeros((2, SLOTS + 1), np.float32)
     counts[:, table["slot"]] = table[["clean", "toxic"]].to_numpy().T
     documents = counts[:, SLOTS]
