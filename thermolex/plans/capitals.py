@@ -1,8 +1,7 @@
 """Joins of the delivered readings with the country/capital lookup.
 
-The lookup (``capital_list``) is small, but its size is checked before it is
-broadcast (:func:`thermolex.operators.joins.checked_broadcast`); everything that
-touches the readings is a semi join, an inner join against distinct names, or an
+The lookup (``capital_list``) is small, and Spark broadcasts it where its size is under the
+session's threshold; everything that touches the readings is a semi join, an inner join against distinct names, or an
 aggregate followed by a join of two small results, so readings are never shuffled
 to meet the lookup.
 
