@@ -73,10 +73,11 @@ def temperature_reports_batch(
     those). Returns the union of the four reports.
     """
     base = out_dir or fresh_dir(spark, "temperature_reports")
-    # An empty report has no folder of its own, so each finished report leaves a mark.
-    done = f"{base}/_finished"
-    finished = set(list_children(spark, done))
-    pending = [r for r in TEMPERATURE_REPORTS if r not in finished]
+    finished = is_complete(spark, base)
+    # An empty report has no folder of its own, so it leaves a mark.
+    empty = f"{base}/_empty"
+    written = {*list_children(spark, base), *(f"report={name}" for name in list_children(spark, empty))}
+    pending = [r for r in TEMPERATURE_REPORTS if not (finished and f"report={r}" in written)]
     if pending:
         rows = temperature_report_rows(
             read_city_temps(spark, data_dir), read_capital_list(spark, data_dir), region, country, min_year
@@ -85,8 +86,10 @@ def temperature_reports_batch(
         if finished:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(base)
+        folders = list_children(spark, base)
         for report in pending:
-            touch(spark, f"{done}/{report}")
+            if f"report={report}" not in folders:
+                touch(spark, f"{empty}/{report}")
     return spark.read.schema("name string, avg_temp double, report string").parquet(base).select("report", "name", "avg_temp")
 
 
