@@ -115,6 +115,20 @@ def test_one_occurrence_of_each_line_stays(spark, docs, texts):
     assert set(counts) >= {line for i in range(30) for line in texts[i].split("\n")}
 
 
+def test_crowded_buckets_lose_no_pair_of_similar_bits(spark):
+    rng = random.Random(9)
+    # Made up: SimHashes that share half of their bits, some within two bits of another.
+    bits = [rng.getrandbits(30) for _ in range(150)]
+    bits += [b ^ (1 << rng.randrange(30)) ^ (1 << rng.randrange(30)) for b in bits]
+    found = spark.createDataFrame([(i, 10, b) for i, b in enumerate(bits)], "key long, n long, bits long")
+    shared = lines.buckets(found).checkpoint()
+    close = shared.select(F.struct("key", "bits", "n").alias("x"), F.explode("earlier").alias("y")).where("y is not null")
+    alone = spark.createDataFrame([], "id long, group long")
+    pairs = lines.likely(close).union(lines.apart(shared, alone))
+    want = {(i, j) for j, b in enumerate(bits) for i in range(j) if (bits[i] ^ b).bit_count() <= 2}
+    assert {tuple(r) for r in pairs.collect()} == want and len(want) >= 150
+
+
 def test_connected_groups_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (-5, 7)]
     groups = {r.id: r.group for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -26,37 +26,48 @@ BLOCK = 15
 ONES = sum(1 << BLOCK * i for i in range(4))
 SPREAD = sum(1 << (BLOCK - 1) * i for i in range(4))
 LONGEST = (1 << (BLOCK - 1)) - 1
-# Lines of a bucket, next in order of length, that each line is compared with.
+PAIRS = list(combinations(range(4), 2))
+# Lines of a bucket, next in order of length, that each line is compared with first.
 NEIGHBOURS = 3
 
 
-
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0), ``key`` and ``words`` (lower-case) of every line."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.select("doc_id", "line_no", F.split(F.trim(F.lower("line")), "[ \t\r]+").alias("words"))
-    return words.select("doc_id", "line_no", F.xxhash64("words").alias("key"), "words")
+    """``doc_id, line_no`` (from 0), ``line`` (lower-case, with blanks for tabs) and its
+    ``key``, a hash without its blanks."""
+    text = F.replace(F.replace(F.lower("text"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    lines = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    return lines.select("doc_id", "line_no", "line", F.xxhash64(F.replace("line", F.lit(" "), F.lit(""))).alias("key"))
+
+
+def words_of(line: str) -> Column:
+    return F.array_remove(F.split(line, " "), "")
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, key`` (hash of the words), ``n`` (their number) and ``bits``
-    (SimHash) of every line that is compared. Lines of over ``LONGEST`` words have no
-    SimHash and only match their exact copies."""
-    words = text_lines(docs).select("doc_id", "line_no", "key", F.explode("words").alias("w"))
-    hashed = words.select("doc_id", "line_no", "key", F.xxhash64("w").alias("h"))
+    """``doc_id, line_no, key, n`` (number of words) and ``bits`` (SimHash) of every line
+    that is compared. Lines of over ``LONGEST`` different words have no SimHash and only match their
+    exact copies."""
+    lines = text_lines(docs).select("doc_id", "line_no", "key", words_of("line").alias("words"))
+    # A word counts once: separators and refrains would otherwise outvote all the others.
+    own = F.array_distinct("words")
+    lines = lines.select("doc_id", "line_no", "key", F.size("words").alias("n"), own.alias("words"))
+    lines = lines.select("*", F.size("words").alias("voters"))
+    # The outer form keeps Spark from splitting each line once more to look for empty ones.
+    words = lines.select("doc_id", "line_no", "key", "n", "voters", F.explode_outer("words").alias("w"))
+    counted = F.when(F.col("voters") <= LONGEST, F.xxhash64("w")).otherwise(0)
+    hashed = words.select("doc_id", "line_no", "key", "n", "voters", counted.alias("h"))
     # Multiplying copies four bits so that each comes to lie at the foot of its own field.
     spread = lambda i: (F.shiftright("h", 4 * i).bitwiseAND(F.lit(15)) * F.lit(SPREAD)).bitwiseAND(F.lit(ONES))
-    counts = [F.try_sum(spread(i)).alias(f"f{i}") for i in range(BLOCK)]
-    counted = hashed.groupBy("doc_id", "line_no", "key").agg(F.count(F.lit(1)).alias("n"), *counts)
-    counted = counted.where(F.col("n") >= MIN_WORDS)
+    counts = [F.sum(spread(i)).alias(f"f{i}") for i in range(BLOCK)]
+    summed = hashed.groupBy("doc_id", "line_no", "key", "n", "voters").agg(*counts).where(F.col("n") >= MIN_WORDS)
     # This sum reaches a field's top bit where more than half of the words have the bit.
-    lift = (F.lit(LONGEST) - F.shiftright("n", 1)) * F.lit(ONES)
+    lift = (F.lit(LONGEST) - F.shiftright("voters", 1)) * F.lit(ONES)
     bits = F.lit(0).cast("long")
     for i in range(BLOCK):
         top = F.shiftright(F.col(f"f{i}") + lift, BLOCK - 1).bitwiseAND(F.lit(ONES))
         bits = bits.bitwiseOR(F.shiftleft(top, i))
-    bits = F.when(F.col("n") <= LONGEST, bits).otherwise(F.shiftrightunsigned("key", 4))
-    return counted.select("doc_id", "line_no", "key", "n", bits.alias("bits"))
+    bits = F.when(F.col("voters") <= LONGEST, bits).otherwise(F.shiftrightunsigned("key", 4))
+    return summed.select("doc_id", "line_no", "key", "n", bits.alias("bits"))
 
 
 def similar(a: str, b: str) -> Column:
@@ -66,35 +77,74 @@ def similar(a: str, b: str) -> Column:
     return close_length & (F.levenshtein(a, b) <= (1 - SIMILARITY) * longer)
 
 
-def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links ``a, b`` between similar lines (``key, n, bits``, one row per key) of ``docs``.
-
-    Lines that share two blocks form a bucket. In order of length, each is compared with
-    the ``NEIGHBOURS`` before it: small buckets are compared throughout, and a bucket of
-    many variants of one line hangs together without comparing each with each.
-    """
-    blocks = [F.shiftright("bits", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1)) for i in range(4)]
-    bands = [
-        F.shiftleft(blocks[i], BLOCK).bitwiseOR(blocks[j]).bitwiseOR(F.lit(n << 2 * BLOCK))
-        for n, (i, j) in enumerate(combinations(range(4), 2))
-    ]
+def buckets(lines: DataFrame) -> DataFrame:
+    """Lines (``key, n, bits``, one row per key) in every bucket that they share with
+    others: ``band`` (the two blocks that its lines agree on), ``size``, and ``earlier``,
+    the ``NEIGHBOURS`` lines before this one in order of length."""
+    block = [F.shiftright("bits", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1)) for i in range(4)]
+    bands = [F.shiftleft(block[i], BLOCK).bitwiseOR(block[j]).bitwiseOR(F.lit(n << 2 * BLOCK)) for n, (i, j) in enumerate(PAIRS)]
     banded = lines.select("key", "bits", "n", F.explode(F.array(*bands)).alias("band"))
-    order = Window.partitionBy("band").orderBy("n", "key")
-    earlier = F.array(*[F.lag(F.struct("key", "bits", "n"), i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    ordered = banded.select("key", "bits", "n", earlier.alias("earlier"))
-    pairs = ordered.select("key", "bits", "n", F.explode("earlier").alias("other"))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits"))) <= MAX_BITS
-    pairs = pairs.where(near & (F.col("other.n") >= SIMILARITY * F.col("n")))
-    pairs = pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct().checkpoint()
+    own = Window.partitionBy("band")
+    earlier = F.array(*[F.lag(F.struct("key", "bits", "n"), i).over(own.orderBy("n", "key")) for i in range(1, NEIGHBOURS + 1)])
+    return banded.select("*", earlier.alias("earlier"), F.count(F.lit(1)).over(own).alias("size")).where("size > 1")
+
 
+def likely(pairs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of lines (structs ``x`` and ``y``) with similar bits and lengths."""
+    near = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= MAX_BITS
+    near &= F.least("x.n", "y.n") >= SIMILARITY * F.greatest("x.n", "y.n")
+    return pairs.where(near).select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose words are similar."""
     # One character per word is enough to count changed words.
-    code = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.hash(w), F.lit(255)) + 1)), "")
+    code = F.array_join(F.transform(words_of("line"), lambda w: F.char(F.pmod(F.hash(w), F.lit(255)) + 1)), "")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    codes = text_lines(docs).select("key", code.alias("code")).join(wanted, "key", "left_semi").dropDuplicates(["key"]).checkpoint()
+    found = text_lines(docs).select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    codes = found.select("key", code.alias("code")).checkpoint()
     left, right = codes.toDF("a", "code_a"), codes.toDF("b", "code_b")
     return pairs.join(left, "a").join(right, "b").where(similar("code_a", "code_b")).select("a", "b")
 
 
+def apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Likely pairs that the neighbours in ``shared`` buckets left out and whose lines are
+    not in one group yet. The half of the bits that a bucket leaves open is cut in three:
+    lines within ``MAX_BITS`` agree on one part, so unlike lines of a bucket rarely meet."""
+    crowded = shared.where(F.col("size") > NEIGHBOURS + 1).join(groups.withColumnRenamed("id", "key"), "key", "left")
+    crowded = crowded.select("band", "key", "bits", "n", F.coalesce("group", "key").alias("group"))
+    several = crowded.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    block = lambda i: F.shiftright("bits", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1))
+    others = [[i for i in range(4) if i not in pair] for pair in PAIRS]
+    open_bits = F.array(*[F.shiftleft(block(i), BLOCK).bitwiseOR(block(j)) for i, j in others])
+    left = crowded.join(several.select("band"), "band", "left_semi")
+    left = left.withColumn("open", F.get(open_bits, F.shiftright("band", 2 * BLOCK).cast("int")))
+    parts = F.array(*[F.shiftright("open", 10 * i).bitwiseAND(F.lit(1023)) for i in range(3)])
+    left = left.select("band", "group", F.struct("key", "bits", "n").alias("x"), F.posexplode(parts).alias("part", "value"))
+    right = left.withColumnsRenamed({"x": "y", "group": "other"})
+    return likely(left.join(right, ["band", "part", "value"]).where("group < other"))
+
+
+def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, group`` of lines (``key, n, bits``, one row per key) with similar ones in ``docs``.
+
+    Each line is compared with its neighbours in every bucket, which joins the many
+    variants of a line without comparing each with each. Where a larger bucket still holds
+    several groups, their lines are compared with each other too, so no link is lost.
+    """
+    shared = buckets(lines).checkpoint()
+    close = shared.select(F.struct("key", "bits", "n").alias("x"), F.explode("earlier").alias("y")).where("y is not null")
+    links = confirmed(likely(close).checkpoint(), docs)
+    groups = connected(links).checkpoint()
+    more = confirmed(apart(shared, groups).checkpoint(), docs)
+    # Groups that these links join become one; a line without a group stands for itself.
+    left, right = groups.toDF("a", "x"), groups.toDF("b", "y")
+    between = more.join(left, "a", "left").join(right, "b", "left")
+    joined = connected(between.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))).checkpoint()
+    final = groups.join(joined.toDF("group", "whole"), "group", "left").select("id", F.coalesce("whole", "group").alias("group"))
+    return final.unionByName(joined).distinct()
+
+
 def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id`` and ``gone``, the numbers of its lines that stand elsewhere already.
     ``folder`` is a new folder on shared storage for the lines' sketches."""
@@ -104,7 +154,7 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
         F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n"), F.min("n").alias("words"), F.min("bits").alias("bits")
     )
     lines = keys.select("key", F.col("words").alias("n"), "bits")
-    groups = connected(line_links(lines, docs)).withColumnRenamed("id", "key")
+    groups = line_groups(lines, docs).withColumnRenamed("id", "key")
     repeated = keys.join(groups, "key", "left").where("n > 1 or group is not null")
     repeated = repeated.select("key", "doc", F.coalesce("group", "key").alias("group"))
     owners = repeated.groupBy("group").agg(F.min("doc").alias("owner"))
