@@ -115,17 +115,32 @@ def test_one_occurrence_of_each_line_stays(spark, docs, texts):
     assert set(counts) >= {line for i in range(30) for line in texts[i].split("\n")}
 
 
-def test_crowded_buckets_lose_no_pair_of_similar_bits(spark):
+def test_nearly_equal_lines_go(spark):
+    rng = random.Random(12)
+    # Made up: each line and a copy of it with up to a fifth of its words replaced.
+    firsts = [sentence(rng, n).split() for n in (5, 6, 8, 10, 12, 15, 20, 40, 80) for _ in range(20)]
+    copies = [list(words) for words in firsts]
+    for words in copies:
+        for i in rng.sample(range(len(words)), rng.randint(1, len(words) // 5)):
+            words[i] = f"new{rng.random()}"
+    rows = [(d, "\n".join(map(" ".join, own)), "", "", 0) for d, own in enumerate((firsts, copies))]
+    left = {r.doc_id: r for r in lines.remove_lines(spark.createDataFrame(rows, DOCS), fresh_dir(spark, "t")).collect()}
+    assert left[0].n_removed == 0 and left[1].n_removed == len(copies)
+
+
+def test_crowded_buckets_lose_no_pair_of_similar_words(spark):
     rng = random.Random(9)
-    # Made up: SimHashes that share half of their bits, some within two bits of another.
-    bits = [rng.getrandbits(30) for _ in range(150)]
-    bits += [b ^ (1 << rng.randrange(30)) ^ (1 << rng.randrange(30)) for b in bits]
-    found = spark.createDataFrame([(i, 10, b) for i, b in enumerate(bits)], "key long, n long, bits long")
-    shared = lines.buckets(found).checkpoint()
-    close = shared.select(F.struct("key", "bits", "n").alias("x"), F.explode("earlier").alias("y")).where("y is not null")
+    # Made up: lines of ten words that all share a run of words, some within two words of another.
+    held = [sum(1 << b for b in rng.sample(range(60), 10)) for _ in range(150)]
+    held += [h ^ (h & -h) ^ (1 << 61) for h in held]
+    runs = ", ".join(f"t{i} long" for i in range(lines.TRIPLES))
+    rows = [(i, 10, h, 0, 1, *[None] * (lines.TRIPLES - 1)) for i, h in enumerate(held)]
+    shared = lines.buckets(spark.createDataFrame(rows, f"key long, n long, low long, high long, {runs}")).checkpoint()
+    close = shared.select("x", F.explode("earlier").alias("y")).where("y is not null")
     alone = spark.createDataFrame([], "id long, group long")
     pairs = lines.likely(close).union(lines.apart(shared, alone))
-    want = {(i, j) for j, b in enumerate(bits) for i in range(j) if (bits[i] ^ b).bit_count() <= 2}
+    alike = lambda a, b: max((a & ~b).bit_count(), (b & ~a).bit_count()) <= 2
+    want = {(i, j) for j, b in enumerate(held) for i in range(j) if alike(held[i], b)}
     assert {tuple(r) for r in pairs.collect()} == want and len(want) >= 150
 
 

@@ -1,34 +1,32 @@
 """Removing lines that an earlier document already holds, word for word or nearly.
 
-Lines are compared without case and spacing. A SimHash of its words turns
-each line into 60 bits of which few differ between similar lines. Lines within
-``MAX_BITS`` bits of each other agree on at least two of four blocks of 15 bits, so they
-meet in a bucket of lines that share two blocks; an edit distance over words confirms. Of
-each connected group of lines one occurrence stays, the first. All of it runs in Spark's
-own expressions.
+Lines are compared without case and spacing. Two lines are alike when an edit distance over
+words is at most a fifth of the longer one. Such lines still share many runs of three
+words, so each line is looked up by those ``TRIPLES`` of its runs that come first in one
+order for all lines. Lines that meet there and may be alike by the words they hold are
+confirmed by the edit distance. Of each connected group of lines one occurrence stays, the
+first. All of it runs in Spark's own expressions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolex.llm.components import connected
 
-MAX_BITS = 2
-SIMILARITY = 0.8
+# Of so many words of the longer line, one may be changed. Whole numbers keep the limit exact.
+WORDS_PER_EDIT = 5
 # Shorter lines, such as headings and dates, recur by nature and always stay.
 MIN_WORDS = 5
-# Four bits are counted in one number, in fields of 15 bits.
-BLOCK = 15
-ONES = sum(1 << BLOCK * i for i in range(4))
-SPREAD = sum(1 << (BLOCK - 1) * i for i in range(4))
-LONGEST = (1 << (BLOCK - 1)) - 1
-PAIRS = list(combinations(range(4), 2))
+# Lines of up to 12 words are looked up by all their runs, which finds every pair. Of
+# longer pairs with a fifth of their words replaced at random, over 99 % share one of these.
+TRIPLES = 10
+# Runs of words that are all this short are common and come last.
+SHORT_WORD = 4
 # Lines of a bucket, next in order of length, that each line is compared with first.
 NEIGHBOURS = 3
+LINE = ("key", "n", "low", "high")
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -44,99 +42,100 @@ def words_of(line: str) -> Column:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, key, n`` (number of words) and ``bits`` (SimHash) of every line
-    that is compared. Lines of over ``LONGEST`` different words have no SimHash and only match their
-    exact copies."""
-    lines = text_lines(docs).select("doc_id", "line_no", "key", words_of("line").alias("words"))
-    # A word counts once: separators and refrains would otherwise outvote all the others.
-    own = F.array_distinct("words")
-    lines = lines.select("doc_id", "line_no", "key", F.size("words").alias("n"), own.alias("words"))
-    lines = lines.select("*", F.size("words").alias("voters"))
-    # The outer form keeps Spark from splitting each line once more to look for empty ones.
-    words = lines.select("doc_id", "line_no", "key", "n", "voters", F.explode_outer("words").alias("w"))
-    counted = F.when(F.col("voters") <= LONGEST, F.xxhash64("w")).otherwise(0)
-    hashed = words.select("doc_id", "line_no", "key", "n", "voters", counted.alias("h"))
-    # Multiplying copies four bits so that each comes to lie at the foot of its own field.
-    spread = lambda i: (F.shiftright("h", 4 * i).bitwiseAND(F.lit(15)) * F.lit(SPREAD)).bitwiseAND(F.lit(ONES))
-    counts = [F.sum(spread(i)).alias(f"f{i}") for i in range(BLOCK)]
-    summed = hashed.groupBy("doc_id", "line_no", "key", "n", "voters").agg(*counts).where(F.col("n") >= MIN_WORDS)
-    # This sum reaches a field's top bit where more than half of the words have the bit.
-    lift = (F.lit(LONGEST) - F.shiftright("voters", 1)) * F.lit(ONES)
-    bits = F.lit(0).cast("long")
-    for i in range(BLOCK):
-        top = F.shiftright(F.col(f"f{i}") + lift, BLOCK - 1).bitwiseAND(F.lit(ONES))
-        bits = bits.bitwiseOR(F.shiftleft(top, i))
-    bits = F.when(F.col("voters") <= LONGEST, bits).otherwise(F.shiftrightunsigned("key", 4))
-    return summed.select("doc_id", "line_no", "key", "n", bits.alias("bits"))
+    """``doc_id, line_no, key, n`` (number of words) of every line, the words it holds as
+    bits of ``low`` and ``high``, its ``code`` of one character a word, and its runs of words, ``t0`` and on (null where it has fewer)."""
+    top = F.lit(-(1 << 63))
+    # Negative codes sort first: they stand for longer words and for runs that hold one.
+    code = lambda w: F.when(F.length(w) > SHORT_WORD, F.xxhash64(w).bitwiseOR(top)).otherwise(F.xxhash64(w).bitwiseAND(F.lit((1 << 63) - 1)))
+    lines = text_lines(docs).select("doc_id", "line_no", "key", F.transform(words_of("line"), code).alias("words"))
+    lines = lines.select("*", F.size("words").alias("n"))
+    # One character per word is enough to count changed words.
+    short = F.array_join(F.transform("words", lambda w: F.char(F.pmod(w, F.lit(127)) + 1)), "")
+
+    def run(*words: Column) -> Column:
+        sign = words[0]
+        for w in words[1:]:
+            sign = sign.bitwiseOR(w)
+        return F.shiftrightunsigned(F.xxhash64(*words), 1).bitwiseOR(sign.bitwiseAND(top))
+
+    at = lambda i: F.get("words", i)
+    triples = F.transform(F.slice("words", 1, F.greatest(F.col("n") - 2, F.lit(0))), lambda w, i: run(w, at(i + 1), at(i + 2)))
+    # A change of the middle word of five leaves no run of three: the words around it stand in.
+    around = F.when(F.col("n") == 5, F.array(run(*[at(F.lit(i)) for i in (0, 1, 3, 4)]))).otherwise(F.array().cast("array<bigint>"))
+    first = F.slice(F.sort_array(F.array_distinct(F.concat(triples, around))), 1, TRIPLES)
+
+    def held(half: int) -> Column:
+        def add(bits: Column, w: Column) -> Column:
+            own = F.shiftrightunsigned(w, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(half).cast("long"))
+            return bits.bitwiseOR(F.call_function("shiftleft", own, w.bitwiseAND(F.lit(63)).cast("int")))
+
+        return F.aggregate("words", F.lit(0).cast("long"), add)
+
+    found = lines.select("doc_id", "line_no", "key", "n", held(0).alias("low"), held(1).alias("high"), first.alias("first"), short.alias("code"))
+    return found.select("doc_id", "line_no", *LINE, "code", *[F.get("first", F.lit(i)).alias(f"t{i}") for i in range(TRIPLES)])
 
 
 def similar(a: str, b: str) -> Column:
     """Whether two codes are alike: edit distance at most a fifth of the longer one."""
     longer = F.greatest(F.length(a), F.length(b))
-    close_length = F.least(F.length(a), F.length(b)) >= SIMILARITY * longer
-    return close_length & (F.levenshtein(a, b) <= (1 - SIMILARITY) * longer)
+    return WORDS_PER_EDIT * F.levenshtein(a, b) <= longer
 
 
 def buckets(lines: DataFrame) -> DataFrame:
-    """Lines (``key, n, bits``, one row per key) in every bucket that they share with
-    others: ``band`` (the two blocks that its lines agree on), ``size``, and ``earlier``,
-    the ``NEIGHBOURS`` lines before this one in order of length."""
-    block = [F.shiftright("bits", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1)) for i in range(4)]
-    bands = [F.shiftleft(block[i], BLOCK).bitwiseOR(block[j]).bitwiseOR(F.lit(n << 2 * BLOCK)) for n, (i, j) in enumerate(PAIRS)]
-    banded = lines.select("key", "bits", "n", F.explode(F.array(*bands)).alias("band"))
+    """Lines (one row per key, as ``sketches`` has them) in every bucket that they share with
+    others: ``band`` (the run of words that its lines hold), ``size``, the line ``x``, and
+    ``earlier``, the ``NEIGHBOURS`` lines before this one in order of length."""
+    banded = lines.select("key", F.explode(F.array(*[f"t{i}" for i in range(TRIPLES)])).alias("band")).where("band is not null")
     own = Window.partitionBy("band")
-    earlier = F.array(*[F.lag(F.struct("key", "bits", "n"), i).over(own.orderBy("n", "key")) for i in range(1, NEIGHBOURS + 1)])
-    return banded.select("*", earlier.alias("earlier"), F.count(F.lit(1)).over(own).alias("size")).where("size > 1")
+    shared = banded.withColumn("size", F.count(F.lit(1)).over(own)).where("size > 1")
+    shared = shared.join(lines.select("key", F.struct(*LINE).alias("x")), "key")
+    earlier = F.array(*[F.lag("x", i).over(own.orderBy("x.n", "key")) for i in range(1, NEIGHBOURS + 1)])
+    return shared.select("band", "size", "x", earlier.alias("earlier"))
 
 
 def likely(pairs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of lines (structs ``x`` and ``y``) with similar bits and lengths."""
-    near = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= MAX_BITS
-    near &= F.least("x.n", "y.n") >= SIMILARITY * F.greatest("x.n", "y.n")
+    """The pairs ``a, b`` of lines (structs ``x`` and ``y``) that may be alike: each word that
+    only one of them holds takes an edit, so too many such words rule a pair out."""
+    longer = F.greatest("x.n", "y.n")
+    near = WORDS_PER_EDIT * (longer - F.least("x.n", "y.n")) <= longer
+    for one, other in (("x", "y"), ("y", "x")):
+        only = [F.bit_count(F.col(f"{one}.{c}").bitwiseAND(F.bitwise_not(f"{other}.{c}"))) for c in ("low", "high")]
+        near &= WORDS_PER_EDIT * (only[0] + only[1]) <= longer
     return pairs.where(near).select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose words are similar."""
-    # One character per word is enough to count changed words.
-    code = F.array_join(F.transform(words_of("line"), lambda w: F.char(F.pmod(F.hash(w), F.lit(255)) + 1)), "")
+def confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs whose words, by the codes in ``rows``, are similar."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    found = text_lines(docs).select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    codes = found.select("key", code.alias("code")).checkpoint()
+    codes = rows.select("key", "code").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("code").alias("code")).checkpoint()
     left, right = codes.toDF("a", "code_a"), codes.toDF("b", "code_b")
     return pairs.join(left, "a").join(right, "b").where(similar("code_a", "code_b")).select("a", "b")
 
 
 def apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Likely pairs that the neighbours in ``shared`` buckets left out and whose lines are
-    not in one group yet. The half of the bits that a bucket leaves open is cut in three:
-    lines within ``MAX_BITS`` agree on one part, so unlike lines of a bucket rarely meet."""
-    crowded = shared.where(F.col("size") > NEIGHBOURS + 1).join(groups.withColumnRenamed("id", "key"), "key", "left")
-    crowded = crowded.select("band", "key", "bits", "n", F.coalesce("group", "key").alias("group"))
-    several = crowded.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    block = lambda i: F.shiftright("bits", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1))
-    others = [[i for i in range(4) if i not in pair] for pair in PAIRS]
-    open_bits = F.array(*[F.shiftleft(block(i), BLOCK).bitwiseOR(block(j)) for i, j in others])
+    not in one group yet."""
+    crowded = shared.where(F.col("size") > NEIGHBOURS + 1).select("band", "x", F.col("x.key").alias("key"))
+    crowded = crowded.join(groups.withColumnRenamed("id", "key"), "key", "left")
+    crowded = crowded.select("band", "x", F.coalesce("group", "key").alias("group"))
+    several = crowded.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     left = crowded.join(several.select("band"), "band", "left_semi")
-    left = left.withColumn("open", F.get(open_bits, F.shiftright("band", 2 * BLOCK).cast("int")))
-    parts = F.array(*[F.shiftright("open", 10 * i).bitwiseAND(F.lit(1023)) for i in range(3)])
-    left = left.select("band", "group", F.struct("key", "bits", "n").alias("x"), F.posexplode(parts).alias("part", "value"))
     right = left.withColumnsRenamed({"x": "y", "group": "other"})
-    return likely(left.join(right, ["band", "part", "value"]).where("group < other"))
+    return likely(left.join(right, "band").where("group < other"))
 
 
-def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id, group`` of lines (``key, n, bits``, one row per key) with similar ones in ``docs``.
+def line_groups(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """``id, group`` of lines (one row per key) with similar ones; ``rows`` has their codes.
 
     Each line is compared with its neighbours in every bucket, which joins the many
     variants of a line without comparing each with each. Where a larger bucket still holds
     several groups, their lines are compared with each other too, so no link is lost.
     """
     shared = buckets(lines).checkpoint()
-    close = shared.select(F.struct("key", "bits", "n").alias("x"), F.explode("earlier").alias("y")).where("y is not null")
-    links = confirmed(likely(close).checkpoint(), docs)
+    close = shared.select("x", F.explode("earlier").alias("y")).where("y is not null")
+    links = confirmed(likely(close).checkpoint(), rows)
     groups = connected(links).checkpoint()
-    more = confirmed(apart(shared, groups).checkpoint(), docs)
+    more = confirmed(apart(shared, groups).checkpoint(), rows)
     # Groups that these links join become one; a line without a group stands for itself.
     left, right = groups.toDF("a", "x"), groups.toDF("b", "y")
     between = more.join(left, "a", "left").join(right, "b", "left")
@@ -149,13 +148,12 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id`` and ``gone``, the numbers of its lines that stand elsewhere already.
     ``folder`` is a new folder on shared storage for the lines' sketches."""
     sketches(docs).write.parquet(folder)
-    rows = docs.sparkSession.read.parquet(folder)
-    keys = rows.groupBy("key").agg(
-        F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n"), F.min("n").alias("words"), F.min("bits").alias("bits")
-    )
-    lines = keys.select("key", F.col("words").alias("n"), "bits")
-    groups = line_groups(lines, docs).withColumnRenamed("id", "key")
-    repeated = keys.join(groups, "key", "left").where("n > 1 or group is not null")
+    rows = docs.sparkSession.read.parquet(folder).where(F.col("n") >= MIN_WORDS)
+    sketch = [c for c in rows.columns if c not in ("doc_id", "line_no", "key", "code")]
+    keys = rows.groupBy("key").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies"), *[F.min(c).alias(c) for c in sketch])
+    lines = keys.select("key", *sketch)
+    groups = line_groups(lines, rows).withColumnRenamed("id", "key")
+    repeated = keys.join(groups, "key", "left").where("copies > 1 or group is not null")
     repeated = repeated.select("key", "doc", F.coalesce("group", "key").alias("group"))
     owners = repeated.groupBy("group").agg(F.min("doc").alias("owner"))
     found = rows.select("doc_id", "line_no", "key").join(repeated.select("key", "group"), "key").join(owners, "group")
