@@ -102,6 +102,23 @@ def test_near_duplicate_classes_equal_all_pairs(spark, docs, texts):
     assert got == want
 
 
+@pytest.mark.parametrize("size", [10_000, 4])
+def test_every_link_between_variants_is_found(spark, monkeypatch, size):
+    monkeypatch.setattr(jaccard, "SLICE", size)
+    rng = random.Random(3)
+    rows = []
+    for group in range(12):
+        words = sentence(rng, 300).split()
+        for i in range(10):
+            own = [f"new{rng.random()}" if rng.random() < 0.012 else w for w in words]
+            rows.append((10 * group + i, " ".join(own), "", "", 0))
+    sets = [{*jaccard.shingles(r[1], jaccard.WordCodes()).tolist()} for r in rows]
+    linked = lambda i, j: i != j and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+    want = {i: sum(linked(i, j) for j in range(len(sets))) for i in range(len(sets))}
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, DOCS), fresh_dir(spark, "t")).collect()
+    assert {r.doc_id: r.n_links for r in got} == want and 100 < sum(want.values()) < 1000
+
+
 def test_one_occurrence_of_each_line_stays(spark, docs, texts):
     cut = lines.remove_lines(docs, fresh_dir(spark, "t"))
     assert cut.columns == [*docs.columns, "n_lines", "n_removed"]

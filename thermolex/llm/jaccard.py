@@ -26,13 +26,16 @@ SIMILARITY = 0.8
 RUNS = 10
 STEPS = 3
 SMALL_BUCKET = 200
-# Sets of a bucket that one task compares at a time, when no step splits it further.
+# A bucket that no step splits further is compared in slices of about so many sets, each
+# with each.
 SLICE = 10_000
 # Bytes of a set's sketch; two sketches agree on about the sets' similarity of them.
 SKETCH = 128
 # The sketch's error is 0.035 at a similarity of 0.8: this margin is over three times that.
 MARGIN = 0.12
 CACHE_ENTRIES = 400_000
+# Pairs that a task gathers before it sends them on.
+PAIRS_PER_BATCH = 500_000
 
 U = np.uint64
 _random = np.random.default_rng(5)
@@ -96,24 +99,16 @@ def paths(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, copy_of binary, path array<long>, sketch binary")
 
 
-def forest(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The links of a bucket's maximum spanning forest by sketch similarity, down to what
-    may still be similar. Whatever similar pairs connect, these links connect: a link is
-    only left out where a chain of more similar pairs joins the same two sets."""
-    order = np.argsort(ids)
-    ids, sketches = ids[order], sketches[order]
-    best, partner = np.zeros(len(ids)), np.zeros(len(ids), int)
-    left = np.ones(len(ids), bool)
-    new = 0
-    for _ in range(len(ids) - 1):
-        left[new] = False
-        alike = (sketches == sketches[new]).mean(axis=1)
-        closer = alike > best
-        best[closer], partner[closer] = alike[closer], new
-        new = int(np.where(left, best, -1.0).argmax())
-        if best[new] >= SIMILARITY - MARGIN:
-            a, b = int(ids[partner[new]]), int(ids[new])
-            yield min(a, b), max(a, b)
+def alike(ids: np.ndarray, sides: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of a bucket whose sketches allow that they are similar. Where two slices
+    meet, ``sides`` 1 and 2, only pairs across them count."""
+    for i in range(len(ids) - 1):
+        close = (sketches[i + 1 :] == sketches[i]).mean(axis=1) >= SIMILARITY - MARGIN
+        if sides[i]:
+            close &= sides[i + 1 :] != sides[i]
+        others = ids[i + 1 :][close]
+        if len(others):
+            yield np.minimum(others, ids[i]), np.maximum(others, ids[i])
 
 
 def candidates(sets: DataFrame) -> DataFrame:
@@ -128,37 +123,43 @@ def candidates(sets: DataFrame) -> DataFrame:
         if n < STEPS:
             deeper = F.when(F.col("size") > SMALL_BUCKET, F.xxhash64("bucket", f"s{n}")).otherwise(F.col("bucket"))
             rows = rows.withColumn("bucket", deeper).drop("size")
-    # A bucket that no step splits holds many variants of one text: it is dealt out, twice
-    # in different ways, so that the parts stay connected.
+    # Every slice of a large bucket meets every other one, and itself, in a bucket of its own.
     parts = F.ceil(F.col("size") / SLICE)
-    deals = F.when(parts > 1, F.array(F.pmod(F.xxhash64("id"), parts), parts + F.pmod(F.xxhash64("run", "id"), parts)))
-    rows = rows.select(F.explode(F.coalesce(deals, F.array(F.lit(0).cast("long")))).alias("part"), "bucket", "id")
-    rows = rows.select(F.xxhash64("bucket", "part").alias("bucket"), "id").join(sets.select("id", "sketch"), "id")
-    rows = rows.select("bucket", "id", "sketch")
+    rows = rows.select("bucket", "id", F.pmod(F.xxhash64("id"), parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    met = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    rows = rows.select(met.alias("bucket"), "id", side.alias("side")).join(sets.select("id", "sketch"), "id")
+    rows = rows.select("bucket", "id", "side", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
-        def links(bucket: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
+        def links(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
             edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
-            several = np.flatnonzero(np.diff(edges) > 1)
-            found = [link for i in several for link in forest(ids[edges[i] : edges[i + 1]], sketches[edges[i] : edges[i + 1]])]
-            pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            found, count = [], 0
+            for i in np.flatnonzero(np.diff(edges) > 1):
+                for pair in alike(*[c[edges[i] : edges[i + 1]] for c in columns]):
+                    found.append(pair)
+                    count += len(pair[0])
+                    if count >= PAIRS_PER_BATCH:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
+                        found, count = [], 0
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, SKETCH)
-            held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy(), sketches))
+            sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, SKETCH)
+            held.append((*[batch.column(i).to_numpy() for i in range(3)], sketches))
             if held[-1][0][-1] == held[0][0][0]:
                 continue  # one bucket so far
-            bucket, ids, sketches = map(np.concatenate, zip(*held))
-            last = int(np.searchsorted(bucket, bucket[-1]))  # it may go on in the next batch
-            yield links(bucket[:last], ids[:last], sketches[:last])
-            held = [(bucket[last:], ids[last:], sketches[last:])]
+            columns = [np.concatenate(c) for c in zip(*held)]
+            last = int(np.searchsorted(columns[0], columns[0][-1]))  # it may go on in the next batch
+            yield from links(*[c[:last] for c in columns])
+            held = [tuple(c[last:] for c in columns)]
         if held:
-            yield links(*map(np.concatenate, zip(*held)))
+            yield from links(*map(np.concatenate, zip(*held)))
 
     partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.repartition(partitions, "bucket").sortWithinPartitions("bucket")
@@ -194,9 +195,7 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, class_id`` (the least id among the documents that are linked, directly or
     through others) and ``n_links`` of every document.
 
-    ``n_links`` counts the document's exact copies and the links confirmed for its text;
-    where many variants of a text exist, they are linked through few of them, not each
-    with each. ``doc_id`` (long) must be unique; rows that repeat exactly count as copies.
+    ``n_links`` counts the document's exact copies and all links confirmed for its text. ``doc_id`` (long) must be unique; rows that repeat exactly count as copies.
     Null and blank texts are alone. ``folder`` is a new folder on shared storage.
     """
     spark = docs.sparkSession
