@@ -90,6 +90,18 @@ def test_common_anchors_are_compared_window_by_window(spark):
     assert found["n_removed"][0] == 0 and (found["n_removed"][7:] >= len(passage) - 6).all()
 
 
+def test_quotes_from_a_text_that_repeats_a_phrase_are_found(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(12):
+        phrase = sentence(rng, 12)[:42]
+        places = [sentence(rng, 8)[:30] + phrase + sentence(rng, 8)[:30] for _ in range(130)]
+        rows += [(i, "".join(places), "", "", 0), (100 + i, f"{i}<{places[50][22:80]}>{i}", "", "", 0)]
+    table = spark.createDataFrame(rows, DOCS).coalesce(1)
+    found = {r.doc_id: r.n_removed for r in repeats.remove_repeats(table, fresh_dir(spark, "t")).collect()}
+    assert [found[100 + i] for i in range(12)] == [58] * 12
+
+
 def test_near_duplicate_classes_equal_all_pairs(spark, docs, texts):
     got = {r.doc_id: r.class_id for r in jaccard.near_duplicates(docs, fresh_dir(spark, "t")).collect()}
     sets = {i: frozenset(jaccard.shingles(t or "", jaccard.WordCodes()).tolist()) for i, t in texts.items()}

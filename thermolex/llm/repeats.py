@@ -201,7 +201,8 @@ def _settle_runs(texts: DataFrame, buckets: int) -> DataFrame:
             starts, group = np.flatnonzero(new_anchor), np.cumsum(new_anchor) - 1
             names = np.add.reduceat(new_name.astype(np.int64), starts)
             shared = (names > 1) & (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))
-            state = np.where(shared, np.where(names >= RUNS_PER_ANCHOR, COMMON, OPEN), -1)[group]
+            # Of a common anchor, runs of other documents may have stayed where they were found.
+            state = np.where(names >= RUNS_PER_ANCHOR, COMMON, np.where(shared, OPEN, -1))[group]
             state[doc > _first(new_name, doc)] = SETTLED
         marked = state >= 0
         found = (doc[marked], begin[marked], size[marked], state[marked], np.where(state == OPEN, anchor, U(0))[marked])
