@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermolex.llm import bpe, chat, jaccard, lines, neighbours, packing, quality, repeats, toxicity, urls
+from thermolex.llm import bpe, chat, clusters, jaccard, lines, neighbours, packing, quality, repeats, resampling, toxicity, urls
 from thermolex.session import fresh_dir
 
 
@@ -123,3 +123,29 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return jaccard.near_duplicates(docs, fresh_dir(spark, "shingles"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a tenth of the documents, preferring those whose words are those of the
+    benchmark texts."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resampling.resample(docs, target, fresh_dir(spark, "resampled"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how tight its cluster and the whole split are
+    and a digest of its centroid, to compare runs."""
+    found = clusters.cluster(spark.read.parquet(f"{data_dir}/embeddings.parquet"), fresh_dir(spark, "clusters"))
+    inertia = found.members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    # A row per centroid: small, whatever the number of vectors.
+    summary = found.centroids.join(inertia, "cluster").select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).try_cast("long").alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    return found.members.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
