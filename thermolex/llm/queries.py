@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermolex.llm import bpe, chat, clusters, jaccard, lines, neighbours, packing, quality, repeats, resampling, toxicity, urls
+from thermolex.llm import bpe, chat, clusters, jaccard, language_model, lines, neighbours, packing, quality, repeats, resampling, toxicity, urls
 from thermolex.session import fresh_dir
 
 
@@ -149,3 +149,12 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.members.join(F.broadcast(summary), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of them; the last seventh
+    shows how well the model does on unseen text."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score(docs, ~unseen, fresh_dir(spark, "likelihoods"))
+    return scored.select("doc_id", F.coalesce(unseen, F.lit(False)).alias("held_out"), *scored.columns[1:])
