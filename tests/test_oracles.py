@@ -7,7 +7,20 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_views, rows_of_duck, rows_of_spark
-from thermolex.plans import analytics, batch, capitals, readings, saved_counts, steps, temperature, words
+from thermolex.plans import (
+    analytics,
+    batch,
+    capitals,
+    cities,
+    history,
+    readings,
+    saved_counts,
+    series,
+    steps,
+    temperature,
+    vocabulary,
+    words,
+)
 
 CASES = {
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
@@ -76,6 +89,14 @@ CASES = {
     "temperature_quantiles_by_region": (
         analytics.temperature_quantiles_by_region, analytics.TEMPERATURE_QUANTILES_BY_REGION_SQL),
     "reading_gaps_by_city": (analytics.reading_gaps_by_city, analytics.READING_GAPS_BY_CITY_SQL),
+    "daily_series_filled": (series.daily_series_filled, series.DAILY_SERIES_FILLED_SQL),
+    "heat_waves_by_city": (series.heat_waves_by_city, series.HEAT_WAVES_BY_CITY_SQL),
+    "suspect_readings": (series.suspect_readings, series.SUSPECT_READINGS_SQL),
+    "yearly_mean_revisions": (history.yearly_mean_revisions, history.YEARLY_MEAN_REVISIONS_SQL),
+    "readings_history": (history.readings_history, history.READINGS_HISTORY_SQL),
+    "city_name_repairs": (cities.city_name_repairs, cities.CITY_NAME_REPAIRS_SQL),
+    "distinctive_words_per_file": (vocabulary.distinctive_words_per_file, vocabulary.DISTINCTIVE_WORDS_PER_FILE_SQL),
+    "ranked_line_search": (vocabulary.ranked_line_search, vocabulary.RANKED_LINE_SEARCH_SQL),
     "scan_text": (steps.scan_text, steps.SCAN_TEXT_SQL),
     "scan_readings": (steps.scan_readings, steps.SCAN_READINGS_SQL),
     "scan_capitals": (steps.scan_capitals, steps.SCAN_CAPITALS_SQL),

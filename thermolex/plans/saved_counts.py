@@ -44,11 +44,18 @@ def top_words_from_saved_counts(spark: SparkSession, data_dir: str, n: int = 10)
     return most_frequent(totals, n)
 
 
+def read_saved_runs(spark: SparkSession, path: str) -> DataFrame:
+    """``word, cnt, run_name`` from the ``word<TAB>count`` files of saved runs below
+    ``path``. A run is named by the folder that holds its files, so a file that was copied
+    inside it repeats the run's rows and does not count as another run. Lines that lost
+    their tab have no count."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    return read_counts_tsv(spark, path).select("word", "cnt", folder.alias("run_name"))
+
+
 def top_words_from_saved_files(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
-    """The same ranking over saved ``word<TAB>count`` files read with their two-column
-    schema; each file (part) counts as one run."""
-    rows = read_counts_tsv(spark, path).withColumn("run_name", F.col("_metadata.file_path"))
-    return most_frequent(merge_counts(rows).select("word", "cnt"), n)
+    """The same ranking over the files of saved runs (see :func:`read_saved_runs`)."""
+    return most_frequent(merge_counts(read_saved_runs(spark, path)).select("word", "cnt"), n)
 
 
 # --- running totals ---------------------------------------------------------------------

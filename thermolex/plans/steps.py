@@ -21,7 +21,7 @@ from thermolex.plans.capitals import capital_names, lookup_rows
 from thermolex.plans.temperature import DEFAULT_REGION, DELIVERED_ROWS_SQL, delivered_rows, observed_metrics
 from thermolex.plans.words import DEFAULT_TERMS, WORDS_SQL, corpus, count_words, most_frequent
 from thermolex.session import fresh_dir
-from thermolex.sources.delimited import read_counts_tsv, write_tsv
+from thermolex.sources.delimited import read_counts_tsv, write_table, write_tsv
 from thermolex.sources.tables import read_capital_list, read_city_temps, read_saved_word_counts
 
 # The eight positional fields of a delivered readings line.
@@ -88,22 +88,17 @@ def drop_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir).where(F.col("t").isNotNull() & (F.col("t") != F.lit(SENTINEL)))
 
 
-def drop_unparsable_observed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Observation]:
-    """Non-header readings whose temperature is a number, and an observation that
-    counts the rows skipped (``unparsable_rows``) once the result has been computed."""
+def drop_unparsable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Non-header readings whose temperature is a number, written as a table (``rows`` in
+    the output folder). How many rows were skipped is stored beside it (``skipped``),
+    counted in the same pass."""
+    base = out_dir or fresh_dir(spark, "drop_unparsable")
     obs = Observation("drop_unparsable")
-    rows = _parsed(spark, data_dir).observe(obs, F.count_if(F.col("t").isNull()).alias("unparsable_rows"))
-    return rows.where(F.col("t").isNotNull()), obs
-
-
-def drop_unparsable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-header readings whose temperature is a number."""
-    return drop_unparsable_observed(spark, data_dir)[0]
-
-
-def unparsable_count(observation: Observation) -> int:
-    """The diagnostic of :func:`drop_unparsable_observed` after its result was computed."""
-    return int(observed_metrics(observation).get("unparsable_rows", 0))
+    rows = _parsed(spark, data_dir).observe(obs, F.count_if(F.col("t").isNull()).alias("skipped"))
+    write_table(rows.where(F.col("t").isNotNull()), f"{base}/rows")
+    skipped = int(observed_metrics(obs).get("skipped", 0))
+    write_table(spark.createDataFrame([(skipped,)], "skipped bigint").coalesce(1), f"{base}/skipped")
+    return spark.read.parquet(f"{base}/rows")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
