@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermolex.operators.dedup import latest_per_key
-from thermolex.sources.fs import is_complete, list_children, path_exists, touch
+from thermolex.sources.fs import is_complete, list_children, path_exists, remove, touch
 
 APPLIED = "_APPLIED"
 
@@ -48,9 +48,9 @@ def upsert(
     not the table. Without one the whole table is rewritten, which suits small tables.
 
     Merged rows are first written to a folder of their own beside the table
-    (``<table>_merges/<number>``) and then put in place. If that is interrupted, the next
-    upsert puts them in place first, so no stored row is lost. Applying the same updates
-    twice leaves the table as after the first time.
+    (``<table>_merges/<number>``), then put in place, and the folder goes. If that is
+    interrupted, the next upsert puts them in place first, so no stored row is lost.
+    Applying the same updates twice leaves the table as after the first time.
     """
     part = [partition_col] if partition_col else []
     columns = [*keys, *order, *values, *part]
@@ -72,6 +72,8 @@ def upsert(
         touched = [row[0] for row in incoming.select(partition_col).distinct().collect()]
         stored = stored.where(F.col(partition_col).isin(touched))
     merged = latest_per_key(stored.unionByName(incoming), [*keys, *part], order, values).select(*columns)
-    merge = f"{merges}/{len(earlier):08d}"
+    merge = f"{merges}/{int(earlier[-1]) + 1 if earlier else 0:08d}"
     _write(merged, merge, partition_col)
     _apply(spark, merge, table_dir, schema, partition_col)
+    # The table holds its rows now. Only one that was interrupted stays behind.
+    remove(spark, merge)

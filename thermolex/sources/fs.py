@@ -35,3 +35,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder. Only for one that the caller made itself and needs no more."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
