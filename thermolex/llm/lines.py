@@ -17,8 +17,12 @@ from thermolex.llm.components import connected
 
 # Of so many words of the longer line, one may be changed. Whole numbers keep the limit exact.
 WORDS_PER_EDIT = 5
-# Shorter lines, such as headings and dates, recur by nature and always stay.
+# Shorter lines go only if they are equal and have so many characters besides blanks. What
+# is shorter still, such as a heading or a date, recurs by nature and always stays.
 MIN_WORDS = 5
+MIN_CHARS = 20
+# Characters that stand for words: those that take two bytes.
+FIRST_CODE, CODES = 0x80, 0x780
 # Lines of up to 12 words are looked up by all their runs, which finds every pair. Of
 # longer pairs with a fifth of their words replaced at random, over 99 % share one of these.
 TRIPLES = 10
@@ -43,14 +47,17 @@ def words_of(line: str) -> Column:
 
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, key, n`` (number of words) of every line, the words it holds as
-    bits of ``low`` and ``high``, its ``code`` of one character a word, and its runs of words, ``t0`` and on (null where it has fewer)."""
+    bits of ``low`` and ``high``, its ``code`` of one character a word, its ``chars`` besides
+    blanks, and its runs of words, ``t0`` and on (null where it has fewer)."""
     top = F.lit(-(1 << 63))
     # Negative codes sort first: they stand for longer words and for runs that hold one.
     code = lambda w: F.when(F.length(w) > SHORT_WORD, F.xxhash64(w).bitwiseOR(top)).otherwise(F.xxhash64(w).bitwiseAND(F.lit((1 << 63) - 1)))
-    lines = text_lines(docs).select("doc_id", "line_no", "key", F.transform(words_of("line"), code).alias("words"))
+    chars = F.length(F.replace("line", F.lit(" "), F.lit(""))).alias("chars")
+    lines = text_lines(docs).select("doc_id", "line_no", "key", chars, F.transform(words_of("line"), code).alias("words"))
     lines = lines.select("*", F.size("words").alias("n"))
-    # One character per word is enough to count changed words.
-    short = F.array_join(F.transform("words", lambda w: F.char(F.pmod(w, F.lit(127)) + 1)), "")
+    # One character per word, of many, is enough to count changed words.
+    numbers = F.transform("words", lambda w: F.lpad(F.hex(F.pmod(w, F.lit(CODES)) + FIRST_CODE), 4, "0"))
+    short = F.decode(F.unhex(F.array_join(numbers, "")), "UTF-16BE")
 
     def run(*words: Column) -> Column:
         sign = words[0]
@@ -63,6 +70,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     # A change of the middle word of five leaves no run of three: the words around it stand in.
     around = F.when(F.col("n") == 5, F.array(run(*[at(F.lit(i)) for i in (0, 1, 3, 4)]))).otherwise(F.array().cast("array<bigint>"))
     first = F.slice(F.sort_array(F.array_distinct(F.concat(triples, around))), 1, TRIPLES)
+    first = F.when(F.col("n") >= MIN_WORDS, first)
 
     def held(half: int) -> Column:
         def add(bits: Column, w: Column) -> Column:
@@ -71,8 +79,8 @@ def sketches(docs: DataFrame) -> DataFrame:
 
         return F.aggregate("words", F.lit(0).cast("long"), add)
 
-    found = lines.select("doc_id", "line_no", "key", "n", held(0).alias("low"), held(1).alias("high"), first.alias("first"), short.alias("code"))
-    return found.select("doc_id", "line_no", *LINE, "code", *[F.get("first", F.lit(i)).alias(f"t{i}") for i in range(TRIPLES)])
+    found = lines.select("doc_id", "line_no", "key", "n", "chars", held(0).alias("low"), held(1).alias("high"), first.alias("first"), short.alias("code"))
+    return found.select("doc_id", "line_no", *LINE, "code", "chars", *[F.get("first", F.lit(i)).alias(f"t{i}") for i in range(TRIPLES)])
 
 
 def similar(a: str, b: str) -> Column:
@@ -148,8 +156,8 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id`` and ``gone``, the numbers of its lines that stand elsewhere already.
     ``folder`` is a new folder on shared storage for the lines' sketches."""
     sketches(docs).write.parquet(folder)
-    rows = docs.sparkSession.read.parquet(folder).where(F.col("n") >= MIN_WORDS)
-    sketch = [c for c in rows.columns if c not in ("doc_id", "line_no", "key", "code")]
+    rows = docs.sparkSession.read.parquet(folder).where((F.col("n") >= MIN_WORDS) | (F.col("chars") >= MIN_CHARS))
+    sketch = [c for c in rows.columns if c not in ("doc_id", "line_no", "key", "code", "chars")]
     keys = rows.groupBy("key").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies"), *[F.min(c).alias(c) for c in sketch])
     lines = keys.select("key", *sketch)
     groups = line_groups(lines, rows).withColumnRenamed("id", "key")
@@ -167,8 +175,9 @@ def remove_lines(docs: DataFrame, folder: str) -> DataFrame:
     ``n_removed`` after them.
 
     ``doc_id`` decides which occurrence is first and must be unique; rows that repeat
-    exactly are treated alike. Null and empty texts stay as they are, and so do lines of
-    fewer than ``MIN_WORDS`` words. Extra columns may have any names.
+    exactly are treated alike. Null and empty texts stay as they are, and so do lines under
+    ``MIN_WORDS`` words that have no equal or under ``MIN_CHARS`` characters. Extra columns
+    may have any names.
     """
     whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"))
     gone = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null"), folder)
