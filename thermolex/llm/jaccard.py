@@ -195,7 +195,8 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, class_id`` (the least id among the documents that are linked, directly or
     through others) and ``n_links`` of every document.
 
-    ``n_links`` counts the document's exact copies and all links confirmed for its text. ``doc_id`` (long) must be unique; rows that repeat exactly count as copies.
+    ``n_links`` counts the other documents that are linked to this one, exact copies among
+    them. ``doc_id`` (long) must be unique; rows that repeat exactly count as copies.
     Null and blank texts are alone. ``folder`` is a new folder on shared storage.
     """
     spark = docs.sparkSession
@@ -207,7 +208,10 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     ).checkpoint()
     links = confirmed(texts, candidates(sets).checkpoint()).checkpoint()
     groups = connected(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    # A link to a text counts once for each document that holds the text.
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    holders = sets.select(F.col("id").alias("b"), F.col("copies").alias("holders"))
+    degrees = ends.join(holders, "b").groupBy(F.col("a").alias("id")).agg(F.sum("holders").alias("links"))
     classes = sets.select("copy_of", "id", "copies").join(groups, "id", "left").join(degrees, "id", "left")
     classes = classes.select(
         "copy_of",
