@@ -166,7 +166,8 @@ def pack(pieces: DataFrame, groups: int, capacity: Capacity = Capacity()) -> Dat
     return dealt.groupBy("_group").applyInArrow(run, f"{names}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity()) -> DataFrame:
-    """Tokenises and packs every document; one row per piece with its place."""
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity(), with_ids: bool = False) -> DataFrame:
+    """Tokenises and packs every document; one row per piece with its place and, if wanted,
+    its token ids."""
     groups = max(1, ceil(docs.count() / DOCUMENTS_PER_TASK))
-    return pack(token_pieces(docs, tokenizer, capacity.tokens), groups, capacity)
+    return pack(token_pieces(docs, tokenizer, capacity.tokens, with_ids=with_ids), groups, capacity)
