@@ -30,8 +30,6 @@ TRAINING_ROWS = 50_000
 SLOTS = 1 << 21
 BEGINNINGS = (4, 6, 8)
 PRIOR_DOCUMENTS = 2.0
-# Words seen in fewer documents, none of them toxic, count as unseen.
-LEAST_CLEAN = 3
 # Taken from every token's score, so that harmless text scores below zero.
 DRIFT = 1.0
 CACHE_ENTRIES = 400_000
@@ -159,9 +157,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     sample = _sampled(docs, labels)
     table = sample.where("not calibrates").mapInArrow(count, "slot long, clean long, toxic long").groupBy("slot")
     table = table.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    table = table.where((F.col("toxic") > 0) | (F.col("clean") >= LEAST_CLEAN)).toPandas()
     counts = np.zeros((2, SLOTS + 1), np.float32)
-    counts[:, table["slot"]] = table[["clean", "toxic"]].to_numpy().T
+    # As columns, and narrow ones: the driver holds a row per slot, whatever the corpus.
+    narrow = table.select(*[F.col(c).cast("int").alias(c) for c in ("slot", "clean", "toxic")])
+    for batch in narrow.toArrow().to_batches():
+        slot, *own = (column.to_numpy() for column in batch.columns)
+        counts[:, slot] = own
     documents = counts[:, SLOTS]
     model = Model(counts[0, :SLOTS], counts[1, :SLOTS], float(documents[1] / max(1.0, documents.sum())))
     if not 0 < model.base < 1:
