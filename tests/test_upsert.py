@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from thermolex.operators import upsert as module
@@ -36,3 +38,10 @@ def test_an_empty_first_load_leaves_a_table_that_later_loads_fill(spark, tmp_out
     merge(spark, tmp_out, [])
     merge(spark, tmp_out, [("a", 1, 1)])
     assert stored(spark, tmp_out) == [("a", 1)]
+
+
+def test_many_loads_leave_no_merges_behind(spark, tmp_out):
+    for i in range(5):
+        merge(spark, tmp_out, [("a", i, 1), (f"k{i}", i, i % 2)])
+    assert stored(spark, tmp_out) == [("a", 4), *[(f"k{i}", i) for i in range(5)]]
+    assert os.listdir(f"{tmp_out}_merges") == []
