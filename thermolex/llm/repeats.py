@@ -31,9 +31,11 @@ from thermolex.llm.batches import text_slices
 
 LENGTH = 50
 GRAM = 16
-# Bytes hashed at a time, and rows that a task gathers before it sends them on.
-BLOCK = 1 << 20
-ROWS_PER_FLUSH = 1_500_000
+# Bytes hashed at a time, characters of text held at a time, and rows that a task gathers
+# before it sends them on.
+BLOCK = 1 << 18
+SLICE_CHARS = 1_000_000
+ROWS_PER_FLUSH = 500_000
 # An anchor with more different runs than this is common: its runs meet window by window.
 RUNS_PER_ANCHOR = 64
 # Bits kept of anchors and of run names, which only count together; windows keep all.
@@ -165,7 +167,7 @@ def _settle_runs(texts: DataFrame, buckets: int) -> DataFrame:
     """Step 1: marks for runs that are repeated as a whole, or may be in part."""
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows, slice_texts in text_slices(batches):
+        for rows, slice_texts in text_slices(batches, max_chars=SLICE_CHARS):
             ids = rows.column(0).to_numpy()
             for data, text_of, place in _blocks([t.encode() for t in slice_texts]):
                 anchor, name, begin, size = runs(data, text_of)
@@ -299,7 +301,7 @@ def _packed(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
-        for rows, slice_texts in text_slices(batches):
+        for rows, slice_texts in text_slices(batches, max_chars=SLICE_CHARS):
             packed = pa.array([press.compress(t.encode()) for t in slice_texts], pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column(0), packed, *rows.columns[2:]], rows.schema.names)
 
