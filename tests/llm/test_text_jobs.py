@@ -114,9 +114,10 @@ def test_near_duplicate_classes_equal_all_pairs(spark, docs, texts):
     assert got == want
 
 
-@pytest.mark.parametrize("size", [10_000, 4])
-def test_every_link_between_variants_is_found(spark, monkeypatch, size):
+@pytest.mark.parametrize(("size", "block"), [(10_000, 4_000_000), (4, 4_000_000), (10_000, 1_000), (4, 1_000)])
+def test_every_link_between_variants_is_found(spark, monkeypatch, size, block):
     monkeypatch.setattr(jaccard, "SLICE", size)
+    monkeypatch.setattr(jaccard, "BLOCK_TOKENS", block)
     rng = random.Random(3)
     rows = []
     for group in range(12):

@@ -6,16 +6,22 @@ sampled tokens: at every step it joins the sets whose token of least hash is the
 Similar sets take the same step with a probability equal to their similarity. A bucket
 that is small enough is compared directly, a larger one is split by another step. Several
 independent runs bring the chance of missing a pair near zero.
+
+Pairs never leave the task that compares them, as a group of near copies has a number of
+pairs that grows with its square. A bucket yields one row per document: how many links it
+has there, and one document that it is grouped with. A pair that meets in several runs
+counts in the first of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolex.llm.batches import text_slices
@@ -34,8 +40,12 @@ SKETCH = 128
 # The sketch's error is 0.035 at a similarity of 0.8: this margin is over three times that.
 MARGIN = 0.12
 CACHE_ENTRIES = 400_000
-# Pairs that a task gathers before it sends them on.
-PAIRS_PER_BATCH = 500_000
+# Similar sets are verified in blocks of at most so many tokens and sets, each block with
+# each; only a larger set is a block of its own.
+BLOCK_TOKENS = 4_000_000
+BLOCK_SETS = 2_000
+# Cells of the table of sets by tokens that is filled at a time.
+CELLS = 4_000_000
 
 U = np.uint64
 _random = np.random.default_rng(5)
@@ -78,12 +88,12 @@ def least(tokens: np.ndarray) -> np.ndarray:
 
 def paths(docs: DataFrame) -> DataFrame:
     """Per document with words: ``doc_id``, ``copy_of`` (hash of its shingle set),
-    ``path`` (the steps of all runs) and ``sketch``."""
+    ``path`` (the steps of all runs), ``sketch`` and ``tokens`` (size of the set)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for rows, texts in text_slices(batches):
-            out: list[list] = [[], [], [], []]
+            out: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(rows.column(0).to_pylist(), texts):
                 tokens = shingles(text, codes)
                 if len(tokens):
@@ -91,28 +101,107 @@ def paths(docs: DataFrame) -> DataFrame:
                     steps = low[: RUNS * STEPS].view(np.int64)
                     sketch = (low[RUNS * STEPS :] & U(255)).astype(np.uint8).tobytes()
                     whole = xxhash.xxh3_128_digest(tokens.tobytes())
-                    for column, value in zip(out, (doc_id, whole, steps, sketch)):
+                    for column, value in zip(out, (doc_id, whole, steps, sketch, len(tokens))):
                         column.append(value)
-            kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], ["doc_id", "copy_of", "path", "sketch"])
-
-    return docs.mapInArrow(run, "doc_id long, copy_of binary, path array<long>, sketch binary")
-
-
-def alike(ids: np.ndarray, sides: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of a bucket whose sketches allow that they are similar. Where two slices
-    meet, ``sides`` 1 and 2, only pairs across them count."""
-    for i in range(len(ids) - 1):
-        close = (sketches[i + 1 :] == sketches[i]).mean(axis=1) >= SIMILARITY - MARGIN
-        if sides[i]:
-            close &= sides[i + 1 :] != sides[i]
-        others = ids[i + 1 :][close]
-        if len(others):
-            yield np.minimum(others, ids[i]), np.maximum(others, ids[i])
-
-
-def candidates(sets: DataFrame) -> DataFrame:
-    """Likely links ``a, b`` between sets (``id, path, sketch``)."""
+            kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.int64())
+            names = ["doc_id", "copy_of", "path", "sketch", "tokens"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], names)
+
+    return docs.mapInArrow(run, "doc_id long, copy_of binary, path array<long>, sketch binary, tokens long")
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of whole buckets, from batches sorted by ``bucket``, and where each bucket of more
+    than one row begins and ends."""
+
+    def cut(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        bucket = rows["bucket"].to_numpy()
+        edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
+        ranges = np.stack([edges[:-1], edges[1:]], axis=1)
+        return rows, ranges[np.diff(edges) > 1]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        last = batch["bucket"][-1].as_py()
+        if last == held[0]["bucket"][0].as_py():
+            continue  # one bucket so far
+        rows = pa.Table.from_batches(held)
+        end = int(np.searchsorted(rows["bucket"].to_numpy(), last))  # it may go on in the next batch
+        yield cut(rows.slice(0, end))
+        held = rows.slice(end).to_batches()
+    if held:
+        yield cut(pa.Table.from_batches(held))
+
+
+def unmet(i: int, others: np.ndarray, sides: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """Those of the ``others`` that row ``i`` is to be compared with here. Where two parts of
+    a larger group meet, sides 1 and 2, only pairs across them count; ``met`` holds the buckets
+    of earlier runs, in which a pair may have met already."""
+    fresh = ((sides[others] != sides[i]) | (sides[i] == 0)).all(axis=1) & (met[others] != met[i]).all(axis=1)
+    return others[fresh]
+
+
+def merge(label: np.ndarray, i: int, others: np.ndarray) -> None:
+    """Gives row ``i``, the ``others`` and all that share a label with them one label."""
+    labels = np.unique(label[np.append(others, i)])
+    for old in labels[1:]:
+        label[label == old] = labels[0]
+
+
+def alike(sketches: np.ndarray, sides: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """Labels of a bucket's rows: the same for rows that are linked, directly or through
+    others, by pairs whose sketches allow that they are similar."""
+    label = np.arange(len(sketches))
+    for i in range(len(sketches) - 1):
+        agree = (sketches[i + 1 :] == sketches[i]).sum(axis=1)
+        others = np.flatnonzero(agree >= (SIMILARITY - MARGIN) * SKETCH) + i + 1
+        if len(others) and len(others := unmet(i, others, sides, met)):
+            merge(label, i, others)
+    return label
+
+
+def shared_tokens(sets: list[np.ndarray]) -> np.ndarray:
+    """How many tokens each two of the sets have in common."""
+    sizes = [len(s) for s in sets]
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # One column for each token that several sets hold.
+    kept = times[place] > 1
+    column, owner = (np.cumsum(times > 1) - 1)[place[kept]], np.repeat(np.arange(len(sets)), sizes)[kept]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), np.int32)
+    columns = int((times > 1).sum())
+    width = min(max(columns, 1), max(1, CELLS // len(sets)))
+    for at in range(0, columns, width):
+        begin, end = np.searchsorted(column, (at, at + width))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[begin:end], column[begin:end] - at] = 1
+        common += (holds @ holds.T).astype(np.int32)
+    return common
+
+
+def verified(sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels of linked rows, as ``alike`` has them but by the whole sets, and the number of
+    documents that each row is linked to."""
+    common = shared_tokens(sets)
+    size = np.array([len(s) for s in sets])
+    label, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    for i in range(len(sets) - 1):
+        own = common[i, i + 1 :]
+        others = np.flatnonzero(own >= SIMILARITY * (size[i] + size[i + 1 :] - own)) + i + 1
+        if len(others) and len(others := unmet(i, others, sides, met)):
+            merge(label, i, others)
+            links[i] += copies[others].sum()
+            links[others] += copies[i]
+    return label, links
+
+
+def bucket_rows(sets: DataFrame) -> DataFrame:
+    """The buckets in which each set (``id, path, sketch, tokens, copies``) meets others:
+    ``bucket, id, side, met`` (its buckets in the runs before) and the set's figures."""
     step = lambda run, n: F.col("path")[run * STEPS + n]
     runs = F.array(*[F.struct(F.lit(r).alias("run"), *[step(r, n).alias(f"s{n}") for n in range(STEPS)]) for r in range(RUNS)])
     rows = sets.select("id", F.explode(runs).alias("at")).select("id", "at.*").withColumn("bucket", F.xxhash64("run", "s0"))
@@ -123,72 +212,96 @@ def candidates(sets: DataFrame) -> DataFrame:
         if n < STEPS:
             deeper = F.when(F.col("size") > SMALL_BUCKET, F.xxhash64("bucket", f"s{n}")).otherwise(F.col("bucket"))
             rows = rows.withColumn("bucket", deeper).drop("size")
+    # A run in which a set was alone, or that is still to come, has a value that no other set has.
+    own = Window.partitionBy("id")
+    at = lambda r: F.max(F.when(F.col("run") == r, F.col("bucket"))).over(own)
+    met = F.array(*[F.coalesce(F.when(F.col("run") > r, at(r)), F.xxhash64(F.lit(r), "id")) for r in range(RUNS - 1)])
+    rows = rows.select("bucket", "id", "size", met.alias("met"))
     # Every slice of a large bucket meets every other one, and itself, in a bucket of its own.
     parts = F.ceil(F.col("size") / SLICE)
-    rows = rows.select("bucket", "id", F.pmod(F.xxhash64("id"), parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    rows = rows.select("bucket", "id", "met", F.pmod(F.xxhash64("id"), parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
     side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    met = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    rows = rows.select(met.alias("bucket"), "id", side.alias("side")).join(sets.select("id", "sketch"), "id")
-    rows = rows.select("bucket", "id", "side", "sketch")
+    bucket = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    rows = rows.select(bucket.alias("bucket"), "id", side.alias("side"), "met")
+    return rows.join(sets.select("id", "sketch", "tokens", "copies"), "id")
+
+
+def dealt(rows: DataFrame) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+
+
+def numbers(rows: pa.Table, name: str) -> np.ndarray:
+    """A column of equally long lists as a table of numbers."""
+    return rows[name].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """Groups of sets that may be similar: ``bucket`` (one per group, or per two blocks of a
+    large one), ``id, sides, met, copies``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def links(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-            edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True])))
-            found, count = [], 0
-            for i in np.flatnonzero(np.diff(edges) > 1):
-                for pair in alike(*[c[edges[i] : edges[i + 1]] for c in columns]):
-                    found.append(pair)
-                    count += len(pair[0])
-                    if count >= PAIRS_PER_BATCH:
-                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
-                        found, count = [], 0
+        for rows, ranges in whole_buckets(batches):
+            sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+            sides, met, tokens = rows["side"].to_numpy()[:, None], numbers(rows, "met"), rows["tokens"].to_numpy()
+            found: list[tuple] = []  # row, first row of its group, blocks that meet, own side
+            for begin, end in ranges:
+                label = alike(sketches[begin:end], sides[begin:end], met[begin:end])
+                first, place, times = np.unique(label, return_inverse=True, return_counts=True)
+                for group in np.flatnonzero(times > 1):
+                    members = np.flatnonzero(place == group) + begin
+                    weight = np.cumsum(tokens[members] + BLOCK_TOKENS // BLOCK_SETS)
+                    block = (weight - 1) // BLOCK_TOKENS
+                    blocks = np.unique(block)
+                    for x, y in combinations_with_replacement(blocks, 2):
+                        inside = (block == x) | (block == y)
+                        half = np.where(x == y, 0, np.where(block[inside] == x, 1, 2))
+                        found += zip(members[inside], repeat(first[group] + begin), repeat(x), repeat(y), half)
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, SKETCH)
-            held.append((*[batch.column(i).to_numpy() for i in range(3)], sketches))
-            if held[-1][0][-1] == held[0][0][0]:
-                continue  # one bucket so far
-            columns = [np.concatenate(c) for c in zip(*held)]
-            last = int(np.searchsorted(columns[0], columns[0][-1]))  # it may go on in the next batch
-            yield from links(*[c[:last] for c in columns])
-            held = [tuple(c[last:] for c in columns)]
-        if held:
-            yield from links(*map(np.concatenate, zip(*held)))
-
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.repartition(partitions, "bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
-
-
-def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose whole shingle sets, of 32-bit hashes, are similar enough."""
+                row, first, x, y, half = np.array(found, np.int64).T
+                chosen = rows.select(["bucket", "id", "met", "copies"]).take(pa.array(row)).combine_chunks()
+                keys = np.stack([chosen["bucket"].to_numpy(), rows["id"].to_numpy()[first], x, y], axis=1)
+                names = [xxhash.xxh3_64_intdigest(k.tobytes()) for k in keys]
+                both = np.stack([sides[row, 0], half], axis=1).astype(np.int32)
+                columns = {
+                    "bucket": pa.array(np.array(names, U).view(np.int64)),
+                    "id": chosen["id"],
+                    "sides": pa.array(list(both), pa.list_(pa.int32())),
+                    "met": chosen["met"],
+                    "copies": chosen["copies"],
+                }
+                yield from pa.table(columns).to_batches()
+
+    return dealt(bucket_rows(sets)).mapInArrow(compare, "bucket long, id long, sides array<int>, met array<long>, copies long")
+
+
+def confirmed(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, links, first`` of the sets in ``groups`` whose whole shingle sets, of 32-bit
+    hashes, are similar enough to others: the number of documents linked to it there, and the
+    first set of those it is linked with, directly or through others."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for rows, texts in text_slices(batches):
             tokens = [np.unique(shingles(t, codes) >> U(32)).astype(np.uint32).tobytes() for t in texts]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(tokens, pa.binary())], ["id", "tokens"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(tokens, pa.binary())], ["id", "shingles"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint32) for side in (left, right))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(common >= SIMILARITY * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(sets, "id long, tokens binary")
-    left = pairs.join(known.toDF("a", "left"), "a")
-    both = left.join(known.toDF("b", "right"), "b").select("a", "b", "left", "right")
-    return both.mapInArrow(check, "a long, b long")
+        for rows, ranges in whole_buckets(batches):
+            ids, copies, sides, met = rows["id"].to_numpy(), rows["copies"].to_numpy(), numbers(rows, "sides"), numbers(rows, "met")
+            held = rows["shingles"].combine_chunks()
+            out: list[tuple] = []
+            for begin, end in ranges:
+                tokens = [np.frombuffer(x.as_buffer(), np.uint32) for x in held[begin:end]]
+                label, links = verified(tokens, copies[begin:end], sides[begin:end], met[begin:end])
+                linked = np.flatnonzero(links)
+                out.append((ids[begin:end][linked], links[linked], ids[begin:end][label[linked]]))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "links", "first"])
+
+    wanted = groups.select(F.col("id").alias("doc_id")).distinct()
+    known = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(sets, "id long, shingles binary")
+    return dealt(groups.join(known, "id")).mapInArrow(check, "id long, links long, first long")
 
 
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
@@ -203,15 +316,11 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     paths(texts.where("doc_id is not null and text is not null")).write.parquet(folder)
     found = spark.read.parquet(folder)
-    sets = found.groupBy("copy_of").agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("path").alias("path"), F.min("sketch").alias("sketch")
-    ).checkpoint()
+    figures = [F.min(c).alias(c) for c in ("path", "sketch", "tokens")]
+    sets = found.groupBy("copy_of").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), *figures).checkpoint()
     links = confirmed(texts, candidates(sets).checkpoint()).checkpoint()
-    groups = connected(links)
-    # A link to a text counts once for each document that holds the text.
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    holders = sets.select(F.col("id").alias("b"), F.col("copies").alias("holders"))
-    degrees = ends.join(holders, "b").groupBy(F.col("a").alias("id")).agg(F.sum("holders").alias("links"))
+    groups = connected(links.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    degrees = links.groupBy("id").agg(F.sum("links").alias("links"))
     classes = sets.select("copy_of", "id", "copies").join(groups, "id", "left").join(degrees, "id", "left")
     classes = classes.select(
         "copy_of",
