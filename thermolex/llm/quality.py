@@ -103,7 +103,9 @@ def language_references(docs: DataFrame) -> References:
     is_class = F.col("word").contains(" ")
     totals = counts.where(~is_class).groupBy("lang").agg(F.sum("n").alias("total"))
     # At most one over the share of words of a language can be this common: few to rank.
-    common = counts.join(totals, "lang").where(is_class | (F.col("n") >= COMMON_SHARE * F.col("total")))
+    # One row per language, as many as the result has: joining them by shuffle would send all
+    # words of a language to one task.
+    common = counts.join(F.broadcast(totals), "lang").where(is_class | (F.col("n") >= COMMON_SHARE * F.col("total")))
     kind = Window.partitionBy("lang", is_class)
     ranked = common.withColumn("rank", F.row_number().over(kind.orderBy(F.desc("n"), "word")))
     table = ranked.where((F.col("rank") <= COMMON_WORDS) | is_class).toPandas()
