@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -82,8 +83,11 @@ def fingerprint(record: Column) -> Column:
     return F.xxhash64(F.translate(s, ">", ""))
 
 
-def _shape_hash(shape) -> Column:
-    return F.xxhash64(F.translate(F.lit(shape_text(shape)), "}]", ""))
+def shape_hash(shape) -> int:
+    """The fingerprint of records of a shape: Spark's ``xxhash64`` has the seed 42."""
+    text = shape_text(shape).replace("}", "").replace("]", "")
+    digest = xxhash.xxh64_intdigest(text, seed=42)
+    return digest - (1 << 64) if digest >> 63 else digest
 
 
 def _turns(get, layout: Layout) -> Column:
@@ -115,16 +119,16 @@ def json_turns(records: DataFrame, record: str, layouts: tuple[Layout, ...] = LA
     found = F.lit(None).cast(TURNS)
     for layout in layouts:
         mapped = _turns(lambda name, kind: F.try_variant_get(value, f"$.{name}", kind), layout)
-        found = F.when(fingerprint(value) == _shape_hash(layout.shape), mapped).otherwise(found)
+        found = F.when(fingerprint(value) == shape_hash(layout.shape), mapped).otherwise(found)
     return records.withColumn("turns", found)
 
 
 def column_turns(records: DataFrame, keep: list[str], layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """The ``keep`` columns and ``turns`` of records whose fields are columns; the
-    layout follows from the other columns' names. An unknown layout raises an error."""
+    """The ``keep`` columns and ``turns`` of records whose fields are columns. The other
+    columns' fingerprint selects the layout; an unknown one raises an error."""
     fields = StructType([f for f in records.schema if f.name not in keep])
-    by_shape = {shape_text(layout.shape): layout for layout in layouts}
-    layout = by_shape.get(shape_text(shape_of(fields)))
+    by_shape = {shape_hash(layout.shape): layout for layout in layouts}
+    layout = by_shape.get(shape_hash(shape_of(fields)))
     if layout is None:
         raise ValueError(f"no layout for the fields {shape_text(shape_of(fields))}")
     plain = lambda name, kind: (
