@@ -168,7 +168,8 @@ def test_crowded_buckets_lose_no_pair_of_similar_words(spark):
     shared = lines.buckets(spark.createDataFrame(rows, f"key long, n long, low long, high long, {runs}")).checkpoint()
     close = shared.select("x", F.explode("earlier").alias("y")).where("y is not null")
     alone = spark.createDataFrame([], "id long, group long")
-    pairs = lines.likely(close).union(lines.apart(shared, alone))
+    codes = [(i, "".join(chr(0x800 + b) for b in range(62) if h >> b & 1)) for i, h in enumerate(held)]
+    pairs = lines.likely(close).union(lines.apart(shared, alone, spark.createDataFrame(codes, "key long, code string")))
     alike = lambda a, b: max((a & ~b).bit_count(), (b & ~a).bit_count()) <= 2
     want = {(i, j) for j, b in enumerate(held) for i in range(j) if alike(held[i], b)}
     assert {tuple(r) for r in pairs.collect()} == want and len(want) >= 150

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermolex.llm.components import connected
+from thermolex.llm.components import connected, saved
 
 # Of so many words of the longer line, one may be changed. Whole numbers keep the limit exact.
 WORDS_PER_EDIT = 5
@@ -21,8 +21,8 @@ WORDS_PER_EDIT = 5
 # is shorter still, such as a heading or a date, recurs by nature and always stays.
 MIN_WORDS = 5
 MIN_CHARS = 20
-# Characters that stand for words: those that take two bytes.
-FIRST_CODE, CODES = 0x80, 0x780
+# Characters that stand for words: those of three bytes before the surrogates.
+FIRST_CODE, CODES = 0x800, 0xD000
 # Lines of up to 12 words are looked up by all their runs, which finds every pair. Of
 # longer pairs with a fifth of their words replaced at random, over 99 % share one of these.
 TRIPLES = 10
@@ -85,8 +85,9 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 def similar(a: str, b: str) -> Column:
     """Whether two codes are alike: edit distance at most a fifth of the longer one."""
-    longer = F.greatest(F.length(a), F.length(b))
-    return WORDS_PER_EDIT * F.levenshtein(a, b) <= longer
+    most = F.floor(F.greatest(F.length(a), F.length(b)) / WORDS_PER_EDIT).cast("int")
+    # Beyond the limit the distance reads -1, which saves most of the work.
+    return F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0
 
 
 def buckets(lines: DataFrame) -> DataFrame:
@@ -112,24 +113,44 @@ def likely(pairs: DataFrame) -> DataFrame:
     return pairs.where(near).select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
 
 
+def codes_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """``key, code`` of the ``wanted`` keys, once each."""
+    return rows.select("key", "code").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("code").alias("code"))
+
+
 def confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs whose words, by the codes in ``rows``, are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    codes = rows.select("key", "code").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("code").alias("code")).checkpoint()
+    codes = saved(codes_of(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), rows))
     left, right = codes.toDF("a", "code_a"), codes.toDF("b", "code_b")
     return pairs.join(left, "a").join(right, "b").where(similar("code_a", "code_b")).select("a", "b")
 
 
-def apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def apart(shared: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
     """Likely pairs that the neighbours in ``shared`` buckets left out and whose lines are
-    not in one group yet."""
+    not in one group yet; ``rows`` has the lines' codes.
+
+    Similar lines hold the same words but for a fifth of the longer one's. With the words of
+    both in one order, they then share one of the first fifth and one more. The order is by
+    how few lines hold a word, so lines that have only a common passage between them hardly
+    ever meet.
+    """
     crowded = shared.where(F.col("size") > NEIGHBOURS + 1).select("band", "x", F.col("x.key").alias("key"))
     crowded = crowded.join(groups.withColumnRenamed("id", "key"), "key", "left")
-    crowded = crowded.select("band", "x", F.coalesce("group", "key").alias("group"))
+    crowded = crowded.select("band", "x", "key", F.coalesce("group", "key").alias("group"))
     several = crowded.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    left = crowded.join(several.select("band"), "band", "left_semi")
-    right = left.withColumnsRenamed({"x": "y", "group": "other"})
-    return likely(left.join(right, "band").where("group < other"))
+    left = saved(crowded.join(several.select("band"), "band", "left_semi"))
+    codes = codes_of(left.select("key").distinct(), rows)
+    words = codes.select("key", F.length("code").alias("n"), F.explode(F.array_distinct(F.split("code", ""))).alias("word"))
+    holders = words.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("holders", "word"))
+    # The longer line has at most a quarter more words than the other.
+    rarest = words.join(holders, "word").withColumn("place", place).where("place <= floor(n / 4) + 1 and holders > 1")
+    left = left.join(rarest.select("key", "word", "place"), "key").drop("key")
+    right = left.withColumnsRenamed({"x": "y", "group": "other", "place": "at"})
+    longer = F.greatest("x.n", "y.n")
+    spare = F.floor(longer / WORDS_PER_EDIT) + 1 - longer
+    early = (F.col("place") - F.col("x.n") <= spare) & (F.col("at") - F.col("y.n") <= spare)
+    return likely(left.join(right, ["band", "word"]).where(early & (F.col("group") < F.col("other"))))
 
 
 def line_groups(lines: DataFrame, rows: DataFrame) -> DataFrame:
@@ -137,17 +158,18 @@ def line_groups(lines: DataFrame, rows: DataFrame) -> DataFrame:
 
     Each line is compared with its neighbours in every bucket, which joins the many
     variants of a line without comparing each with each. Where a larger bucket still holds
-    several groups, their lines are compared with each other too, so no link is lost.
+    several groups, lines of different groups that share a rare word are compared too, so
+    no link is lost.
     """
-    shared = buckets(lines).checkpoint()
+    shared = saved(buckets(lines))
     close = shared.select("x", F.explode("earlier").alias("y")).where("y is not null")
-    links = confirmed(likely(close).checkpoint(), rows)
-    groups = connected(links).checkpoint()
-    more = confirmed(apart(shared, groups).checkpoint(), rows)
+    links = confirmed(saved(likely(close)), rows)
+    groups = saved(connected(links))
+    more = saved(confirmed(saved(apart(shared, groups, rows)), rows))
     # Groups that these links join become one; a line without a group stands for itself.
     left, right = groups.toDF("a", "x"), groups.toDF("b", "y")
     between = more.join(left, "a", "left").join(right, "b", "left")
-    joined = connected(between.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))).checkpoint()
+    joined = saved(connected(between.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))))
     final = groups.join(joined.toDF("group", "whole"), "group", "left").select("id", F.coalesce("whole", "group").alias("group"))
     return final.unionByName(joined).distinct()
 
