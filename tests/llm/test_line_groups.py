@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from thermolex.llm import jaccard, lines
+from thermolex.llm.components import saved
 from thermolex.session import fresh_dir
 
 
@@ -83,3 +86,19 @@ def test_links_count_every_copy_of_a_similar_text(spark, copies):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.class_id, r.n_links) for r in jaccard.near_duplicates(table, fresh_dir(spark, "t")).collect()}
     assert got == {0: (0, copies), 50: (50, 0)} | {i + 1: (0, copies) for i in range(copies)}
+
+
+def test_saved_tables_leave_no_shuffled_data_on_disk(spark):
+    def shuffled() -> int:
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return sum(blocks.apply(i).isShuffle() for i in range(blocks.size()))
+
+    before = shuffled()
+    table = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert len(table.collect()) == 7
+    # Spark deletes the files in the background.
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
