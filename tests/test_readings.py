@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from tests.tables import HEADER, reading, write_tables
+from thermolex.operators import partitioning
 from thermolex.plans import analytics, readings
 
 R = reading
@@ -113,3 +114,10 @@ def test_analyses_reuse_a_stored_current_table(spark, tmp_out):
     from_table = sorted(tuple(r) for r in analytics.avg_by_country(spark, data, readings=stored).collect())
     from_raw = sorted(tuple(r) for r in analytics.avg_by_country(spark, data).collect())
     assert from_table == from_raw
+
+
+def test_large_tables_are_cleaned_in_more_tasks(spark, monkeypatch):
+    assert partitioning.tasks_for(spark.range(1000), 10) == 100
+    monkeypatch.setattr(readings, "tasks_for", lambda rows: partitioning.tasks_for(rows, 1))
+    rows = [reading("Asia", "Japan", "Tokyo", "2001", "1", str(i), "41.5", line_no=i) for i in range(1, 31)]
+    assert readings.delivered(spark, write_tables(spark, city_temps=rows)).rdd.getNumPartitions() == 30

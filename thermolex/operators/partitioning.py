@@ -4,6 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Readings of this number take some hundred megabytes of a task's memory when sorted.
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """How many tasks a step that sorts or groups the rows of a Parquet table needs: the
+    cluster's cores, or more for a large table.
+
+    Tables can compress to a few bytes a row, so that a scan hands tens of millions of rows
+    to a task, which then keeps them in memory. With tasks in proportion to the rows, that
+    memory does not grow with the table. Counting reads the files' footers only.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // rows_per_task))
+
 
 def spread(df: DataFrame, *by: str, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's
