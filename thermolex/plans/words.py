@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from thermolex.functions.words import split_pieces
 from thermolex.operators.aggregate import count_by
-from thermolex.operators.partitioning import spread
+from thermolex.operators.partitioning import spread, tasks_for
 from thermolex.operators.rank import top_n, top_n_per_group
 from thermolex.operators.tokenize import line_words, piece_words, word_array
 from thermolex.session import fresh_dir
@@ -224,22 +224,32 @@ def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(words.select(F.inline(pairs).alias("first", "second")), "first", "second")
 
 
+# A line holds a dozen words or so, each of which becomes a row of the index.
+LINES_PER_TASK = 200_000
+
+
 def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
     """A full-text index: for every word and line, where in the line the word stands.
 
     The index is stored by a hash of the word (``bucket``) and sorted by word within each
     file, so looking up one word reads one folder and skips most of it."""
     path = out_dir or fresh_dir(spark, "word_index")
-    lines = corpus(spark, data_dir).select("line_id", "file_name", "line_no", word_array(F.col("line")).alias("words"))
-    places = lines.select("line_id", "file_name", "line_no", F.posexplode("words").alias("place", "word"))
-    index = places.groupBy("word", "line_id", "file_name", "line_no").agg(
-        F.sort_array(F.collect_list(F.col("place") + 1)).alias("positions")
-    )
-    bucketed = index.withColumn("bucket", word_bucket(F.col("word"), buckets)).hint("rebalance", "bucket")
+    bucketed = word_places(spark, data_dir).withColumn("bucket", word_bucket(F.col("word"), buckets)).hint("rebalance", "bucket")
     bucketed.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(path)
     return spark.read.schema(INDEX_SCHEMA).parquet(path).select("word", "line_id", "file_name", "line_no", "positions")
 
 
+def word_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, line_id, file_name, line_no, positions`` of every word and line."""
+    lines = read_corpus_lines(spark, data_dir)
+    # With whole lines dealt out by their id, their words are grouped without another shuffle.
+    lines = lines.repartition(tasks_for(lines, LINES_PER_TASK), "line_id")
+    words = lines.select("line_id", "file_name", "line_no", F.posexplode(word_array(F.col("line"))).alias("place", "word"))
+    return words.groupBy("word", "line_id", "file_name", "line_no").agg(
+        F.sort_array(F.collect_list(F.col("place") + 1)).alias("positions")
+    )
+
+
 def word_bucket(word: Column, buckets: int = 64) -> Column:
     """The index folder that holds a word."""
     return F.pmod(F.hash(word), F.lit(buckets))
