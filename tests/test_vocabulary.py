@@ -84,3 +84,14 @@ def test_search_ranks_rare_words_and_short_lines_first(spark):
     assert [r["rank"] for r in found] == [1, 2, 3, 4] and {r.line_id for r in found} == {1, 2, 3, 6}
     assert vocabulary.ranked_line_search(spark, data, query="!?").count() == 0
     assert vocabulary.ranked_line_search(spark, write_tables(spark), query="sea").count() == 0
+
+
+def test_ranked_search_without_words_or_matches_finds_nothing(spark, sf001):
+    assert vocabulary.ranked_line_search(spark, sf001, "?!").count() == 0
+    assert vocabulary.ranked_line_search(spark, sf001, "qqqzzz").count() == 0
+
+
+def test_index_shuffles_lines_before_they_become_words(spark, sf001):
+    plan = words.word_places(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange")

@@ -6,13 +6,16 @@ differ in their last digits, so rankings compare them rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from thermolex.operators.rank import top_n, top_n_per_group
 from thermolex.operators.tokenize import word_array
 from thermolex.plans.saved_counts import merge_counts, read_saved_runs
 from thermolex.plans.words import DEFAULT_TERMS, WORDS_SQL, corpus, count_words, word_count_by_file
+from thermolex.session import fresh_dir
 
 DIGITS = 9
 
@@ -58,19 +61,25 @@ def ranked_line_search(
     query best. A query word counts more the fewer lines hold it, and less in long lines
     (Okapi BM25 with k1 = 1.2 and b = 0.75).
 
-    The first pass takes the number of lines, their mean length and the lines per query
-    word in one aggregation; the second scores matching lines only.
+    The corpus is read once: while matching lines are set aside with how often they hold
+    each query word, Spark takes the number of lines, their mean length and the lines per
+    query word. Only the lines set aside are scored.
     """
-    lines = corpus(spark, data_dir).withColumn("words", word_array(F.col("line"))).where(F.size("words") > 0)
     terms = spark.createDataFrame([(query,)], "line string").select(F.array_distinct(word_array(F.col("line")))).first()[0]
-    counts = [F.count_if(F.array_contains("words", term)) for term in terms]
-    lines_in_all, mean_words, *holding = lines.agg(F.count(F.lit(1)), F.avg(F.size("words")), *counts).first()
-    score = F.lit(0.0)
-    for term, held in zip(terms, holding):
-        rarity = F.log(F.lit(1 + (lines_in_all - held + 0.5) / (held + 0.5)))
-        found = F.size("words") - F.size(F.array_remove("words", term))
-        score = score + rarity * 2.2 * found / (found + 0.3 + 0.9 * F.size("words") / F.lit(mean_words))
-    matches = lines.where(F.arrays_overlap("words", F.array(*map(F.lit, terms)).cast("array<string>"))).withColumn("score", score)
+    lines = corpus(spark, data_dir).withColumn("words", word_array(F.col("line"))).where(F.size("words") > 0)
+    times = {f"times_{i}": F.size("words") - F.size(F.array_remove("words", term)) for i, term in enumerate(terms)}
+    counted = lines.withColumns({"n_words": F.size("words"), **times}).drop("words")
+    facts = Observation()
+    holding = [F.count_if(F.col(c) > 0).alias(c) for c in times]
+    counted = counted.observe(facts, F.count(F.lit(1)).alias("lines"), F.avg("n_words").alias("mean"), *holding)
+    path = fresh_dir(spark, "matching_lines")
+    counted.where(reduce(Column.__or__, [F.col(c) > 0 for c in times], F.lit(False))).write.parquet(path)
+    matches, score = spark.read.schema(counted.schema).parquet(path), F.lit(0.0)
+    for c in times:
+        held, found = facts.get[c], F.col(c)
+        rarity = F.log(F.lit(1 + (facts.get["lines"] - held + 0.5) / (held + 0.5)))
+        score = score + rarity * 2.2 * found / (found + 0.3 + 0.9 * F.col("n_words") / F.lit(facts.get["mean"]))
+    matches = matches.withColumn("score", score)
     best = top_n(matches, n, F.round("score", DIGITS).desc(), F.col("line_id").asc())
     # At most n rows are left to number.
     numbered = top_n_per_group(best.withColumn("all", F.lit(1)), ["all"], n, F.round("score", DIGITS).desc(), F.col("line_id").asc())
