@@ -83,3 +83,24 @@ def test_long_words_are_spelled_without_loss():
     spelled, owner = language_model.pieces(words)
     joined = [b"".join(p for p, o in zip(spelled, owner) if o == i) for i in range(len(words))]
     assert joined == [w + b" " for w in words] and max(map(len, spelled)) <= language_model.PIECE
+
+
+def test_byte_code_and_weights_learn_from_every_word(spark):
+    rng = random.Random(8)
+    # The letters of the rarest words show in the code only if no word is left out.
+    rows = [(i % 5, f"{rng.choice('aeiou')}{i:x}".encode(), 1 + i % 3) for i in range(30_000)] + [(7, b"\xc3\x89" * 9, 1)]
+    units = spark.createDataFrame(rows, "kind int, word binary, n long").repartition(6)
+    model = language_model.fit(units)
+    kinds, words, times = np.array([r[0] for r in rows]), [r[1] for r in rows], np.array([r[2] for r in rows], float)
+    counts = Counter()
+    for word, n in zip(words, times):
+        counts.update({b: n * k for b, k in Counter(word + b" ").items()})
+    code = language_model.PrefixCode(np.array([counts[b] for b in range(256)]))
+    assert (model.code.steps == code.steps).all()
+    # Even weights, moved by what all words say, in one process.
+    weights = np.full(model.weights.shape, 1 / len(language_model.CONTEXTS))
+    for _ in range(language_model.ROUNDS):
+        sums = language_model.replace(model, weights=weights).slopes(words, kinds, times)
+        steps = [np.linalg.solve(own[:, 1:] + 5 * np.eye(len(own)), own[:, 0]) for own in sums]
+        weights = weights + [s / max(1, abs(s).max() / language_model.MOST) for s in steps]
+    assert np.allclose(model.weights, weights, atol=1e-4)
