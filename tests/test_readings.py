@@ -121,3 +121,10 @@ def test_large_tables_are_cleaned_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(readings, "tasks_for", lambda rows: partitioning.tasks_for(rows, 1))
     rows = [reading("Asia", "Japan", "Tokyo", "2001", "1", str(i), "41.5", line_no=i) for i in range(1, 31)]
     assert readings.delivered(spark, write_tables(spark, city_temps=rows)).rdd.getNumPartitions() == 30
+
+
+def test_tasks_that_sort_readings_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "tasks_for", lambda rows: 30)
+    rows = [reading("Asia", "Japan", f"City {i}", "2001", "1", "1", "41.5", line_no=i) for i in range(1, 301)]
+    data = write_tables(spark, city_temps=rows)
+    assert readings.current_readings(spark, data).rdd.getNumPartitions() == 30

@@ -19,6 +19,17 @@ def tasks_for(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // rows_per_task))
 
 
+def gather(df: DataFrame, table: DataFrame, *by: str) -> DataFrame:
+    """``df`` with equal values of ``by`` in one task, in as many tasks as the rows of
+    ``table`` need (see :func:`tasks_for`).
+
+    Grouping by ``by`` and more, or a window over them, then shuffles nothing again. Left to
+    themselves, these use a fixed number of shuffle partitions, or merge them by their
+    compressed size, so that the rows a task sorts in memory grow with the table.
+    """
+    return df.repartition(tasks_for(table), *by)
+
+
 def spread(df: DataFrame, *by: str, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's
     cores) when its scan yields fewer.
