@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolex.operators.dedup import latest_per_key
-from thermolex.plans.readings import CLASSIFIED_ROWS_SQL, LOAD_ORDER, NATURAL_KEY, delivered, typed_rows
+from thermolex.plans.readings import CLASSIFIED_ROWS_SQL, LOAD_ORDER, NATURAL_KEY, typed_by_day
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import write_table
 
@@ -26,7 +26,7 @@ def yearly_mean_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     Both reports choose among a city-day's deliveries in the same aggregation, so the rows
     are shuffled once.
     """
-    typed = typed_rows(delivered(spark, data_dir))
+    typed = typed_by_day(spark, data_dir)
     row = F.struct(*LOAD_ORDER, *VALUES)
     deadline = F.make_date(F.year("reading_date") + 1, F.lit(2), F.lit(1)).cast("timestamp_ntz")
     chosen = typed.groupBy(*NATURAL_KEY).agg(
@@ -69,7 +69,7 @@ def readings_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Writes the history of every city-day as a table, so that any earlier report can be
     made again (see :func:`value_periods` and :func:`readings_as_of`)."""
     path = out_dir or fresh_dir(spark, "readings_history")
-    write_table(value_periods(typed_rows(delivered(spark, data_dir))), path)
+    write_table(value_periods(typed_by_day(spark, data_dir)), path)
     return spark.read.parquet(path)
 
 
