@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import HEADER, reading, write_tables
 from thermolex.operators import partitioning
@@ -128,3 +129,13 @@ def test_tasks_that_sort_readings_grow_in_number_not_in_size(spark, monkeypatch)
     rows = [reading("Asia", "Japan", f"City {i}", "2001", "1", "1", "41.5", line_no=i) for i in range(1, 301)]
     data = write_tables(spark, city_temps=rows)
     assert readings.current_readings(spark, data).rdd.getNumPartitions() == 30
+
+
+def test_a_large_load_is_merged_in_equal_shares(spark, tmp_out):
+    rows = [reading("Asia", "Japan", "Tokyo", "2001", "1", str(i), "41.5", line_no=i) for i in range(1, 31)]
+    typed = readings.typed_rows(readings.delivered(spark, write_tables(spark, city_temps=[*rows, *ROWS])))
+    merged = readings.merge_latest(spark, tmp_out, typed, tasks=10)
+    # One year's rows come from several tasks, each with a file of its own.
+    assert len({r.name for r in merged.where("year(reading_date) = 2001").select(F.input_file_name().alias("name")).collect()}) > 5
+    expected = readings.latest_readings(typed).select(*merged.columns)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, expected.collect()))
