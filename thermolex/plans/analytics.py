@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolex.functions.readings import is_header
+from thermolex.operators.partitioning import gather
 from thermolex.operators.rank import top_n_per_group
 from thermolex.plans.readings import CLASSIFIED_ROWS_SQL, current_readings
 from thermolex.sources.tables import read_city_temps
@@ -37,6 +38,13 @@ def present(spark: SparkSession, data_dir: str, readings: DataFrame | None = Non
     return current(spark, data_dir, readings).where(~F.col("missing"))
 
 
+def present_by_city(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
+    """Current readings that are not missing, all days of a city in one task, for windows over
+    a city's days."""
+    table = readings if readings is not None else read_city_temps(spark, data_dir)
+    return gather(present(spark, data_dir, readings), table, *CITY)
+
+
 def _mean_and_days(df: DataFrame, keys: list) -> DataFrame:
     return df.groupBy(*keys).agg(F.avg("temp").alias("avg_temp"), F.count(F.lit(1)).alias("n_days"))
 
@@ -218,7 +226,7 @@ def reading_gaps_by_city(spark: SparkSession, data_dir: str, readings: DataFrame
     A window over one city's reading days (one row per day at most) pairs each day
     with the next; the widest step is the longest gap.
     """
-    days = present(spark, data_dir, readings).select(*CITY, "reading_date")
+    days = present_by_city(spark, data_dir, readings).select(*CITY, "reading_date")
     by_day = Window.partitionBy(*CITY).orderBy("reading_date")
     steps = days.withColumn("next_date", F.lead("reading_date").over(by_day))
     gap = F.datediff("next_date", "reading_date") - 1
