@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import HEADER, reading, write_tables
 from thermolex.operators import partitioning
-from thermolex.plans import analytics, readings
+from thermolex.plans import analytics, readings, series
 
 R = reading
 EARLY = dt.datetime(2001, 1, 10)
@@ -131,6 +131,14 @@ def test_tasks_that_sort_readings_grow_in_number_not_in_size(spark, monkeypatch)
     assert readings.current_readings(spark, data).rdd.getNumPartitions() == 30
 
 
+def test_windows_over_a_city_grow_in_tasks_too(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "tasks_for", lambda rows: 30)
+    rows = [reading("Asia", "Japan", f"City {i}", "2001", "1", "1", "41.5", line_no=i) for i in range(1, 301)]
+    data = write_tables(spark, city_temps=rows)
+    by_city = series.fill_gaps(analytics.present_by_city(spark, data), 7)
+    assert by_city.rdd.getNumPartitions() == 30 and by_city.count() == 300
+
+
 def test_a_large_load_is_merged_in_equal_shares(spark, tmp_out):
     rows = [reading("Asia", "Japan", "Tokyo", "2001", "1", str(i), "41.5", line_no=i) for i in range(1, 31)]
     typed = readings.typed_rows(readings.delivered(spark, write_tables(spark, city_temps=[*rows, *ROWS])))

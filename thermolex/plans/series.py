@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermolex.plans.analytics import CITY, present
+from thermolex.plans.analytics import CITY, present, present_by_city
 from thermolex.plans.readings import CLASSIFIED_ROWS_SQL
 from thermolex.session import fresh_dir
 from thermolex.sources.delimited import write_table
@@ -52,7 +52,7 @@ def daily_series_filled(
     """Each city's daily temperatures with short gaps filled in, written as a table, for
     models that need a value for every day (see :func:`fill_gaps`)."""
     path = out_dir or fresh_dir(spark, "daily_series")
-    write_table(fill_gaps(present(spark, data_dir, readings), max_gap), path)
+    write_table(fill_gaps(present_by_city(spark, data_dir, readings), max_gap), path)
     return spark.read.parquet(path)
 
 
@@ -72,7 +72,7 @@ def heat_waves_by_city(
     """
     city = Window.partitionBy(*CITY)
     # With an order, a window counts equal temperatures together.
-    counted = present(spark, data_dir, readings).select(
+    counted = present_by_city(spark, data_dir, readings).select(
         *CITY,
         "reading_date",
         "temp",
@@ -101,7 +101,7 @@ def suspect_readings(
     usual_temp, deviation`` (in standard deviations, negative if too cold). Months of a city
     with under ``min_readings`` readings, or without any spread, report nothing."""
     season = Window.partitionBy(*CITY, F.month("reading_date"))
-    rows = present(spark, data_dir, readings).select(
+    rows = present_by_city(spark, data_dir, readings).select(
         *CITY,
         "reading_date",
         "temp",
