@@ -131,6 +131,15 @@ def test_tasks_that_sort_readings_grow_in_number_not_in_size(spark, monkeypatch)
     assert readings.current_readings(spark, data).rdd.getNumPartitions() == 30
 
 
+def test_scans_hand_on_the_rows_of_very_large_tables_without_holding_them(spark, monkeypatch):
+    # Beyond 200 tasks, Spark gathers all rows of a scan's task in memory before it writes them.
+    for module in (partitioning, readings):
+        monkeypatch.setattr(module, "tasks_for", lambda rows: 300)
+    data = write_tables(spark, city_temps=ROWS)
+    assert readings.delivered(spark, data).rdd.getNumPartitions() == 200
+    assert readings.typed_by_day(spark, data).rdd.getNumPartitions() == 300
+
+
 def test_windows_over_a_city_grow_in_tasks_too(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "tasks_for", lambda rows: 30)
     rows = [reading("Asia", "Japan", f"City {i}", "2001", "1", "1", "41.5", line_no=i) for i in range(1, 301)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Readings of this number take some hundred megabytes of a task's memory when sorted.
 ROWS_PER_TASK = 1_000_000
@@ -19,6 +19,17 @@ def tasks_for(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // rows_per_task))
 
 
+def unbuffered(spark: SparkSession, tasks: int) -> int:
+    """``tasks``, or the most tasks that Spark hands rows to without gathering them in memory
+    first, if that is fewer; never fewer than the cluster's cores.
+
+    A scan may read tens of millions of rows in one task. They pass through it one by one as
+    long as their number of destinations stays under this limit.
+    """
+    most = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(tasks, max(most, spark.sparkContext.defaultParallelism))
+
+
 def gather(df: DataFrame, table: DataFrame, *by: str) -> DataFrame:
     """``df`` with equal values of ``by`` in one task, in as many tasks as the rows of
     ``table`` need (see :func:`tasks_for`).
