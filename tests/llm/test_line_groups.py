@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from thermolex.llm import jaccard, lines
+from thermolex.llm import jaccard, lines, repeats
 from thermolex.llm.components import saved
 from thermolex.session import fresh_dir
 
@@ -88,17 +88,33 @@ def test_links_count_every_copy_of_a_similar_text(spark, copies):
     assert got == {0: (0, copies), 50: (50, 0)} | {i + 1: (0, copies) for i in range(copies)}
 
 
-def test_saved_tables_leave_no_shuffled_data_on_disk(spark):
-    def shuffled() -> int:
-        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
-        return sum(blocks.apply(i).isShuffle() for i in range(blocks.size()))
+def shuffled(spark) -> int:
+    """How many blocks of shuffled data lie on disk."""
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+    return sum(blocks.apply(i).isShuffle() for i in range(blocks.size()))
 
-    before = shuffled()
-    table = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
-    assert len(table.collect()) == 7
+
+def shuffled_after_a_while(spark, at_most: int) -> int:
     # Spark deletes the files in the background.
     for _ in range(50):
-        if shuffled() <= before:
+        if shuffled(spark) <= at_most:
             break
         time.sleep(0.1)
-    assert shuffled() <= before
+    return shuffled(spark)
+
+
+def test_saved_tables_leave_no_shuffled_data_on_disk(spark):
+    before = shuffled(spark)
+    table = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert len(table.collect()) == 7
+    assert shuffled_after_a_while(spark, before) <= before
+
+
+def test_runs_of_repeated_passages_leave_no_shuffled_data_on_disk(spark):
+    # Made up: two documents that share a passage.
+    passage = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{i} {passage} {i}") for i in range(2)], "doc_id long, text string")
+    before = shuffled(spark)
+    marks = repeats.repeated_windows(docs, fresh_dir(spark, "t"))
+    assert shuffled_after_a_while(spark, before) <= before
+    assert {r.doc_id for r in marks.collect()} == {1}
